@@ -63,16 +63,22 @@ clean AS (
 
 _AMOUNT_SQL = "CAST(quantity AS DECIMAL(20,0)) * CAST(unitprice AS DECIMAL(18,6))"
 
+RFM_CTE_SQL = f"""
+{CLEAN_LINES_SQL},
+anchor AS (SELECT max(invoicedate) AS anchor FROM clean),
+rfm AS (
+  SELECT customerid,
+         CAST((epoch_us(any_value(anchor)) - epoch_us(max(invoicedate))) // 86400000000 AS BIGINT) AS recency,
+         CAST(count(DISTINCT invoiceno) AS BIGINT) AS frequency,
+         CAST(round(sum({_AMOUNT_SQL}), 2) AS DOUBLE) AS monetary
+  FROM clean, anchor
+  WHERE customerid IS NOT NULL
+  GROUP BY customerid
+)"""
+
 RFM_SQL = f"""
-WITH {CLEAN_LINES_SQL},
-anchor AS (SELECT max(invoicedate) AS anchor FROM clean)
-SELECT customerid,
-       CAST((epoch_us(any_value(anchor)) - epoch_us(max(invoicedate))) // 86400000000 AS BIGINT) AS recency,
-       CAST(count(DISTINCT invoiceno) AS BIGINT) AS frequency,
-       CAST(round(sum({_AMOUNT_SQL}), 2) AS DOUBLE) AS monetary
-FROM clean, anchor
-WHERE customerid IS NOT NULL
-GROUP BY customerid
+WITH {RFM_CTE_SQL}
+SELECT * FROM rfm
 """
 
 RFM_UNROUNDED_SQL = f"""
