@@ -45,7 +45,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
 
 
 def fit_spend_model(training: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                    seed: int = SEED, partitions: int = 16) -> PipelineModel:
+                    seed: int = SEED, partitions: int | None = None) -> PipelineModel:
     """Fit the forest on the training rows, laid out reproducibly."""
     data = stable_layout(training.select("customerid", *FEATURES, LABEL), partitions).persist()
     try:
@@ -73,7 +73,7 @@ def split_train_test(training: DataFrame, test_fraction: float = 0.2, seed: int
 
 
 def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                seed: int = SEED, partitions: int = 16) -> DataFrame:
+                seed: int = SEED, partitions: int | None = None) -> DataFrame:
     """One row: train rows, test rows and the test mean squared error of a forest."""
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
@@ -87,7 +87,7 @@ def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = M
 
 
 def stability_sweep(split: DataFrame, seeds=SWEEP_SEEDS, tree_counts=SWEEP_TREES,
-                    max_depth: int = MAX_DEPTH, partitions: int = 16,
+                    max_depth: int = MAX_DEPTH, partitions: int | None = None,
                     parallelism: int = 4) -> DataFrame:
     """Test mse of a forest for every (seed, tree count) on one fixed split.
 

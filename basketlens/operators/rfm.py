@@ -54,3 +54,17 @@ def customer_rfm(clean: DataFrame, scale: int | None = 2) -> DataFrame:
 def customer_rfm_unrounded(clean: DataFrame) -> DataFrame:
     """Notebook layout: spend not rounded, columns frequency, recency, monetary."""
     return customer_rfm(clean, scale=None).select("customerid", "frequency", "recency", "monetary")
+
+
+def rfm_from_invoice_totals(totals: DataFrame, scale: int | None = 2) -> DataFrame:
+    """RFM from stored per-(batch, customer, invoice) totals instead of the lines.
+
+    An invoice whose lines came in several batches has one row per batch, so
+    invoices are still counted distinctly.
+    """
+    per_customer = totals.groupBy("customerid").agg(
+        F.max("last_time").alias("last_time"),
+        F.countDistinct("invoiceno").alias("frequency"),
+        F.sum("spend").alias("spend"),
+    )
+    return rfm_from_totals(materialize(per_customer), scale)

@@ -88,13 +88,23 @@ def _relabel_stage(order: list[int], names=SEGMENT_NAMES) -> SQLTransformer:
         f"SELECT *, coalesce(CASE cluster {named} END, 'Unknown') AS segment FROM ({inner}) AS numbered"))
 
 
-def stable_layout(df: DataFrame, partitions: int) -> DataFrame:
-    """Fixed hash partitioning and order by customer, so seeded fits are reproducible."""
+ROWS_PER_FIT_PARTITION = 500_000
+
+
+def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash partitioning and order by customer, so seeded fits are reproducible.
+
+    The partition count is a function of the row count alone (one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows) unless given, so the same rows always get
+    the same layout while large inputs still spread over the cluster.
+    """
+    if partitions is None:
+        partitions = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
     return df.repartition(partitions, "customerid").sortWithinPartitions("customerid")
 
 
 def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300,
-                      partitions: int = 16) -> PipelineModel:
+                      partitions: int | None = None) -> PipelineModel:
     """Fit log, scaler and k-means on the RFM table and return them as one model."""
     base = stable_layout(rfm.select("customerid", *FEATURES), partitions)
     log_stage = _log_stage()
@@ -144,7 +154,7 @@ def segment_profile(rfm: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def elbow_curve(standardized: DataFrame, ks=range(1, 10), seed: int = 0, max_iter: int = 300,
-                partitions: int = 16, parallelism: int = 4) -> DataFrame:
+                partitions: int | None = None, parallelism: int = 4) -> DataFrame:
     """Within-cluster sum of squares of k-means for each k, on the z features."""
     spark = standardized.sparkSession
     base = stable_layout(standardized.select("customerid", *ZS), partitions)

@@ -30,9 +30,19 @@ def save_model(warehouse: Warehouse, kind: str, model: PipelineModel) -> str:
     return path
 
 
+_LOADED: dict[str, PipelineModel] = {}
+
+
 def load_model(warehouse: Warehouse, kind: str) -> PipelineModel:
-    """Load the newest committed model of ``kind``; a missing one fails with one clear error."""
-    return PipelineModel.load(warehouse.latest_model(kind))
+    """Load the newest committed model of ``kind``; a missing one fails with one clear error.
+
+    A version folder is never rewritten, so a model already loaded from the same
+    folder in this process is reused.
+    """
+    path = warehouse.latest_model(kind)
+    if path not in _LOADED:
+        _LOADED[path] = PipelineModel.load(path)
+    return _LOADED[path]
 
 
 # -- segmentation --

@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     transactions/batch_name=<batch>/     clean lines, one partition per loaded batch
+    invoice_totals/batch_name=<batch>/   per (customer, invoice) of a batch: last time, spend
     rfm_data/v<stamp>/                   RFM snapshots, newest committed one is current
     customer_insights/v<stamp>/run_date=<d>/
     models/segments/v<stamp>/            fitted PipelineModels
@@ -20,9 +21,28 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens import schemas
+from basketlens.functions import line_amount
+
+# Per batch, customer (null for anonymous lines) and invoice: last time and exact spend.
+INVOICE_TOTALS = T.StructType([
+    T.StructField("customerid", T.LongType()),
+    T.StructField("invoiceno", T.IntegerType()),
+    T.StructField("last_time", T.TimestampNTZType()),
+    T.StructField("spend", T.DecimalType(38, 6)),
+    T.StructField("batch_name", T.StringType()),
+])
+
+
+def invoice_totals(clean: DataFrame) -> DataFrame:
+    """Clean lines reduced to one row per (batch, customer, invoice)."""
+    return (clean.groupBy("batch_name", "customerid", "invoiceno")
+            .agg(F.max("invoicedate").alias("last_time"),
+                 F.sum(line_amount()).cast("decimal(38,6)").alias("spend"))
+            .select(*INVOICE_TOTALS.fieldNames()))
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -97,15 +117,37 @@ class Warehouse:
     def transactions_path(self) -> str:
         return f"{self.root}/transactions"
 
-    def load_batches(self, clean: DataFrame) -> None:
-        """Store clean lines, replacing the partitions of the batches they belong to."""
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    @property
+    def invoice_totals_path(self) -> str:
+        return f"{self.root}/invoice_totals"
+
+    def _write_batches(self, clean: DataFrame, overwrite_mode: str,
+                       batches: list[str] | None) -> None:
+        (clean.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
          .partitionBy("batch_name").parquet(self.transactions_path))
+        # The invoice totals are derived from the stored lines just written, so
+        # the batch is read back instead of recomputed from its source.
+        stored = self.spark.read.schema(schemas.TRANSACTIONS).parquet(self.transactions_path)
+        if batches is not None:
+            stored = stored.where(F.col("batch_name").isin(list(batches)))
+        (invoice_totals(stored).write.mode("overwrite")
+         .option("partitionOverwriteMode", overwrite_mode)
+         .partitionBy("batch_name").parquet(self.invoice_totals_path))
+
+    def load_batches(self, clean: DataFrame, batches: list[str] | None = None) -> None:
+        """Store clean lines, replacing the partitions of the batches they belong to.
+
+        ``batches`` names the batches in ``clean`` when the caller knows them, so
+        only those are summarised again; otherwise every stored batch is.
+        """
+        self._write_batches(clean, "dynamic", batches)
 
     def replace_transactions(self, clean: DataFrame) -> None:
         """Make ``clean`` the whole transactions table, dropping every earlier batch."""
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("batch_name").parquet(self.transactions_path))
+        self._write_batches(clean, "static", None)
+
+    def invoice_totals(self) -> DataFrame:
+        return self.spark.read.schema(INVOICE_TOTALS).parquet(self.invoice_totals_path)
 
     def transactions(self) -> DataFrame:
         if not self.exists(self.transactions_path):
