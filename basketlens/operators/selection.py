@@ -97,7 +97,7 @@ def _long_kth(df: DataFrame, col: str, k: int, buckets: int) -> int:
             return vals[k - 1]
         width = -(-(hi - lo + 1) // buckets)
         offset = F.col(col).cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
-        bucket = F.floor(offset / F.lit(width).cast("decimal(20,0)")).cast("int")
+        bucket = F.floor(offset / F.lit(str(width)).cast("decimal(20,0)")).cast("int")
         rows = (df.where(F.col(col).between(lo, hi)).groupBy(bucket.alias("bucket"))
                 .agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"))
                 .collect())

@@ -6,6 +6,7 @@ whose columns come in another order still binds each column by name.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,9 +38,15 @@ def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _header_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.StructType:
-    """The declared schema in the order of the file's header; unknown columns as text."""
-    header = spark.read.option("header", "true").option("inferSchema", "false") \
-        .csv(path).schema.fieldNames()
+    """The declared schema in the order of the file's header; unknown columns as text.
+
+    A folder without any data file (an empty write) reads with the declared order.
+    """
+    try:
+        header = spark.read.option("header", "true").option("inferSchema", "false") \
+            .csv(path).schema.fieldNames()
+    except AnalysisException:
+        return declared
     by_name = {f.name.lower(): f for f in declared.fields}
     return T.StructType([
         T.StructField(name, by_name[name.lower()].dataType) if name.lower() in by_name
