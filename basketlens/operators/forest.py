@@ -88,7 +88,7 @@ def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = M
 
 def stability_sweep(split: DataFrame, seeds=SWEEP_SEEDS, tree_counts=SWEEP_TREES,
                     max_depth: int = MAX_DEPTH, partitions: int | None = None,
-                    parallelism: int = 4) -> DataFrame:
+                    parallelism: int = 8) -> DataFrame:
     """Test mse of a forest for every (seed, tree count) on one fixed split.
 
     The fits are independent Spark jobs over one cached layout of the training

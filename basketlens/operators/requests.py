@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import format_spend
 from basketlens.operators import forest, segmentation
+from basketlens.session import materialize
 
 _INTEGRAL = r"^\s*[+-]?[0-9]+([.]0*)?\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
@@ -74,7 +75,9 @@ def score_parsed(parsed: DataFrame, segment_model: PipelineModel,
 
     Each row is scored from its own features only; no table of customers is read.
     """
-    flagged = parsed.withColumn("reason", reject_reason(parsed))
+    # Checked once and written to the shared folder: both outputs read it, and
+    # the optimizer cannot copy the JSON parsing into each filter.
+    flagged = materialize(parsed.withColumn("reason", reject_reason(parsed)))
     rejects = flagged.where(F.col("reason").isNotNull())
     good = flagged.where(F.col("reason").isNull()).drop("reason")
     scored = forest.predict_spend(spend_model, segmentation.segment_customers(segment_model, good))
