@@ -50,13 +50,16 @@ def _z(name: str, mean: Column, sd: Column) -> Column:
     return F.when(sd == 0, F.lit(0.0)).otherwise((F.col(name) - mean) / sd)
 
 
-def standardize_features(rfm: DataFrame) -> DataFrame:
-    """RFM rows with log and z columns; the statistics reach each row as a one-row broadcast."""
+def standardize_features(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """RFM rows with log and z columns; the statistics reach each row as a one-row broadcast.
+
+    ``keep`` names further input columns to carry along.
+    """
     logged = add_logs(rfm)
     stats = log_stats(logged)
     joined = logged.crossJoin(F.broadcast(stats))
     return joined.select(
-        "customerid", *LOGS,
+        "customerid", *keep, *LOGS,
         *[_z(name, F.col(f"mean_{name}"), F.col(f"sd_{name}")).alias(z) for name, z in zip(LOGS, ZS)])
 
 
@@ -128,7 +131,8 @@ def segment_customers(model: PipelineModel, rfm: DataFrame) -> DataFrame:
     return model.transform(rfm).drop(VECTOR, RAW, *LOGS, *ZS)
 
 
-def assign_to_centres(standardized: DataFrame, centres=DEFAULT_CENTRES) -> DataFrame:
+def assign_to_centres(standardized: DataFrame, centres=DEFAULT_CENTRES,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
     """Nearest given centre by Euclidean distance (lowest number on a tie), with its name."""
     dists = [F.sqrt(sum((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(ZS, centre)))
              for centre in centres]
@@ -139,13 +143,15 @@ def assign_to_centres(standardized: DataFrame, centres=DEFAULT_CENTRES) -> DataF
     return (standardized.withColumn("nearest", nearest)
             .select("customerid", cluster.cast("int").alias("cluster"),
                     segment_label(cluster).alias("segment"),
-                    F.col("nearest").alias("distance")))
+                    F.col("nearest").alias("distance"), *keep))
 
 
-def segment_profile(rfm: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Size and plain means of recency, frequency and spend per non-empty cluster."""
-    return (rfm.join(clusters.select("customerid", "cluster", "segment"), "customerid")
-            .groupBy("cluster", "segment")
+def segment_profile(clustered: DataFrame) -> DataFrame:
+    """Size and plain means of recency, frequency and spend per non-empty cluster.
+
+    ``clustered`` holds each customer's cluster, segment and RFM values.
+    """
+    return (clustered.groupBy("cluster", "segment")
             .agg(F.count(F.lit(1)).alias("customers"),
                  F.avg("recency").alias("mean_recency"),
                  F.avg("frequency").alias("mean_frequency"),

@@ -26,8 +26,9 @@ SPLIT_FILE = T.StructType([*schemas.LINE_FILE.fields, T.StructField("file", T.St
 def write_history_and_days(split: DataFrame, path: str) -> None:
     """Write the split lines as CSV, one folder per value of ``file``.
 
-    Rows go straight from their scan partitions to the folders: the history is
-    never gathered into one task.
+    One pass over the export and no shuffle: each task writes its rows straight
+    to the folders, so the history (nearly all rows) is never gathered into one
+    task, and a day gets at most one file per input split that holds its lines.
     """
     write_csv(split, path, partition_by="file")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import forest, profiling, segmentation
+from basketlens.schemas import FEATURES
 from basketlens.plans.features import (
     CLV_TRAINING_WITH_LAPSED_CTE_SQL,
     RFM_CTE_SQL,
@@ -60,9 +61,8 @@ def assign_clusters_table(spark: SparkSession, folder: str,
 
 def segment_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """Size and mean RFM values of each segment under the default centres."""
-    rfm = rfm_table(spark, folder)
-    clusters = segmentation.assign_to_centres(segmentation.standardize_features(rfm))
-    return segmentation.segment_profile(rfm, clusters)
+    standardized = segmentation.standardize_features(rfm_table(spark, folder), keep=FEATURES)
+    return segmentation.segment_profile(segmentation.assign_to_centres(standardized, keep=FEATURES))
 
 
 def train_segments_table(spark: SparkSession, folder: str) -> DataFrame:
