@@ -62,8 +62,27 @@ def line_amount(quantity: str | Column = "quantity", unitprice: str | Column = "
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero."""
-    return F.timestamp_diff("DAY", _col(start), _col(end))
+    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero.
+
+    The day field of the zone-free interval ``end - start``, so the session time
+    zone and daylight-saving changes play no part.
+    """
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("bigint")
+
+
+def elapsed_micros(start: str | Column, end: str | Column) -> Column:
+    """Exact microseconds from ``start`` to ``end`` as decimal(20,0), without any time zone."""
+    span = _col(end) - _col(start)
+    whole = (F.extract(F.lit("DAY"), span).cast("decimal(20,0)") * 86_400_000_000
+             + F.extract(F.lit("HOUR"), span).cast("decimal(20,0)") * 3_600_000_000
+             + F.extract(F.lit("MINUTE"), span).cast("decimal(20,0)") * 60_000_000)
+    return (whole + F.extract(F.lit("SECOND"), span) * 1_000_000).cast("decimal(20,0)")
+
+
+def add_micros(ts: str | Column, micros: Column) -> Column:
+    """``ts`` plus a whole number of microseconds (given as a decimal), without any time zone."""
+    seconds = (micros.cast("decimal(26,0)") / 1_000_000).cast("decimal(20,6)")
+    return _col(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def segment_label(cluster: str | Column, names=SEGMENT_NAMES) -> Column:

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import elapsed_days, line_amount
+from basketlens.functions.columns import add_micros, elapsed_micros
 from basketlens.session import materialize
 
 CUTOFF_FRACTION = 0.7
@@ -32,11 +33,11 @@ SPEND_CAP = 40000.0
 
 
 def _span(first: str, last: str, fraction: float):
-    micros = F.timestamp_diff("MICROSECOND", F.col(first), F.col(last))
+    micros = elapsed_micros(first, last)
     # Exact decimal product, rounded half up to the microsecond.
-    offset = F.round(micros.cast("decimal(20,0)") * F.lit(fraction).cast("decimal(12,9)"), 0)
-    span_days = (micros / F.lit(86400 * 1_000_000)).cast("double")
-    cutoff = F.timestamp_add("MICROSECOND", offset.cast("bigint"), F.col(first))
+    offset = F.round(micros * F.lit(fraction).cast("decimal(12,9)"), 0)
+    span_days = (micros.cast("double") / (86400 * 1_000_000)).cast("double")
+    cutoff = add_micros(first, offset)
     return span_days, cutoff
 
 

@@ -106,3 +106,30 @@ def test_matches_sql(spark, data_root, folder, query, sql, keys):
     got = query(spark, path).toPandas()
     expected = duck(path).execute(sql).df()
     assert_same(got, expected, keys=keys)
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_zone(spark, data_root, zone):
+    path = f"{data_root}/sf0.001"
+    utc = [features.rfm_table(spark, path).toPandas(), features.date_range_table(spark, path).toPandas(),
+           features.clv_training_table(spark, path).toPandas()]
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        local = [features.rfm_table(spark, path).toPandas(), features.date_range_table(spark, path).toPandas(),
+                 features.clv_training_table(spark, path).toPandas()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for a, b in zip(utc, local):
+        assert_same(a, b, keys=["customerid"] if "customerid" in a.columns else None, rel=0)
+
+
+def test_elapsed_days_across_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2022, 3, 12, 12, 0), dt.datetime(2022, 3, 13, 12, 30)),
+                                    (dt.datetime(2022, 3, 12, 12, 0), dt.datetime(2022, 3, 13, 11, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        got = [r[0] for r in df.select(clv.elapsed_days("a", "b")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1, 0]
