@@ -96,6 +96,25 @@ def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) ->
             ))
 
 
+def clv_features(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
+    """Features up to the cutoff for every customer with a line at or before it."""
+    return features_and_target(clean, fraction).select("customerid", "frequency", "recency", "monetary")
+
+
+def clv_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
+    """Spend after the cutoff for every customer with a line after it."""
+    times = materialize(purchase_times(clean))
+    bounds = times.agg(F.min("invoicedate").alias("first_time"),
+                       F.max("invoicedate").alias("last_time"))
+    _, cutoff_col = _span("first_time", "last_time", fraction)
+    cutoff = bounds.select(cutoff_col.alias("cutoff"))
+    return (times.where(F.col("customerid").isNotNull())
+            .crossJoin(F.broadcast(cutoff))
+            .where(F.col("invoicedate") > F.col("cutoff"))
+            .groupBy("customerid")
+            .agg(F.sum("amount").cast("double").alias("target_monetary")))
+
+
 def clv_training_set(clean: DataFrame, keep_lapsed: bool = False,
                      fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP) -> DataFrame:
     """Training rows: production rule by default, notebook rule with ``keep_lapsed``."""

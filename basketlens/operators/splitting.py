@@ -50,3 +50,10 @@ def distinct_days(split: DataFrame) -> DataFrame:
     """The days that have a daily file, earliest first."""
     return (split.where(F.col("file") != HISTORY).select(F.to_date("file").alias("day"))
             .distinct().orderBy("day"))
+
+
+def daily_files(split: DataFrame) -> DataFrame:
+    """One row per daily file: its day and number of lines, earliest first."""
+    return (split.where(F.col("file") != HISTORY).groupBy("file")
+            .agg(F.count(F.lit(1)).alias("lines"))
+            .select(F.to_date("file").alias("day"), "lines").orderBy("day"))

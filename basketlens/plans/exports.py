@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from basketlens import schemas
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
-from basketlens.operators.splitting import holdout_split, parse_export
+from basketlens.operators.splitting import daily_files, holdout_split, parse_export
 from basketlens.plans.features import RFM_SQL, rfm_table
 from basketlens.session import fresh_dir
 from basketlens.sources.files import read_csv_inferred, read_csv_strict, read_table, write_csv
@@ -49,6 +49,11 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "export_lines", schemas.EXPORT_LINES)
 
 
+def daily_files_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily files the export split makes: each trading day of the holdout and its lines."""
+    return daily_files(holdout_split(parse_export(read_export(spark, folder))))
+
+
 def prepare_history_and_days_table(spark: SparkSession, folder: str) -> DataFrame:
     """The export's parsed lines as written to the history and daily files."""
     return prepare_history_and_days(spark, read_export(spark, folder), fresh_dir(spark, "prepare"))
@@ -107,3 +112,10 @@ SELECT CAST(customerid AS INTEGER) AS customerid, CAST(recency AS INTEGER) AS re
        CAST(frequency AS INTEGER) AS frequency, monetary
 FROM rfm
 """.format(rfm=RFM_SQL)
+
+DAILY_FILES_SQL = f"""
+WITH {PARSED_EXPORT_CTE_SQL}
+SELECT CAST(file AS DATE) AS day, CAST(count(*) AS BIGINT) AS lines
+FROM split WHERE file <> 'past'
+GROUP BY file ORDER BY day
+"""

@@ -45,6 +45,16 @@ def clv_training_with_lapsed_table(spark: SparkSession, folder: str) -> DataFram
     return clv.clv_training_set(clean_invoice_lines(spark, folder), keep_lapsed=True)
 
 
+def clv_features_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Features up to the CLV cutoff of every customer seen by it, before any filtering."""
+    return clv.clv_features(clean_invoice_lines(spark, folder))
+
+
+def clv_target_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend after the CLV cutoff of every customer who bought after it."""
+    return clv.clv_target(clean_invoice_lines(spark, folder))
+
+
 def preview_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The five production training rows with the smallest customer numbers."""
     return clv.preview_rows(clv_training_table(spark, folder))
@@ -154,3 +164,16 @@ WITH {CLEAN_LINES_SQL}, {DATE_RANGE_CTE_SQL}, {CLV_FEATURES_CTE_SQL}
 SELECT * FROM features WHERE monetary < 40000 AND target_monetary < 40000
 ORDER BY customerid LIMIT 5
 """
+
+CLV_FEATURES_SQL = f"""
+WITH {CLEAN_LINES_SQL}, {DATE_RANGE_CTE_SQL}, {CLV_FEATURES_CTE_SQL}
+SELECT customerid, frequency, recency, monetary FROM features
+"""
+
+CLV_TARGET_SQL = f"""
+WITH {CLEAN_LINES_SQL}, {DATE_RANGE_CTE_SQL}
+SELECT customerid, CAST(sum({_AMOUNT_SQL}) AS DOUBLE) AS target_monetary
+FROM clean, cut
+WHERE customerid IS NOT NULL AND invoicedate > clv_cutoff
+GROUP BY customerid
+"""

@@ -29,6 +29,8 @@ def assert_same(got: pd.DataFrame, expected: pd.DataFrame, keys=None, rel=1e-9)
     got, expected = _norm(got, keys), _norm(expected, keys)
     for col in got.columns:
         a, b = got[col], expected[col]
+        if a.dtype.kind == "M" or b.dtype.kind == "M":
+            a, b = pd.to_datetime(a), pd.to_datetime(b)
         if a.dtype.kind == "f" or b.dtype.kind == "f":
             a = a.astype(float)
             b = b.astype(float)

@@ -100,6 +100,8 @@ def test_rfm_ignores_order_and_partitioning(spark, data_root):
     (features.clv_training_table, features.CLV_TRAINING_SET_SQL, ["customerid"]),
     (features.clv_training_with_lapsed_table, features.CLV_TRAINING_WITH_LAPSED_SQL, ["customerid"]),
     (features.preview_training_rows, features.PREVIEW_ROWS_SQL, ["customerid"]),
+    (features.clv_features_table, features.CLV_FEATURES_SQL, ["customerid"]),
+    (features.clv_target_table, features.CLV_TARGET_SQL, ["customerid"]),
 ])
 def test_matches_sql(spark, data_root, folder, query, sql, keys):
     path = f"{data_root}/{folder}"
