@@ -69,13 +69,18 @@ def _publish_insights(warehouse: Warehouse, rfm_rows: DataFrame, run_date: dt.da
             .select(*schemas.CUSTOMER_INSIGHTS.fieldNames()))
 
 
+def _day_batch(lines: DataFrame, run_date: dt.date) -> DataFrame | None:
+    """The run date's batch in the source, or None when the source has none."""
+    day = select_batches(lines, [_batch_name(run_date)])
+    return None if day.isEmpty() else day
+
+
 def _load_day(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> bool:
     """Load the run date's batch if the source has one; True when something was loaded."""
-    name = _batch_name(run_date)
-    day = select_batches(lines, [name])
-    if day.isEmpty():
+    day = _day_batch(lines, run_date)
+    if day is None:
         return False
-    warehouse.load_batches(clean_lines(day), [name])
+    warehouse.load_batches(clean_lines(day), [_batch_name(run_date)])
     return True
 
 
@@ -90,12 +95,14 @@ def bootstrap(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> Data
 def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:
     """Daily refresh; returns the run date's snapshot, empty when there was no batch."""
     spark = warehouse.spark
-    if not _load_day(warehouse, lines, run_date):
+    day = _day_batch(lines, run_date)
+    if day is None:
         return spark.createDataFrame([], SNAPSHOT)
-    rfm_rows = _refresh_rfm(warehouse)
-    # Models are loaded first, so a missing model fails before anything is written.
+    # Models are loaded before the batch, so a missing model fails before anything is written.
     segment_model = load_model(warehouse, "segments")
     spend_model = load_model(warehouse, "clv")
+    warehouse.load_batches(clean_lines(day), [_batch_name(run_date)])
+    rfm_rows = _refresh_rfm(warehouse)
     snapshot = score_customers(segment_model, spend_model, rfm_rows) \
         .withColumn("run_date", F.lit(run_date))
     target = warehouse.latest_version("customer_insights") or warehouse.new_version("customer_insights")

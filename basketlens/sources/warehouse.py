@@ -82,8 +82,15 @@ class Warehouse:
     # -- versioned snapshots --
 
     def new_version(self, name: str) -> str:
-        stamp = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{name}/{stamp}"
+        """A new version folder, numbered one above every existing version of ``name``.
+
+        Two writers picking the same number collide on the folder, and the second
+        write fails instead of mixing with the first.
+        """
+        numbers = [int(child[1:11]) for child in self._children(f"{self.root}/{name}")
+                   if child.startswith("v") and child[1:11].isdigit()]
+        number = max(numbers, default=0) + 1
+        return f"{self.root}/{name}/v{number:010d}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:6]}"
 
     def latest_version(self, name: str) -> str | None:
         for child in reversed(self._children(f"{self.root}/{name}")):

@@ -99,3 +99,20 @@ def test_replay_with_restarts(spark, scratch):
     final = jobs.replay(Warehouse(spark, scratch), lines, schedule)
     expected = rfm.customer_rfm(clean_lines(lines))
     assert rows(final) == rows(expected)
+
+
+def test_daily_without_models_writes_nothing(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, scratch)
+    from basketlens.sources.warehouse import ModelNotFoundError
+    with pytest.raises(ModelNotFoundError):
+        jobs.daily(warehouse, lines, dt.date(2022, 2, 3))
+    assert not warehouse.exists(warehouse.transactions_path)
+
+
+def test_versions_are_ordered(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    df = spark.range(3)
+    paths = [warehouse.publish("t", df.where(F.col("id") <= i)) for i in range(3)]
+    assert warehouse.latest_version("t") == paths[-1]
+    assert warehouse.read_latest("t").count() == 3
