@@ -15,8 +15,8 @@ drops spend outliers; the notebook variant keeps lapsed customers with a
 target of 0. Customers first seen after the cutoff are absent from both.
 
 Plan: lines are reduced once to totals per (customer, invoice time); the cutoff
-is a one-row aggregate over those, broadcast back to them, and features and
-label come from one conditional aggregation keyed on ``customerid``.
+is a scalar subquery over those, and features and label come from one
+conditional aggregation keyed on ``customerid``.
 """
 
 from __future__ import annotations
@@ -62,23 +62,27 @@ def purchase_times(clean: DataFrame) -> DataFrame:
     )
 
 
+def _cutoff(times: DataFrame, fraction: float):
+    """The cutoff as a scalar subquery over the per-time totals, evaluated once per query."""
+    bounds = times.agg(F.min("invoicedate").alias("first_time"),
+                       F.max("invoicedate").alias("last_time"))
+    _, cutoff_col = _span("first_time", "last_time", fraction)
+    return bounds.select(cutoff_col).scalar()
+
+
 def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
     """Per customer seen by the cutoff: features before it, spend after it (null if none).
 
     The per-time totals are materialised once; the cutoff (a one-row aggregate
-    over them) is broadcast, and features and label come from one conditional
-    aggregation keyed on ``customerid``.
+    over them) is a scalar subquery, and features and label come from one
+    conditional aggregation keyed on ``customerid``.
     """
     times = materialize(purchase_times(clean))
-    bounds = times.agg(F.min("invoicedate").alias("first_time"),
-                       F.max("invoicedate").alias("last_time"))
-    _, cutoff_col = _span("first_time", "last_time", fraction)
-    cutoff = bounds.select(cutoff_col.alias("cutoff")).select(
-        "cutoff", F.to_date("cutoff").cast("timestamp_ntz").alias("cutoff_midnight"))
-    before = F.col("invoicedate") <= F.col("cutoff")
-    after = F.col("invoicedate") > F.col("cutoff")
+    cutoff = _cutoff(times, fraction)
+    before = F.col("invoicedate") <= cutoff
+    after = F.col("invoicedate") > cutoff
     per = (times.where(F.col("customerid").isNotNull())
-           .crossJoin(F.broadcast(cutoff))
+           .withColumn("cutoff_midnight", F.to_date(cutoff).cast("timestamp_ntz"))
            .groupBy("customerid")
            .agg(F.sum(F.when(before, F.col("lines"))).alias("frequency"),
                 F.max(F.when(before, F.col("invoicedate"))).alias("last_before"),
@@ -104,13 +108,8 @@ def clv_features(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFra
 def clv_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
     """Spend after the cutoff for every customer with a line after it."""
     times = materialize(purchase_times(clean))
-    bounds = times.agg(F.min("invoicedate").alias("first_time"),
-                       F.max("invoicedate").alias("last_time"))
-    _, cutoff_col = _span("first_time", "last_time", fraction)
-    cutoff = bounds.select(cutoff_col.alias("cutoff"))
     return (times.where(F.col("customerid").isNotNull())
-            .crossJoin(F.broadcast(cutoff))
-            .where(F.col("invoicedate") > F.col("cutoff"))
+            .where(F.col("invoicedate") > _cutoff(times, fraction))
             .groupBy("customerid")
             .agg(F.sum("amount").cast("double").alias("target_monetary")))
 

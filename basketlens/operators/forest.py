@@ -78,12 +78,12 @@ def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = M
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
     model = fit_spend_model(train, num_trees, max_depth, seed, partitions)
-    err = predict_spend(model, test).agg(F.avg((F.col(LABEL) - F.col(PREDICTION)) ** 2).alias("mse"))
+    err = predict_spend(model, test).agg(F.avg((F.col(LABEL) - F.col(PREDICTION)) ** 2))
     sizes = split.agg(F.count(F.when(~F.col("is_test"), 1)).alias("train_rows"),
                       F.count(F.when(F.col("is_test"), 1)).alias("test_rows"))
-    return sizes.crossJoin(err).select(
+    return sizes.select(
         F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"),
-        F.col("mse").cast("double"))
+        err.scalar().cast("double").alias("mse"))
 
 
 def stability_sweep(split: DataFrame, seeds=SWEEP_SEEDS, tree_counts=SWEEP_TREES,

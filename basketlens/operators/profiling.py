@@ -104,31 +104,32 @@ def spend_histogram(training: DataFrame, column: str = "target_monetary",
     spark = training.sparkSession
     tail = training.select(F.col(column).cast("double").alias("x")).where(F.col("x") > threshold)
     lo_hi = tail.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    edges = lo_hi.select(
+    edges = lo_hi.select(F.struct(
         F.when(F.col("lo").isNull(), F.lit(0.0))
          .when(F.col("lo") == F.col("hi"), F.col("lo") - 0.5).otherwise(F.col("lo")).alias("lo"),
         F.when(F.col("hi").isNull(), F.lit(1.0))
          .when(F.col("lo") == F.col("hi"), F.col("hi") + 0.5).otherwise(F.col("hi")).alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
+    ).scalar()
+    lo, hi = edges.getField("lo"), edges.getField("hi")
+    width = (hi - lo) / bins
 
     def lower(b):
-        return F.col("lo") + (b - 1) * width
+        return lo + (b - 1) * width
 
     def upper(b):
-        return F.when(b == bins, F.col("hi")).otherwise(F.col("lo") + b * width)
+        return F.when(b == bins, hi).otherwise(lo + b * width)
 
     # First guess from the width, then moved by one where rounding put the value
     # on the wrong side of the edges printed for that bin.
-    guess = F.least(F.greatest(F.floor((F.col("x") - F.col("lo")) / width).cast("int") + 1, F.lit(1)),
+    guess = F.least(F.greatest(F.floor((F.col("x") - lo) / width).cast("int") + 1, F.lit(1)),
                     F.lit(bins))
-    counted = (tail.crossJoin(F.broadcast(edges)).withColumn("b", guess)
+    counted = (tail.withColumn("b", guess)
                .withColumn("b", F.when((F.col("x") < lower(F.col("b"))) & (F.col("b") > 1), F.col("b") - 1)
                            .when((F.col("x") >= upper(F.col("b"))) & (F.col("b") < bins), F.col("b") + 1)
                            .otherwise(F.col("b")))
                .groupBy("b").agg(F.count(F.lit(1)).alias("rows")))
     all_bins = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("b"))
-    return (all_bins.crossJoin(F.broadcast(edges))
-            .join(counted, "b", "left")
+    return (all_bins.join(counted, "b", "left")
             .select(F.col("b").alias("bin"), lower(F.col("b")).alias("lower"),
                     upper(F.col("b")).alias("upper"),
                     F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")))

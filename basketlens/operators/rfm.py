@@ -7,8 +7,8 @@ and monetary is the exact decimal sum of quantity times price.
 
 Plan: one aggregation keyed on ``customerid`` that keeps the anonymous (null)
 group too. Its result, one row per customer, is materialised once; the anchor
-is the maximum over those rows and reaches every row through a one-row
-broadcast, so the lines are scanned and shuffled a single time. Spark plans the
+is the maximum over those rows, evaluated once as a scalar subquery, so the
+lines are scanned and shuffled a single time. Spark plans the
 distinct count as a two-step aggregate whose first shuffle is keyed on
 (customer, invoice), so a customer holding a large share of the lines is
 reduced map-side before it meets one reducer.
@@ -34,13 +34,12 @@ def customer_totals(clean: DataFrame) -> DataFrame:
 
 def rfm_from_totals(totals: DataFrame, scale: int | None = 2) -> DataFrame:
     """RFM rows from per-customer totals; the anchor is the latest time over all of them."""
-    anchor = totals.agg(F.max("last_time").alias("anchor"))
+    anchor = totals.agg(F.max("last_time")).scalar()
     spend = F.round("spend", scale) if scale is not None else F.col("spend")
     return (totals.where(F.col("customerid").isNotNull())
-            .crossJoin(F.broadcast(anchor))
             .select(
                 F.col("customerid").cast("bigint").alias("customerid"),
-                elapsed_days("last_time", "anchor").cast("bigint").alias("recency"),
+                elapsed_days("last_time", anchor).cast("bigint").alias("recency"),
                 F.col("frequency").cast("bigint").alias("frequency"),
                 spend.cast("double").alias("monetary"),
             ))

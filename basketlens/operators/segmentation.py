@@ -51,16 +51,17 @@ def _z(name: str, mean: Column, sd: Column) -> Column:
 
 
 def standardize_features(rfm: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """RFM rows with log and z columns; the statistics reach each row as a one-row broadcast.
+    """RFM rows with log and z columns; the statistics are one scalar subquery.
 
     ``keep`` names further input columns to carry along.
     """
     logged = add_logs(rfm)
     stats = log_stats(logged)
-    joined = logged.crossJoin(F.broadcast(stats))
-    return joined.select(
+    packed = stats.select(F.struct(*stats.columns)).scalar()
+    return logged.select(
         "customerid", *keep, *LOGS,
-        *[_z(name, F.col(f"mean_{name}"), F.col(f"sd_{name}")).alias(z) for name, z in zip(LOGS, ZS)])
+        *[_z(name, packed.getField(f"mean_{name}"), packed.getField(f"sd_{name}")).alias(z)
+          for name, z in zip(LOGS, ZS)])
 
 
 def _literal(x: float) -> str:

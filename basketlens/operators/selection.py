@@ -57,6 +57,7 @@ def order_statistics(df: DataFrame, targets: dict[str, list[int]],
             [(i, key[0], s[1], s[2]) for i, (key, s) in enumerate(state.items())],
             "tid int, name string, lo double, hi double")
         ids = {key: i for i, key in enumerate(state)}
+        # ``plan`` has one row per open target (a few dozen at most), so it is broadcast.
         in_range = (values.join(F.broadcast(plan), "name")
                     .where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi"))))
         if small:

@@ -37,13 +37,11 @@ def parse_export(raw: DataFrame) -> DataFrame:
 
 def holdout_split(typed: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Add ``file``: 'past' up to the latest time minus ``days``, else the line's day."""
-    latest = typed.agg(F.max("invoicedate").alias("latest"))
-    split_at = F.col("latest") - F.make_dt_interval(F.lit(days))
+    latest = typed.agg(F.max("invoicedate")).scalar()
+    split_at = latest - F.make_dt_interval(F.lit(days))
     return (typed.where(F.col("invoicedate").isNotNull())
-            .crossJoin(F.broadcast(latest))
             .withColumn("file", F.when(F.col("invoicedate") <= split_at, F.lit(HISTORY))
-                        .otherwise(F.date_format("invoicedate", "yyyy-MM-dd")))
-            .drop("latest"))
+                        .otherwise(F.date_format("invoicedate", "yyyy-MM-dd"))))
 
 
 def distinct_days(split: DataFrame) -> DataFrame:
