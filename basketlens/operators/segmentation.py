@@ -118,8 +118,7 @@ def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     prepared = assembler.transform(z_stage.transform(log_stage.transform(base))) \
         .select("customerid", VECTOR).persist()
     try:
-        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=VECTOR,
-                        predictionCol=RAW, initMode="k-means||").fit(prepared)
+        kmeans = _fit_kmeans(prepared, k, seed, max_iter)
     finally:
         prepared.unpersist()
     centres = kmeans.clusterCenters()
@@ -127,6 +126,26 @@ def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     return PipelineModel(stages=[log_stage, z_stage, assembler, kmeans, _relabel_stage(order)])
 
 
+def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, attempts: int = 5):
+    """K-means whose clusters are all non-empty whenever there are at least k distinct points.
+
+    Lloyd iterations can leave a cluster without members; the fit is then repeated
+    from the next seed, so the result stays a deterministic function of the input.
+    """
+    distinct_points = None
+    for attempt in range(attempts):
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol=VECTOR,
+                       predictionCol=RAW, initMode="k-means||").fit(prepared)
+        sizes = model.summary.clusterSizes
+        if len(sizes) == k and min(sizes) > 0:
+            return model
+        if distinct_points is None:
+            distinct_points = prepared.select(VECTOR).distinct().limit(k).count()
+        if distinct_points < k:
+            return model
+    return model
+
+
 def segment_customers(model: PipelineModel, rfm: DataFrame) -> DataFrame:
     """Every RFM row with its cluster number and segment name."""
     return model.transform(rfm).drop(VECTOR, RAW, *LOGS, *ZS)

@@ -116,3 +116,16 @@ def test_versions_are_ordered(spark, scratch):
     paths = [warehouse.publish("t", df.where(F.col("id") <= i)) for i in range(3)]
     assert warehouse.latest_version("t") == paths[-1]
     assert warehouse.read_latest("t").count() == 3
+
+
+def test_loading_a_batch_twice_equals_once(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, scratch)
+    day = clean_lines(lines.where(F.col("batch_name") == "2022-02-03"))
+    warehouse.load_batches(clean_lines(lines.where(F.col("batch_name") == "past")), ["past"])
+    warehouse.load_batches(day, ["2022-02-03"])
+    once = rows(warehouse.transactions())
+    warehouse.load_batches(day, ["2022-02-03"])
+    assert rows(warehouse.transactions()) == once
+    assert rows(warehouse.invoice_totals().groupBy("batch_name").count()) == \
+        rows(warehouse.transactions().groupBy("batch_name").agg(F.countDistinct("customerid", "invoiceno")))
