@@ -63,10 +63,7 @@ def _fit_and_save(warehouse: Warehouse, rfm_rows: DataFrame) -> None:
 def _publish_insights(warehouse: Warehouse, rfm_rows: DataFrame, run_date: dt.date) -> DataFrame:
     """Score with the stored models and replace the insights with one snapshot."""
     scored = score_customers(load_model(warehouse, "segments"), load_model(warehouse, "clv"), rfm_rows)
-    path = warehouse.publish("customer_insights",
-                             scored.withColumn("run_date", F.lit(run_date)), partition_by="run_date")
-    return (warehouse.spark.read.schema(SNAPSHOT).parquet(path)
-            .select(*schemas.CUSTOMER_INSIGHTS.fieldNames()))
+    return warehouse.replace_insights(scored, run_date).select(*schemas.CUSTOMER_INSIGHTS.fieldNames())
 
 
 def _day_batch(lines: DataFrame, run_date: dt.date) -> DataFrame | None:
@@ -86,7 +83,7 @@ def _load_day(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> bool
 
 def bootstrap(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:
     """First full run from the history batch; returns the new insights."""
-    warehouse.replace_transactions(clean_lines(select_batches(lines, [HISTORY_BATCH])))
+    warehouse.replace_transactions(clean_lines(select_batches(lines, [HISTORY_BATCH])), [HISTORY_BATCH])
     rfm_rows = _refresh_rfm(warehouse)
     _fit_and_save(warehouse, rfm_rows)
     return _publish_insights(warehouse, rfm_rows, run_date)
@@ -103,14 +100,8 @@ def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFram
     spend_model = load_model(warehouse, "clv")
     warehouse.load_batches(clean_lines(day), [_batch_name(run_date)])
     rfm_rows = _refresh_rfm(warehouse)
-    snapshot = score_customers(segment_model, spend_model, rfm_rows) \
-        .withColumn("run_date", F.lit(run_date))
-    target = warehouse.latest_version("customer_insights") or warehouse.new_version("customer_insights")
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(target))
-    warehouse.commit_model(target)
-    return (spark.read.schema(SNAPSHOT).parquet(target)
-            .where(F.col("run_date") == F.lit(run_date)).select(*SNAPSHOT.fieldNames()))
+    snapshots = warehouse.add_snapshot(score_customers(segment_model, spend_model, rfm_rows), run_date)
+    return snapshots.where(F.col("run_date") == F.lit(run_date)).select(*SNAPSHOT.fieldNames())
 
 
 def weekly(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:

@@ -79,7 +79,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV with a header and doubled quotes, optionally one folder per value of a column."""
     writer = df.write.mode(mode).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
     if partition_by:

@@ -2,17 +2,17 @@
 
 Layout under ``root``::
 
-    transactions/batch_name=<batch>/     clean lines, one partition per loaded batch
-    invoice_totals/batch_name=<batch>/   per (customer, invoice) of a batch: last time, spend
-    rfm_data/v<stamp>/                   RFM snapshots, newest committed one is current
-    customer_insights/v<stamp>/run_date=<d>/
-    models/segments/v<stamp>/            fitted PipelineModels
-    models/clv/v<stamp>/
-
-Snapshots and models are published to a new version folder and marked committed
-only once the write has finished, so a reader never sees a half-written table and
-a plan never overwrites the path it reads from. Loading a batch replaces that
-batch's partition only, so loading the same batch twice equals loading it once.
+    transactions/load=<n>/batch_name=<batch>/   clean lines; the newest load of a batch wins
+    invoice_totals/load=<n>/batch_name=<batch>/ per (customer, invoice) of a batch: last time, spend
+    rfm_data/v<n>-.../                          RFM snapshots, the newest committed one is current
+    customer_insights/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
+                                                replaces all, a daily load adds or replaces its date
+    models/segments/v<n>-.../, models/clv/v<n>-.../   fitted PipelineModels
+
+Nothing is deleted or rewritten: loads and versions are new folders, visible
+once a marker says they are complete. So a reader never sees a half-written
+table, a plan never overwrites the path it reads from, and loading the same
+batch twice equals loading it once.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ from pyspark.sql import types as T
 
 from basketlens import schemas
 from basketlens.functions import line_amount
+from basketlens.sources.loads import FileSystem, LoadLog
+
+# Scored customers with the run date of the snapshot.
+INSIGHT_SNAPSHOTS = T.StructType([*schemas.CUSTOMER_INSIGHTS.fields, T.StructField("run_date", T.DateType())])
 
 # Per batch, customer (null for anonymous lines) and invoice: last time and exact spend.
 INVOICE_TOTALS = T.StructType([
@@ -57,27 +61,21 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fs = FileSystem(spark)
+        self.lines = LoadLog(spark, f"{self.root}/transactions", "batch_name", schemas.TRANSACTIONS)
+        self.totals = LoadLog(spark, f"{self.root}/invoice_totals", "batch_name", INVOICE_TOTALS)
+        self.insights = LoadLog(spark, f"{self.root}/customer_insights", "run_date", INSIGHT_SNAPSHOTS)
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def exists(self, path: str) -> bool:
-        p, fs = self._fs_path(path)
-        return bool(fs.exists(p))
+        return self.fs.exists(path)
 
     def _children(self, path: str) -> list[str]:
-        p, fs = self._fs_path(path)
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return self.fs.children(path)
 
     def _mark_committed(self, path: str) -> None:
-        p, fs = self._fs_path(f"{path}/{COMMIT_MARKER}")
-        fs.create(p, True).close()
+        self.fs.touch(f"{path}/{COMMIT_MARKER}")
 
     # -- versioned snapshots --
 
@@ -122,46 +120,47 @@ class Warehouse:
 
     @property
     def transactions_path(self) -> str:
-        return f"{self.root}/transactions"
+        return self.lines.path
 
-    @property
-    def invoice_totals_path(self) -> str:
-        return f"{self.root}/invoice_totals"
-
-    def _write_batches(self, clean: DataFrame, overwrite_mode: str,
-                       batches: list[str] | None) -> None:
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-         .partitionBy("batch_name").parquet(self.transactions_path))
-        # The invoice totals are derived from the stored lines just written, so
-        # the batch is read back instead of recomputed from its source.
-        stored = self.spark.read.schema(schemas.TRANSACTIONS).parquet(self.transactions_path)
-        if batches is not None:
-            stored = stored.where(F.col("batch_name").isin(list(batches)))
-        (invoice_totals(stored).write.mode("overwrite")
-         .option("partitionOverwriteMode", overwrite_mode)
-         .partitionBy("batch_name").parquet(self.invoice_totals_path))
+    def _write_batches(self, clean: DataFrame, batches: list[str] | None, reset: bool) -> None:
+        folder = self.lines.append(clean, batches, reset=reset)
+        # The invoice totals come from the load just written, read back instead
+        # of recomputed from its source.
+        stored = (self.spark.read.schema(schemas.TRANSACTIONS).option("basePath", folder)
+                  .parquet(folder))
+        self.totals.append(invoice_totals(stored), batches, reset=reset)
 
     def load_batches(self, clean: DataFrame, batches: list[str] | None = None) -> None:
-        """Store clean lines, replacing the partitions of the batches they belong to.
+        """Store clean lines; each batch they hold supersedes earlier loads of that batch.
 
-        ``batches`` names the batches in ``clean`` when the caller knows them, so
-        only those are summarised again; otherwise every stored batch is.
+        ``batches`` names the batches of this load when the caller knows them, so a
+        batch left without any clean line still replaces its earlier load.
         """
-        self._write_batches(clean, "dynamic", batches)
+        self._write_batches(clean, batches, reset=False)
+
+    def replace_transactions(self, clean: DataFrame, batches: list[str] | None = None) -> None:
+        """Make ``clean`` the whole transactions table; every earlier load is superseded."""
+        self._write_batches(clean, batches, reset=True)
 
-    def replace_transactions(self, clean: DataFrame) -> None:
-        """Make ``clean`` the whole transactions table, dropping every earlier batch."""
-        self._write_batches(clean, "static", None)
+    def transactions(self) -> DataFrame:
+        return self.lines.read()
 
     def invoice_totals(self) -> DataFrame:
-        return self.spark.read.schema(INVOICE_TOTALS).parquet(self.invoice_totals_path)
+        return self.totals.read()
 
-    def transactions(self) -> DataFrame:
-        if not self.exists(self.transactions_path):
-            return self.spark.createDataFrame([], schemas.TRANSACTIONS)
-        return (self.spark.read.schema(schemas.TRANSACTIONS)
-                .parquet(self.transactions_path)
-                .select(*schemas.TRANSACTIONS.fieldNames()))
+    # -- customer insights --
+
+    def replace_insights(self, scored: DataFrame, run_date) -> DataFrame:
+        """Make one run date's scored customers the whole insights table."""
+        self.insights.append(scored.withColumn("run_date", F.lit(run_date).cast("date")),
+                             [run_date.isoformat()], reset=True)
+        return self.insights.read()
+
+    def add_snapshot(self, scored: DataFrame, run_date) -> DataFrame:
+        """Add (or replace) the snapshot of one run date; other dates stay."""
+        self.insights.append(scored.withColumn("run_date", F.lit(run_date).cast("date")),
+                             [run_date.isoformat()])
+        return self.insights.read()
 
     # -- models --
 

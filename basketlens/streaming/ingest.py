@@ -4,9 +4,9 @@ Batches land as files in a folder, one file per batch (the history first, then
 one per trading day). Each micro-batch takes one file, cleans its lines, stores
 them in place of any earlier load of the same batch, and publishes a fresh RFM
 table, because a new anchor can change every customer's recency. There is no
-watermark: late lines count like any other. Progress is checkpointed, and every
-write of a micro-batch is an overwrite of its own partitions, so a restart that
-replays the last micro-batch gives the same tables.
+watermark: late lines count like any other. Progress is checkpointed, and a
+micro-batch replayed after a restart loads its batch again as a newer load that
+supersedes the first, so the tables come out the same.
 """
 
 from __future__ import annotations

@@ -2,20 +2,49 @@
 
 Both models are loaded once, when the stream starts. Every micro-batch is
 parsed, checked and scored row by row (no state between rows); responses and
-rejects go to two separate folders, each micro-batch to its own sub-folder that
-a replay overwrites, so a restart neither loses nor repeats a row.
+rejects go to two separate append-only tables, keyed by micro-batch. A
+micro-batch replayed after a restart is written again as a newer load of the
+same key, which supersedes the first, so a restart neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens import schemas
 from basketlens.operators.requests import score_requests
+from basketlens.sources.loads import LoadLog
 
-RESPONSES = "received_at timestamp_ntz, customer_id bigint, segment string, predicted_future_spend string"
+RESPONSES = T.StructType([
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("segment", T.StringType()),
+    T.StructField("predicted_future_spend", T.StringType()),
+    T.StructField("epoch", T.StringType()),
+])
+
+REJECTS = T.StructType([
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("recency", T.LongType()),
+    T.StructField("frequency", T.DoubleType()),
+    T.StructField("monetary", T.DoubleType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("valid", T.BooleanType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("epoch", T.StringType()),
+])
+
+
+def response_log(spark: SparkSession, path: str) -> LoadLog:
+    return LoadLog(spark, path, "epoch", RESPONSES)
+
+
+def reject_log(spark: SparkSession, path: str) -> LoadLog:
+    return LoadLog(spark, path, "epoch", REJECTS)
 
 
 def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
@@ -25,11 +54,13 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 8)
             .parquet(landing))
 
 
-def _score(segment_model: PipelineModel, spend_model: PipelineModel, responses: str, rejects: str):
+def _score(segment_model: PipelineModel, spend_model: PipelineModel,
+           responses: LoadLog, rejects: LoadLog):
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         answered, rejected = score_requests(batch, segment_model, spend_model)
-        answered.write.mode("overwrite").parquet(f"{responses}/epoch={epoch_id}")
-        rejected.write.mode("overwrite").parquet(f"{rejects}/epoch={epoch_id}")
+        key = str(epoch_id)
+        responses.append(answered.withColumn("epoch", F.lit(key)), [key])
+        rejects.append(rejected.withColumn("epoch", F.lit(key)), [key])
     return each_batch
 
 
@@ -37,7 +68,8 @@ def start_scoring(spark: SparkSession, landing: str, segment_model: PipelineMode
                   spend_model: PipelineModel, responses: str, rejects: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     writer = (request_stream(spark, landing).writeStream
-              .foreachBatch(_score(segment_model, spend_model, responses, rejects))
+              .foreachBatch(_score(segment_model, spend_model, response_log(spark, responses),
+                                   reject_log(spark, rejects)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -45,10 +77,7 @@ def start_scoring(spark: SparkSession, landing: str, segment_model: PipelineMode
 
 def read_responses(spark: SparkSession, responses: str) -> DataFrame:
     """All responses written so far, without the micro-batch column."""
-    try:
-        return spark.read.parquet(responses).drop("epoch")
-    except Exception:
-        return spark.createDataFrame([], RESPONSES)
+    return response_log(spark, responses).read().drop("epoch")
 
 
 def run_scoring(spark: SparkSession, landing: str, segment_model: PipelineModel,

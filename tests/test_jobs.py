@@ -43,7 +43,7 @@ def rows(df):
 
 def test_bootstrap_scores_every_customer(setup):
     lines, warehouse = setup
-    insights = warehouse.read_latest("customer_insights")
+    insights = warehouse.insights.read()
     assert insights.count() == 30
     assert warehouse.transactions().select("batch_name").distinct().collect()[0][0] == "past"
 
@@ -67,8 +67,9 @@ def test_daily_twice_equals_once(setup):
     assert first == second and len(first) == 30
     assert rows(warehouse.read_latest("rfm_data")) == rfm_once
     assert warehouse.latest_model("clv") == models
-    snapshots = warehouse.spark.read.parquet(warehouse.latest_version("customer_insights"))
+    snapshots = warehouse.insights.read()
     assert snapshots.where(F.col("run_date") == dt.date(2022, 2, 3)).count() == 30
+    assert snapshots.where(F.col("run_date") == dt.date(2022, 1, 31)).count() == 30
 
 
 def test_late_row_counts_and_anchor_moves(setup):
@@ -107,7 +108,7 @@ def test_daily_without_models_writes_nothing(spark, scratch):
     from basketlens.sources.warehouse import ModelNotFoundError
     with pytest.raises(ModelNotFoundError):
         jobs.daily(warehouse, lines, dt.date(2022, 2, 3))
-    assert not warehouse.exists(warehouse.transactions_path)
+    assert warehouse.transactions().count() == 0
 
 
 def test_versions_are_ordered(spark, scratch):
