@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import forest, profiling, segmentation
-from basketlens.schemas import FEATURES
+from basketlens.operators.clv import clv_training_set
 from basketlens.plans.features import (
     CLV_TRAINING_WITH_LAPSED_CTE_SQL,
     RFM_CTE_SQL,
+    clean_invoice_lines,
     clv_training_table,
     clv_training_with_lapsed_table,
     rfm_table,
 )
+from basketlens.schemas import FEATURES
 from basketlens.session import fresh_dir, materialize
 from basketlens.sources.warehouse import Warehouse
 
@@ -109,7 +111,6 @@ def score_customers(segment_model: PipelineModel, spend_model: PipelineModel,
 
 def fit_models(spark: SparkSession, clean: DataFrame, rfm: DataFrame) -> tuple[PipelineModel, PipelineModel]:
     """Fit the segmentation on ``rfm`` and the spend forest on the production training rows."""
-    from basketlens.operators.clv import clv_training_set
     segment_model = segmentation.fit_segment_model(rfm)
     spend_model = forest.fit_spend_model(materialize(clv_training_set(clean)))
     return segment_model, spend_model
@@ -117,18 +118,20 @@ def fit_models(spark: SparkSession, clean: DataFrame, rfm: DataFrame) -> tuple[P
 
 def customer_insights_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both models on the folder's lines, score every RFM customer, replace the insights."""
-    from basketlens.plans.features import clean_invoice_lines
     clean = clean_invoice_lines(spark, folder)
     rfm = rfm_table(spark, folder)
     segment_model, spend_model = fit_models(spark, clean, rfm)
     warehouse = Warehouse(spark, fresh_dir(spark, "customer-insights"))
-    path = warehouse.publish("customer_insights", score_customers(segment_model, spend_model, rfm))
-    return spark.read.parquet(path)
+    return warehouse.replace_insights(score_customers(segment_model, spend_model, rfm),
+                                      _last_day(clean)).drop("run_date")
+
+
+def _last_day(clean: DataFrame):
+    return clean.agg(F.to_date(F.max("invoicedate"))).collect()[0][0]
 
 
 def score_with_saved_models_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save both models in one job, then load them in a separate job and score RFM."""
-    from basketlens.plans.features import clean_invoice_lines
     warehouse = Warehouse(spark, fresh_dir(spark, "saved-models"))
     clean = clean_invoice_lines(spark, folder)
     rfm = rfm_table(spark, folder)
