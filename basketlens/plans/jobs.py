@@ -10,9 +10,9 @@
 * **weekly** loads the run date's batch if there is one, then refits and saves
   both models on everything stored, rescores and replaces the insights.
 
-Every step is idempotent: a batch replaces its own partition, a snapshot its own
-run date, and models and tables are published as new versions. A run that was
-stopped can therefore simply run again.
+Every step is idempotent: a newer load of a batch supersedes the older one, a
+snapshot supersedes the earlier one of its run date, and models and tables are
+published as new versions. A run that was stopped can therefore simply run again.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from tests.test_requests import BODIES, models, requests_df  # noqa: F401
 
 
 def land(df, path):
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def test_ingest_stream_equals_batch_across_restart(spark, scratch):
