@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,12 +32,19 @@ def build_session(master: str | None = None, app_name: str = "basketlens",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors share, as the cluster names it in ``spark.checkpoint.dir``."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir") \
-        or spark.sparkContext.getCheckpointDir()
+    """The folder all executors share, as the cluster names it in ``spark.checkpoint.dir``.
+
+    In local mode every executor runs in one process on one machine, so when the
+    setting is missing there a new local folder serves; on a cluster it must be set.
+    """
+    sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; it must name a folder that every executor shares")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; it must name a folder that every executor shares")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketlens-"))
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -51,4 +59,5 @@ def materialize(df):
     Used where one aggregated intermediate feeds several consumers: it is computed
     once, survives executor loss, and cuts the lineage of the plans built on it.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
