@@ -158,3 +158,35 @@ def test_saved_models_score_the_same(spark, scratch, planted, segment_model):
     b = sorted(tuple(r) for r in segmentation.segment_customers(PipelineModel.load(
         warehouse.latest_model("segments")), rfm).collect())
     assert a == b
+
+
+def test_saved_forest_predicts_the_same(spark, scratch):
+    data = planted_spend(spark)
+    model = forest.fit_spend_model(data, num_trees=20)
+    warehouse = Warehouse(spark, scratch)
+    save_model(warehouse, "clv", model)
+    reloaded = PipelineModel.load(warehouse.latest_model("clv"))
+    a = sorted((r.customerid, r.predicted_spend) for r in forest.predict_spend(model, data).collect())
+    b = sorted((r.customerid, r.predicted_spend) for r in forest.predict_spend(reloaded, data).collect())
+    assert a == b
+
+
+def three_points(spark):
+    # Made-up customers sitting on exactly three distinct RFM profiles.
+    profiles = [(300, 1, 50.0), (20, 10, 3000.0), (1, 60, 90000.0)]
+    rows = [(i, *profiles[i % 3]) for i in range(30)]
+    return spark.createDataFrame(rows, "customerid long, recency long, frequency long, monetary double")
+
+
+def test_three_distinct_points_fill_three_clusters(spark):
+    rfm = three_points(spark)
+    model = segmentation.fit_segment_model(rfm)
+    got = segmentation.segment_customers(model, rfm).groupBy("segment").count().collect()
+    assert sorted((r.segment, r["count"]) for r in got) == [("Casual", 10), ("Loyal", 10), ("VIP", 10)]
+
+
+def test_elbow_reaches_zero_at_distinct_points(spark):
+    z = segmentation.standardize_features(three_points(spark))
+    rows = {r.k: r.inertia for r in segmentation.elbow_curve(z, ks=[1, 3, 4]).collect()}
+    assert math.isclose(rows[1], 30 * 3, rel_tol=1e-9)
+    assert rows[3] == pytest.approx(0.0, abs=1e-9) and rows[4] == pytest.approx(0.0, abs=1e-9)
