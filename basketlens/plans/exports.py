@@ -8,7 +8,6 @@ history (``file=past``) and one folder per day of the last 30 days
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens import schemas
