@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from basketlens import schemas
@@ -53,3 +55,22 @@ def test_no_parsed_time_writes_no_daily_folder(spark, scratch):
     prepare_history_and_days(spark, raw, f"{scratch}/files")
     files = spark.read.text(f"{scratch}/files").select(F.input_file_name()).distinct().collect()
     assert not any("file=" in r[0] for r in files)
+
+
+def test_strict_and_lenient_csv(spark, scratch):
+    from basketlens.sources.files import read_csv_lenient, read_csv_strict
+    # A made-up daily file with upper-case headers in another order and one bad quantity.
+    text = ("InvoiceNo,Quantity,StockCode,Description,InvoiceDate,UnitPrice,CustomerID,Country\n"
+            '1,2,10A,"7"" frame, red",2011-01-01T12:00:00,2.5,17850.0,UK\n'
+            "2,x,11,plate,2011-01-02T12:00:00,1.0,,UK\n")
+    path = f"{scratch}/day.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    lenient = read_csv_lenient(spark, path, schemas.LINE_FILE).orderBy("invoiceno").collect()
+    assert [r.quantity for r in lenient] == [2, None]
+    assert lenient[0].description == '7" frame, red' and lenient[0].customerid == 17850.0
+    assert lenient[1].customerid is None
+    with pytest.raises(Exception):
+        read_csv_strict(spark, path, schemas.LINE_FILE).collect()
+    good = read_csv_strict(spark, path, schemas.LINE_FILE).where("invoiceno = '1'")
+    assert good.columns[:3] == ["invoiceno", "quantity", "stockcode"]
