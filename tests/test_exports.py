@@ -74,3 +74,13 @@ def test_strict_and_lenient_csv(spark, scratch):
         read_csv_strict(spark, path, schemas.LINE_FILE).collect()
     good = read_csv_strict(spark, path, schemas.LINE_FILE).where("invoiceno = '1'")
     assert good.columns[:3] == ["invoiceno", "quantity", "stockcode"]
+
+
+def test_empty_text_and_missing_text_stay_apart(spark, scratch):
+    # Made-up export rows: an empty description, a missing one, and an empty country.
+    rows = [("1", "10", "", "1", "1/10/2011 9:00", "1.00", "1.0", ""),
+            ("2", "11", None, "1", "1/10/2011 9:00", "1.00", "1.0", None)]
+    raw = spark.createDataFrame(rows, schemas.EXPORT_LINES)
+    got = {r.invoiceno: (r.description, r.country)
+           for r in prepare_history_and_days(spark, raw, f"{scratch}/files").collect()}
+    assert got == {"1": ("", ""), "2": (None, None)}
