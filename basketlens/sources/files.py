@@ -27,12 +27,12 @@ CSV_OPTIONS = {
 
 # Quoted empty cells ("") are read as this private-use character and turned back
 # into empty text, so that an empty string and a missing value stay apart.
-_EMPTY = "\ue000"
+EMPTY_TEXT = "\ue000"
 
 
-def _restore_empty_text(df: DataFrame) -> DataFrame:
+def restore_empty_text(df: DataFrame) -> DataFrame:
     return df.select(*[
-        F.when(F.col(f.name) == _EMPTY, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields])
 
@@ -72,18 +72,18 @@ def read_csv_strict(spark: SparkSession, path: str,
                     declared: T.StructType = schemas.LINE_FILE) -> DataFrame:
     """Read a CSV of invoice lines; any value that does not fit its type fails the read."""
     schema = _header_schema(spark, path, declared)
-    df = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", _EMPTY)
+    df = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
-    return _restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
+    return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
 def read_csv_lenient(spark: SparkSession, path: str,
                      declared: T.StructType = schemas.EXPORT_LINES) -> DataFrame:
     """Read a CSV where a bad cell becomes null and its row stays."""
     schema = _header_schema(spark, path, declared)
-    df = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("emptyValue", _EMPTY)
+    df = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
-    return _restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
+    return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

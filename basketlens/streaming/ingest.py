@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
+from basketlens.sources.files import CSV_OPTIONS, EMPTY_TEXT, restore_empty_text
 from basketlens.sources.warehouse import Warehouse
 
 
@@ -26,7 +27,8 @@ def invoice_stream(spark: SparkSession, landing: str, file_format: str = "parque
     reader = (spark.readStream.schema(schemas.INVOICE_LINES)
               .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false"))
     if file_format == "csv":
-        reader = reader.option("header", "true").option("escape", '"').option("multiLine", "true")
+        reader = reader.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT)
+        return restore_empty_text(reader.csv(landing))
     return reader.format(file_format).load(landing)
 
 

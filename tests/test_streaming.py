@@ -46,3 +46,15 @@ def test_scoring_stream_equals_batch(spark, scratch, models):  # noqa: F811
     streamed = run_scoring(spark, f"{scratch}/landing/*", *models, *out)
     batch, _ = score_requests(requests, *models)
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
+
+
+def test_ingest_stream_reads_csv_files(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    for name in ("past", "2022-02-03"):
+        (lines.where(F.col("batch_name") == name).coalesce(1).write
+         .option("header", "true").option("escape", '"').csv(f"{scratch}/landing/{name}"))
+    final = run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint", file_format="csv")
+    loaded = lines.where(F.col("batch_name").isin("past", "2022-02-03"))
+    assert sorted(tuple(r) for r in final.collect()) == sorted(
+        tuple(r) for r in rfm.customer_rfm(clean_lines(loaded)).collect())
