@@ -38,6 +38,11 @@ def read_history_and_days(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(*SPLIT_FILE.fieldNames())
 
 
+def lines_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """The written history and daily files as invoice lines, each tagged with its batch."""
+    return read_history_and_days(spark, path).withColumnRenamed("file", "batch_name")
+
+
 def prepare_history_and_days(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Parse and split the export, write the files under ``path``, and return them as read."""
     write_history_and_days(holdout_split(parse_export(raw)), path)
@@ -61,9 +66,9 @@ def prepare_history_and_days_table(spark: SparkSession, folder: str) -> DataFram
 def export_rfm_table(spark: SparkSession, folder: str) -> DataFrame:
     """End to end: split the export into files, load them all as batches, and compute RFM."""
     run = fresh_dir(spark, "export-rfm")
-    files = prepare_history_and_days(spark, read_export(spark, folder), f"{run}/files")
+    write_history_and_days(holdout_split(parse_export(read_export(spark, folder))), f"{run}/files")
     warehouse = Warehouse(spark, f"{run}/warehouse")
-    warehouse.load_batches(clean_lines(files.withColumnRenamed("file", "batch_name")))
+    warehouse.load_batches(clean_lines(lines_from_files(spark, f"{run}/files")))
     table = rfm.rfm_from_invoice_totals(warehouse.invoice_totals())
     return spark.read.parquet(warehouse.publish("rfm_data", table))
 

@@ -66,33 +66,47 @@ def _publish_insights(warehouse: Warehouse, rfm_rows: DataFrame, run_date: dt.da
     return warehouse.replace_insights(scored, run_date).select(*schemas.CUSTOMER_INSIGHTS.fieldNames())
 
 
-def _day_batch(lines: DataFrame, run_date: dt.date) -> DataFrame | None:
-    """The run date's batch in the source, or None when the source has none."""
-    day = select_batches(lines, [_batch_name(run_date)])
+def _day_batch(lines: DataFrame, run_date: dt.date,
+               available: set[str] | None = None) -> DataFrame | None:
+    """The run date's batch in the source, or None when the source has none.
+
+    ``available``, when given, names the batches the source holds, so the source
+    need not be probed.
+    """
+    name = _batch_name(run_date)
+    day = select_batches(lines, [name])
+    if available is not None:
+        return day if name in available else None
     return None if day.isEmpty() else day
 
 
-def _load_day(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> bool:
+def _load_day(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
+              available: set[str] | None = None) -> bool:
     """Load the run date's batch if the source has one; True when something was loaded."""
-    day = _day_batch(lines, run_date)
+    day = _day_batch(lines, run_date, available)
     if day is None:
         return False
     warehouse.load_batches(clean_lines(day), [_batch_name(run_date)])
     return True
 
 
-def bootstrap(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:
-    """First full run from the history batch; returns the new insights."""
+def bootstrap(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
+              available: set[str] | None = None) -> DataFrame:
+    """First full run from the history batch; returns the new insights.
+
+    ``available`` is accepted so that every job takes the same arguments in a replay.
+    """
     warehouse.replace_transactions(clean_lines(select_batches(lines, [HISTORY_BATCH])), [HISTORY_BATCH])
     rfm_rows = _refresh_rfm(warehouse)
     _fit_and_save(warehouse, rfm_rows)
     return _publish_insights(warehouse, rfm_rows, run_date)
 
 
-def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:
+def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
+          available: set[str] | None = None) -> DataFrame:
     """Daily refresh; returns the run date's snapshot, empty when there was no batch."""
     spark = warehouse.spark
-    day = _day_batch(lines, run_date)
+    day = _day_batch(lines, run_date, available)
     if day is None:
         return spark.createDataFrame([], SNAPSHOT)
     # Models are loaded before the batch, so a missing model fails before anything is written.
@@ -104,9 +118,10 @@ def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFram
     return snapshots.where(F.col("run_date") == F.lit(run_date)).select(*SNAPSHOT.fieldNames())
 
 
-def weekly(warehouse: Warehouse, lines: DataFrame, run_date: dt.date) -> DataFrame:
+def weekly(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
+           available: set[str] | None = None) -> DataFrame:
     """Weekly retraining; returns the new insights."""
-    rfm_rows = _refresh_rfm(warehouse) if _load_day(warehouse, lines, run_date) \
+    rfm_rows = _refresh_rfm(warehouse) if _load_day(warehouse, lines, run_date, available) \
         else _current_rfm(warehouse)
     _fit_and_save(warehouse, rfm_rows)
     return _publish_insights(warehouse, rfm_rows, run_date)
@@ -124,8 +139,11 @@ def replay(warehouse: Warehouse, lines: DataFrame, schedule: DataFrame) -> DataF
     """
     runs = sorted(((r.run_date, JOB_ORDER[r.job], r.attempt, r.job) for r in
                    schedule.select("run_date", "job", "attempt").collect()))
+    # The batch names present in the source: one small aggregation instead of a
+    # probe of the source for every run date.
+    available = {r[0] for r in lines.select("batch_name").distinct().collect()}
     for run_date, _, _, job in runs:
-        JOBS[job](warehouse, lines, run_date)
+        JOBS[job](warehouse, lines, run_date, available)
     return warehouse.read_latest("rfm_data", schemas.RFM)
 
 
