@@ -82,19 +82,18 @@ def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) ->
     before = F.col("invoicedate") <= cutoff
     after = F.col("invoicedate") > cutoff
     per = (times.where(F.col("customerid").isNotNull())
-           .withColumn("cutoff_midnight", F.to_date(cutoff).cast("timestamp_ntz"))
            .groupBy("customerid")
            .agg(F.sum(F.when(before, F.col("lines"))).alias("frequency"),
                 F.max(F.when(before, F.col("invoicedate"))).alias("last_before"),
                 F.sum(F.when(before, F.col("amount"))).alias("monetary"),
                 F.sum(F.when(after, F.col("lines"))).alias("lines_after"),
-                F.sum(F.when(after, F.col("amount"))).alias("target"),
-                F.first("cutoff_midnight").alias("cutoff_midnight")))
+                F.sum(F.when(after, F.col("amount"))).alias("target")))
+    midnight = F.to_date(cutoff).cast("timestamp_ntz")
     return (per.where(F.col("frequency") > 0)
             .select(
                 F.col("customerid").cast("bigint").alias("customerid"),
                 F.col("frequency").cast("bigint").alias("frequency"),
-                elapsed_days("last_before", "cutoff_midnight").cast("bigint").alias("recency"),
+                elapsed_days("last_before", midnight).cast("bigint").alias("recency"),
                 F.col("monetary").cast("double").alias("monetary"),
                 F.when(F.col("lines_after") > 0, F.col("target")).cast("double").alias("target_monetary"),
             ))
