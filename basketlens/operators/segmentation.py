@@ -7,8 +7,9 @@ standardised monetary centre and names them Casual, Loyal, VIP. Saving and
 loading it therefore keeps the transform, the scaler and the centres together,
 and the same customer always gets the same name from the same model.
 
-Fitting runs on a fixed number of hash partitions sorted by customer, so the
-seeded initialisation does not depend on how the input happened to be split.
+Fitting runs on hash partitions sorted by customer, their number a function of
+the row count alone, so the seeded initialisation does not depend on how the
+input happened to be split.
 """
 
 from __future__ import annotations
