@@ -17,6 +17,11 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files once the DataFrames reading them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Partitioned writes (by batch, by day) keep up to 64 files open per task
+    # instead of sorting every row of a task by the partition value first; a
+    # task with more values than that falls back to sorting the rest.
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
 }
 
 
