@@ -27,3 +27,17 @@ def data_root():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def models(spark):
+    """A segmentation and a small spend forest fitted on the planted customers."""
+    from basketlens.operators import segmentation
+    from basketlens.operators.forest import fit_spend_model
+    from tests.test_models import planted_rfm
+
+    rfm, _ = planted_rfm(spark)
+    seg = segmentation.fit_segment_model(rfm)
+    training = rfm.selectExpr("customerid", "frequency", "recency", "monetary",
+                              "monetary * 0.4 AS target_monetary")
+    return seg, fit_spend_model(training, num_trees=20)

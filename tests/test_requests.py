@@ -2,13 +2,7 @@
 
 import datetime as dt
 
-import pytest
-
 from basketlens.operators import requests as req
-from basketlens.operators import segmentation
-from basketlens.operators.forest import fit_spend_model
-
-from tests.test_models import planted_rfm
 
 # Made-up request bodies covering each acceptance rule.
 BODIES = [
@@ -45,15 +39,6 @@ def test_validation_rules(spark):
             assert (row.recency, row.frequency, row.monetary, row.customer_id) == expected, body
 
 
-@pytest.fixture(scope="module")
-def models(spark):
-    rfm, _ = planted_rfm(spark)
-    seg = segmentation.fit_segment_model(rfm)
-    training = rfm.selectExpr("customerid", "frequency", "recency", "monetary",
-                              "monetary * 0.4 AS target_monetary")
-    return seg, fit_spend_model(training, num_trees=20)
-
-
 def test_scoring_and_rejects(spark, models):
     bodies = [BODIES[0][0], BODIES[3][0], BODIES[5][0], BODIES[0][0]]
     responses, rejects = req.score_requests(requests_df(spark, bodies), *models)

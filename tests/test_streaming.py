@@ -12,7 +12,7 @@ from basketlens.streaming.ingest import run_ingest
 from basketlens.streaming.scoring import run_scoring
 
 from tests.test_jobs import made_up_lines
-from tests.test_requests import BODIES, models, requests_df  # noqa: F401
+from tests.test_requests import BODIES, requests_df
 
 
 def land(df, path):
@@ -36,7 +36,7 @@ def test_ingest_stream_equals_batch_across_restart(spark, scratch):
     assert warehouse.transactions().count() == clean_lines(lines).count()
 
 
-def test_scoring_stream_equals_batch(spark, scratch, models):  # noqa: F811
+def test_scoring_stream_equals_batch(spark, scratch, models):
     requests = requests_df(spark, [b for b, _ in BODIES] * 3)
     half = dt.datetime(2023, 1, 1, 0, 20)
     land(requests.where(F.col("received_at") < half), f"{scratch}/landing/a")
