@@ -14,6 +14,7 @@ input happened to be split.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
@@ -118,8 +119,10 @@ def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     assembler = VectorAssembler(inputCols=list(ZS), outputCol=VECTOR)
     prepared = assembler.transform(z_stage.transform(log_stage.transform(base))) \
         .select("customerid", VECTOR).persist()
+    # z-scores have variance 1, or 0 for a constant feature.
+    mean_variance = sum(1.0 for name in LOGS if stats[f"sd_{name}"]) / len(LOGS)
     try:
-        kmeans = _fit_kmeans(prepared, k, seed, max_iter)
+        kmeans = _fit_kmeans(prepared, k, seed, max_iter, centre_tolerance(mean_variance, k))
     finally:
         prepared.unpersist()
     centres = kmeans.clusterCenters()
@@ -127,7 +130,23 @@ def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     return PipelineModel(stages=[log_stage, z_stage, assembler, kmeans, _relabel_stage(order)])
 
 
-def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, attempts: int = 5):
+RELATIVE_TOLERANCE = 1e-4
+
+
+def centre_tolerance(mean_variance: float, k: int, relative: float = RELATIVE_TOLERANCE) -> float:
+    """Spark's per-centre stopping distance for the usual k-means convergence rule.
+
+    The usual rule stops when the centres' total squared shift is at most
+    ``relative`` times the mean feature variance. Spark stops when every centre
+    moves at most a distance epsilon; epsilon = sqrt(tolerance / k) guarantees
+    the total rule, so this never stops earlier than it would.
+    """
+    tolerance = relative * mean_variance
+    return math.sqrt(tolerance / k) if tolerance > 0 else 1e-12
+
+
+def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, tol: float,
+                attempts: int = 5):
     """K-means whose clusters are all non-empty whenever there are at least k distinct points.
 
     Lloyd iterations can leave a cluster without members; the fit is then repeated
@@ -135,7 +154,7 @@ def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, attempts:
     """
     distinct_points = None
     for attempt in range(attempts):
-        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, featuresCol=VECTOR,
+        model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=tol, featuresCol=VECTOR,
                        predictionCol=RAW, initMode="k-means||").fit(prepared)
         sizes = model.summary.clusterSizes
         if len(sizes) == k and min(sizes) > 0:
@@ -187,6 +206,8 @@ def elbow_curve(standardized: DataFrame, ks=range(1, 10), seed: int = 0, max_ite
     base = stable_layout(standardized.select("customerid", *ZS), partitions)
     prepared = VectorAssembler(inputCols=list(ZS), outputCol=VECTOR).transform(base) \
         .select(VECTOR, *ZS).persist()
+    variances = prepared.agg(*[F.var_pop(z).alias(z) for z in ZS]).collect()[0]
+    mean_variance = sum(variances[z] or 0.0 for z in ZS) / len(ZS)
 
     def cost(k: int) -> tuple[int, float]:
         if k == 1:
@@ -194,7 +215,8 @@ def elbow_curve(standardized: DataFrame, ks=range(1, 10), seed: int = 0, max_ite
             means = prepared.agg(*[F.avg(z).alias(z) for z in ZS]).collect()[0]
             total = prepared.agg(F.sum(sum((F.col(z) - F.lit(means[z] or 0.0)) ** 2 for z in ZS))).collect()[0][0]
             return k, float(total or 0.0)
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=VECTOR).fit(prepared)
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=VECTOR,
+                       tol=centre_tolerance(mean_variance, k)).fit(prepared)
         return k, float(model.summary.trainingCost)
 
     try:
