@@ -43,6 +43,12 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    def glob(self, pattern: str) -> list[str]:
+        """Full paths matching a glob pattern (one listing call), sorted."""
+        p, fs = self._path(pattern)
+        found = fs.globStatus(p)
+        return sorted(str(s.getPath().toString()) for s in found) if found is not None else []
+
     def touch(self, path: str) -> None:
         p, fs = self._path(path)
         fs.create(p, False).close()
@@ -86,19 +92,31 @@ class LoadLog:
         self.fs.touch(f"{folder}/{COMMITTED}")
         return folder
 
+    @staticmethod
+    def _load_number(path: str, depth: int) -> int | None:
+        """The load number of a path ``depth`` levels below its load folder."""
+        name = path.rstrip("/").split("/")[-1 - depth]
+        return int(name[5:]) if name.startswith("load=") and name[5:].isdigit() else None
+
     def current_paths(self) -> list[str]:
-        """The partition folders that make up the table now: the newest load of each value."""
-        committed = [(n, p) for n, p in self._loads() if self.fs.exists(f"{p}/{COMMITTED}")]
-        start = 0
-        for i, (_, p) in enumerate(committed):
-            if self.fs.exists(f"{p}/{RESET}"):
-                start = i
-        newest: dict[str, str] = {}
-        for _, p in committed[start:]:
-            for child in self.fs.children(p):
-                if child.startswith(f"{self.column}="):
-                    newest[child] = f"{p}/{child}"
-        return [newest[k] for k in sorted(newest)]
+        """The partition folders that make up the table now: the newest load of each value.
+
+        Three listings in all, however many loads there are.
+        """
+        committed = {self._load_number(p, 1) for p in self.fs.glob(f"{self.path}/load=*/{COMMITTED}")}
+        committed.discard(None)
+        resets = [n for n in (self._load_number(p, 1) for p in self.fs.glob(f"{self.path}/load=*/{RESET}"))
+                  if n in committed]
+        start = max(resets, default=0)
+        newest: dict[str, tuple[int, str]] = {}
+        for p in self.fs.glob(f"{self.path}/load=*/{self.column}=*"):
+            n = self._load_number(p, 1)
+            if n is None or n not in committed or n < start:
+                continue
+            value = p.rstrip("/").split("/")[-1]
+            if value not in newest or newest[value][0] < n:
+                newest[value] = (n, p)
+        return [newest[k][1] for k in sorted(newest)]
 
     def read(self) -> DataFrame:
         paths = self.current_paths()
