@@ -6,6 +6,8 @@ Fitted models are saved in a warehouse under the session's shared folder
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,18 +35,23 @@ def save_model(warehouse: Warehouse, kind: str, model: PipelineModel) -> str:
     return path
 
 
-_LOADED: dict[str, PipelineModel] = {}
+_LOADED: OrderedDict[str, PipelineModel] = OrderedDict()
+_KEEP_LOADED = 8
 
 
 def load_model(warehouse: Warehouse, kind: str) -> PipelineModel:
     """Load the newest committed model of ``kind``; a missing one fails with one clear error.
 
-    A version folder is never rewritten, so a model already loaded from the same
-    folder in this process is reused.
+    A version folder is never rewritten, so a model recently loaded from the same
+    folder in this process is reused (the last few are kept).
     """
     path = warehouse.latest_model(kind)
-    if path not in _LOADED:
+    if path in _LOADED:
+        _LOADED.move_to_end(path)
+    else:
         _LOADED[path] = PipelineModel.load(path)
+        while len(_LOADED) > _KEEP_LOADED:
+            _LOADED.popitem(last=False)
     return _LOADED[path]
 
 
