@@ -27,3 +27,13 @@ def test_ingest_chosen_batches(spark, data_root):
     assert {r.batch_name for r in stored.select("batch_name").distinct().collect()} == {"past"}
     everything = jobs.ingest_clean_table(spark, folder)
     assert everything.count() > stored.count()
+
+
+def test_insights_segments_equal_trained_segments(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    trained = {r.customerid: r.segment for r in modeling.train_segments_table(spark, folder).collect()}
+    insights = modeling.customer_insights_table(spark, folder).collect()
+    assert {r.customerid: r.segment for r in insights} == trained
+    saved = {r.customerid: (r.segment, r.predicted_spend)
+             for r in modeling.score_with_saved_models_table(spark, folder).collect()}
+    assert saved == {r.customerid: (r.segment, r.predicted_spend) for r in insights}
