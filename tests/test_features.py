@@ -135,3 +135,14 @@ def test_elapsed_days_across_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1, 0]
+
+
+def test_bad_invoice_number_fails_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = [("c12", "1", "x", 1, ts("2011-01-01T00:00"), 1.0, 1.0, "N", "past")]
+        df = clean_lines(spark.createDataFrame(rows, schemas.INVOICE_LINES))
+        with pytest.raises(Exception):
+            df.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
