@@ -29,10 +29,12 @@ def positive_line(quantity: str = "quantity", unitprice: str = "unitprice") -> C
 
 
 def drop_flagged_invoices(df: DataFrame) -> DataFrame:
+    """Lines whose invoice number is present and carries no adjustment or cancellation flag."""
     return df.where(unflagged_invoice())
 
 
 def keep_positive_lines(df: DataFrame) -> DataFrame:
+    """Lines with quantity and unit price both above zero."""
     return df.where(positive_line())
 
 

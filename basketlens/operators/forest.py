@@ -35,6 +35,7 @@ SWEEP_TREES = (10, 50, 100, 200, 300)
 
 def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = SEED,
            max_bins: int = MAX_BINS) -> Pipeline:
+    """The unfitted spend model: assembler and forest, every feature tried at each split."""
     return Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol=VECTOR),
         RandomForestRegressor(featuresCol=VECTOR, labelCol=LABEL, predictionCol=PREDICTION,

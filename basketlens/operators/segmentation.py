@@ -37,6 +37,7 @@ DEFAULT_CENTRES = ((1.0, -1.0, -1.0), (0.0, 0.0, 0.0), (-1.0, 1.0, 1.0))
 
 
 def add_logs(df: DataFrame) -> DataFrame:
+    """``df`` with ln(1 + x) of each RFM feature added as log_<feature>."""
     return df.select("*", *[F.log1p(F.col(f)).alias(f"log_{f}") for f in FEATURES])
 
 

@@ -50,6 +50,7 @@ def prepare_history_and_days(spark: SparkSession, raw: DataFrame, path: str) ->
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw text export of the folder, every cell as text."""
     return read_table(spark, folder, "export_lines", schemas.EXPORT_LINES)
 
 

@@ -18,6 +18,7 @@ from basketlens.sources.files import read_table
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's log of scoring requests: arrival time and raw body."""
     return read_table(spark, folder, "scoring_requests", schemas.SCORING_REQUESTS)
 
 

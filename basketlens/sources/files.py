@@ -31,6 +31,7 @@ EMPTY_TEXT = "\ue000"
 
 
 def restore_empty_text(df: DataFrame) -> DataFrame:
+    """Text cells read as the empty-text marker become empty strings again."""
     return df.select(*[
         F.when(F.col(f.name) == EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
@@ -47,6 +48,7 @@ def read_table(spark: SparkSession, folder: str, name: str,
 
 
 def read_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's invoice lines (all batches) with the declared schema."""
     return read_table(spark, folder, "invoice_lines", schemas.INVOICE_LINES)
 
 

@@ -40,10 +40,12 @@ REJECTS = T.StructType([
 
 
 def response_log(spark: SparkSession, path: str) -> LoadLog:
+    """The append-only table of responses, keyed by micro-batch."""
     return LoadLog(spark, path, "epoch", RESPONSES)
 
 
 def reject_log(spark: SparkSession, path: str) -> LoadLog:
+    """The append-only table of rejected requests with their reason, keyed by micro-batch."""
     return LoadLog(spark, path, "epoch", REJECTS)
 
 
@@ -67,6 +69,7 @@ def _score(segment_model: PipelineModel, spend_model: PipelineModel,
 def start_scoring(spark: SparkSession, landing: str, segment_model: PipelineModel,
                   spend_model: PipelineModel, responses: str, rejects: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
+    """Start the scoring stream; with ``available_now`` it stops once the landed files are done."""
     writer = (request_stream(spark, landing).writeStream
               .foreachBatch(_score(segment_model, spend_model, response_log(spark, responses),
                                    reject_log(spark, rejects)))
