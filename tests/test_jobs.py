@@ -130,3 +130,14 @@ def test_loading_a_batch_twice_equals_once(spark, scratch):
     assert rows(warehouse.transactions()) == once
     assert rows(warehouse.invoice_totals().groupBy("batch_name").count()) == \
         rows(warehouse.transactions().groupBy("batch_name").agg(F.countDistinct("customerid", "invoiceno")))
+
+
+def test_uncommitted_version_is_ignored(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    done = warehouse.publish("t", spark.range(2))
+    # A newer version folder without its marker, as a failed write would leave it.
+    spark.range(5).write.parquet(warehouse.new_version("t"))
+    assert warehouse.latest_version("t") == done
+    assert warehouse.read_latest("t").count() == 2
+    newer = warehouse.publish("t", spark.range(3))
+    assert warehouse.latest_version("t") == newer
