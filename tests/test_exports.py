@@ -84,3 +84,10 @@ def test_empty_text_and_missing_text_stay_apart(spark, scratch):
     got = {r.invoiceno: (r.description, r.country)
            for r in prepare_history_and_days(spark, raw, f"{scratch}/files").collect()}
     assert got == {"1": ("", ""), "2": (None, None)}
+
+
+def test_daily_files_are_ordered(spark):
+    from basketlens.operators.splitting import daily_files
+    raw = spark.createDataFrame(EXPORT, schemas.EXPORT_LINES)
+    got = [(r.day, r.lines) for r in daily_files(holdout_split(parse_export(raw))).collect()]
+    assert got == [(dt.date(2011, 1, 10), 1), (dt.date(2011, 1, 15), 1), (dt.date(2011, 1, 20), 2)]
