@@ -58,3 +58,26 @@ def distinct_shingles(words: list[list[bytes]], width: int = SHINGLE_WORDS) -> t
                                 return_counts=True)
     order = np.argsort(text[first], kind="stable")
     return hashes[first][order], text[first][order], times[order]
+
+
+def local_minima(hashes: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
+    """Where a hash is the least of some ``width`` neighbouring ones of its group (numbered, ascending).
+
+    Equal runs of ``width`` hashes have a marked place in common.
+    """
+    if not len(hashes):
+        return np.zeros(0, bool)
+    at = np.arange(len(hashes)) + group * width  # groups stand apart, so that none sees the next one
+    least = np.full(at[-1] + width + 1, np.iinfo(hashes.dtype).max, hashes.dtype)
+    least[at] = hashes
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.minimum(least, np.r_[least[step:], least[:step]])
+        span += step
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        least = np.maximum(least, np.r_[least[-step:], least[:-step]])
+        span += step
+    return least[at] == hashes
