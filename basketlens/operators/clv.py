@@ -5,7 +5,7 @@ span of all clean lines; it is a point in time, not a row quantile. Features
 come from each customer's lines at or before the cutoff, the label is the spend
 after it:
 
-* frequency counts lines, repeated rows each counted;
+* frequency counts lines, repeated rows each counted, or distinct invoices on request;
 * recency is whole days from the last such purchase to midnight starting the
   cutoff's date, truncated toward zero, so a purchase on the cutoff day gives 0;
 * monetary and target_monetary are unrounded sums of quantity times price.
@@ -50,13 +50,13 @@ def date_range(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame
                        cutoff.alias("clv_cutoff"))
 
 
-def purchase_times(clean: DataFrame) -> DataFrame:
-    """Lines and spend per (customer, invoice time), the anonymous customer included.
+def purchase_times(clean: DataFrame, *keys: str) -> DataFrame:
+    """Lines and spend per (customer, invoice time, further keys), the anonymous customer included.
 
     Every line of an invoice shares one time, so this is several times smaller
     than the lines and carries all that the cutoff and the training rows need.
     """
-    return clean.groupBy("customerid", "invoicedate").agg(
+    return clean.groupBy("customerid", "invoicedate", *keys).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(line_amount()).alias("amount"),
     )
@@ -70,20 +70,26 @@ def _cutoff(times: DataFrame, fraction: float):
     return bounds.select(cutoff_col).scalar()
 
 
-def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
+def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION,
+                        frequency: str = "lines") -> DataFrame:
     """Per customer seen by the cutoff: features before it, spend after it (null if none).
 
     The per-time totals are materialised once; the cutoff (a one-row aggregate
     over them) is a scalar subquery, and features and label come from one
-    conditional aggregation keyed on ``customerid``.
+    conditional aggregation keyed on ``customerid``. ``frequency`` counts "lines"
+    or distinct "invoices", as the RFM table does.
     """
-    times = materialize(purchase_times(clean))
+    if frequency not in ("lines", "invoices"):
+        raise ValueError(f"frequency is 'lines' or 'invoices', not {frequency!r}")
+    by_invoice = frequency == "invoices"
+    times = materialize(purchase_times(clean, *["invoiceno"] * by_invoice))
     cutoff = _cutoff(times, fraction)
     before = F.col("invoicedate") <= cutoff
     after = F.col("invoicedate") > cutoff
     per = (times.where(F.col("customerid").isNotNull())
            .groupBy("customerid")
-           .agg(F.sum(F.when(before, F.col("lines"))).alias("frequency"),
+           .agg((F.count_distinct(F.when(before, F.col("invoiceno"))) if by_invoice
+                 else F.sum(F.when(before, F.col("lines")))).alias("frequency"),
                 F.max(F.when(before, F.col("invoicedate"))).alias("last_before"),
                 F.sum(F.when(before, F.col("amount"))).alias("monetary"),
                 F.sum(F.when(after, F.col("lines"))).alias("lines_after"),
@@ -114,9 +120,10 @@ def clv_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame
 
 
 def clv_training_set(clean: DataFrame, keep_lapsed: bool = False,
-                     fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP) -> DataFrame:
+                     fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP,
+                     frequency: str = "lines") -> DataFrame:
     """Training rows: production rule by default, notebook rule with ``keep_lapsed``."""
-    rows = features_and_target(clean, fraction)
+    rows = features_and_target(clean, fraction, frequency)
     if keep_lapsed:
         rows = rows.fillna(0.0, subset=["target_monetary"])
     # A null target (lapsed, production rule) fails the comparison and is dropped.

@@ -16,7 +16,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.segmentation import stable_layout
+from basketlens.operators.segmentation import FIT_PARTITIONS, stable_layout
 from basketlens.operators.selection import exact_fraction_count, flag_smallest
 from basketlens.schemas import FEATURES
 
@@ -46,7 +46,7 @@ def forest(num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH, seed: int = S
 
 
 def fit_spend_model(training: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                    seed: int = SEED, partitions: int | None = None) -> PipelineModel:
+                    seed: int = SEED, partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit the forest on the training rows, laid out reproducibly."""
     data = stable_layout(training.select("customerid", *FEATURES, LABEL), partitions).persist()
     try:
@@ -74,7 +74,7 @@ def split_train_test(training: DataFrame, test_fraction: float = 0.2, seed: int
 
 
 def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = MAX_DEPTH,
-                seed: int = SEED, partitions: int | None = None) -> DataFrame:
+                seed: int = SEED, partitions: int = FIT_PARTITIONS) -> DataFrame:
     """One row: train rows, test rows and the test mean squared error of a forest."""
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
@@ -88,7 +88,7 @@ def holdout_mse(split: DataFrame, num_trees: int = NUM_TREES, max_depth: int = M
 
 
 def stability_sweep(split: DataFrame, seeds=SWEEP_SEEDS, tree_counts=SWEEP_TREES,
-                    max_depth: int = MAX_DEPTH, partitions: int | None = None,
+                    max_depth: int = MAX_DEPTH, partitions: int = FIT_PARTITIONS,
                     parallelism: int = 8) -> DataFrame:
     """Test mse of a forest for every (seed, tree count) on one fixed split.
 

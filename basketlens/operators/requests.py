@@ -18,35 +18,49 @@ from basketlens.functions.columns import format_spend
 from basketlens.operators import forest, segmentation
 from basketlens.session import materialize
 
-_INTEGRAL = r"^\s*[+-]?[0-9]+([.]0*)?\s*$"
+_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 _NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 REQUEST_FIELDS = ("recency", "frequency", "monetary", "customer_id")
+#: Doubles from here on don't fit a 64-bit integer.
+_TOO_LARGE = 2.0 ** 63
 
 
-def _field_text(body: Column, field: str) -> Column:
-    """The field as text: a string's content or a number's digits; null when missing or null."""
-    return F.try_variant_get(body, f"$.{field}", "string")
+def _field(body: Column, field: str) -> tuple[Column, Column]:
+    """The field's JSON type ('BIGINT', 'STRING', ...) and its text; null when missing."""
+    path = f"$.{field}"
+    return F.schema_of_variant(F.try_variant_get(body, path, "variant")), F.try_variant_get(body, path, "string")
 
 
-def _integer(text: Column) -> Column:
-    head = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1)
-    return F.when(text.rlike(_INTEGRAL), head.try_cast("bigint"))
+def _integer(body: Column, field: str) -> Column:
+    """A text holding an integer, or a number without a fraction, however it is written."""
+    kind, text = _field(body, field)
+    number = text.try_cast("double")
+    whole = (number == F.floor(number)) & (F.abs(number) < _TOO_LARGE)
+    return (F.when(kind == "STRING", F.when(text.rlike(_INTEGER), F.trim(text).try_cast("bigint")))
+            .when(kind == "BIGINT", text.try_cast("bigint"))
+            .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & whole, number.try_cast("bigint")))
 
 
-def _number(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), F.trim(text).try_cast("double"))
+def _number(body: Column, field: str) -> Column:
+    kind, text = _field(body, field)
+    return F.when((kind != "BOOLEAN") & text.rlike(_NUMBER), F.trim(text).try_cast("double"))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """One row per logged request: the four typed fields (null unless valid) and ``valid``."""
+    """One row per logged request: the four typed fields (null unless valid), ``valid`` and the ``body``."""
+    # A field that is given twice is no fault; the last one counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = F.try_parse_json(F.col("body"))
+    # The parser stops after the first value. Text after it shows inside a list and inside an object.
+    alone = (F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"b":'), "body", F.lit("}"))).isNotNull())
     parsed = requests.select(
-        "received_at",
-        F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False)).alias("_object"),
-        _integer(_field_text(body, "recency")).alias("_recency"),
-        _number(_field_text(body, "frequency")).alias("_frequency"),
-        _number(_field_text(body, "monetary")).alias("_monetary"),
-        _integer(_field_text(body, "customer_id")).alias("_customer_id"),
+        "received_at", "body",
+        F.coalesce(F.schema_of_variant(body).startswith("OBJECT") & alone, F.lit(False)).alias("_object"),
+        _integer(body, "recency").alias("_recency"),
+        _number(body, "frequency").alias("_frequency"),
+        _number(body, "monetary").alias("_monetary"),
+        _integer(body, "customer_id").alias("_customer_id"),
     )
     valid = F.col("_object")
     for f in REQUEST_FIELDS:
@@ -55,7 +69,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.select(
         "received_at",
         *[F.when(F.col("valid"), F.col(f"_{f}")).alias(f) for f in REQUEST_FIELDS],
-        "valid",
+        "valid", "body",
     )
 
 
@@ -79,7 +93,7 @@ def score_parsed(parsed: DataFrame, segment_model: PipelineModel,
     # the optimizer cannot copy the JSON parsing into each filter.
     flagged = materialize(parsed.withColumn("reason", reject_reason(parsed)))
     rejects = flagged.where(F.col("reason").isNotNull())
-    good = flagged.where(F.col("reason").isNull()).drop("reason")
+    good = flagged.where(F.col("reason").isNull()).drop("reason", "body")
     scored = forest.predict_spend(spend_model, segmentation.segment_customers(segment_model, good))
     responses = scored.select("received_at", "customer_id", "segment",
                               format_spend("predicted_spend").alias("predicted_future_spend"))

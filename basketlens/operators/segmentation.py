@@ -95,23 +95,18 @@ def _relabel_stage(order: list[int], names=SEGMENT_NAMES) -> SQLTransformer:
         f"SELECT *, coalesce(CASE cluster {named} END, 'Unknown') AS segment FROM ({inner}) AS numbered"))
 
 
-ROWS_PER_FIT_PARTITION = 500_000
+#: Partitions of every model fit. Seeded samples depend on the layout, so the count
+#: is the same at every size; raise it for more than some ten million customers.
+FIT_PARTITIONS = 32
 
 
-def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash partitioning and order by customer, so seeded fits are reproducible.
-
-    The partition count is a function of the row count alone (one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows) unless given, so the same rows always get
-    the same layout while large inputs still spread over the cluster.
-    """
-    if partitions is None:
-        partitions = max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+def stable_layout(df: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Hash partitioning and order by customer, so seeded fits are reproducible."""
     return df.repartition(partitions, "customerid").sortWithinPartitions("customerid")
 
 
 def fit_segment_model(rfm: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300,
-                      partitions: int | None = None) -> PipelineModel:
+                      partitions: int = FIT_PARTITIONS) -> PipelineModel:
     """Fit log, scaler and k-means on the RFM table and return them as one model."""
     base = stable_layout(rfm.select("customerid", *FEATURES), partitions)
     log_stage = _log_stage()
@@ -146,12 +141,17 @@ def centre_tolerance(mean_variance: float, k: int, relative: float = RELATIVE_TO
     return math.sqrt(tolerance / k) if tolerance > 0 else 1e-12
 
 
+class EmptyClusterError(RuntimeError):
+    """K-means left a cluster empty although there are enough distinct points."""
+
+
 def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, tol: float,
                 attempts: int = 5):
     """K-means whose clusters are all non-empty whenever there are at least k distinct points.
 
     Lloyd iterations can leave a cluster without members; the fit is then repeated
     from the next seed, so the result stays a deterministic function of the input.
+    Raises ``EmptyClusterError`` when no attempt fills every cluster.
     """
     distinct_points = None
     for attempt in range(attempts):
@@ -164,7 +164,7 @@ def _fit_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int, tol: floa
             distinct_points = prepared.select(VECTOR).distinct().limit(k).count()
         if distinct_points < k:
             return model
-    return model
+    raise EmptyClusterError(f"{attempts} fits from seed {seed} on left one of {k} clusters empty")
 
 
 def segment_customers(model: PipelineModel, rfm: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def segment_profile(clustered: DataFrame) -> DataFrame:
 
 
 def elbow_curve(standardized: DataFrame, ks=range(1, 10), seed: int = 0, max_iter: int = 300,
-                partitions: int | None = None, parallelism: int = 4) -> DataFrame:
+                partitions: int = FIT_PARTITIONS, parallelism: int = 4) -> DataFrame:
     """Within-cluster sum of squares of k-means for each k, on the z features."""
     spark = standardized.sparkSession
     base = stable_layout(standardized.select("customerid", *ZS), partitions)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,8 +167,9 @@ def _last_daily_batch(lines: DataFrame) -> dt.date | None:
 def ingest_clean_table(spark: SparkSession, folder: str, batches: list[str] | None = None) -> DataFrame:
     """Clean the named batches (all by default) and store them; the stored transactions."""
     warehouse = Warehouse(spark, fresh_dir(spark, "ingest"))
-    warehouse.load_batches(clean_lines(select_batches(read_invoice_lines(spark, folder), batches)),
-                           batches)
+    lines = read_invoice_lines(spark, folder)
+    batches = batches or [r[0] for r in lines.select("batch_name").distinct().collect()]
+    warehouse.load_batches(clean_lines(select_batches(lines, batches)), batches)
     return warehouse.transactions()
 
 
@@ -199,9 +200,35 @@ def weekly_run_table(spark: SparkSession, folder: str, run_date: dt.date | None
 
 def scheduled_run_sequence_table(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the folder's run schedule over its invoice lines; the final RFM table."""
+    return _replay_folder(spark, folder)[1]
+
+
+def _replay_folder(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
     warehouse = Warehouse(spark, fresh_dir(spark, "schedule"))
-    return replay(warehouse, read_invoice_lines(spark, folder),
-                  read_table(spark, folder, "run_dates", schemas.RUN_DATES))
+    return warehouse, replay(warehouse, read_invoice_lines(spark, folder),
+                             read_table(spark, folder, "run_dates", schemas.RUN_DATES))
+
+
+def customer_insights_history_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the folder's run schedule; every daily snapshot of the insights with its run date."""
+    return _replay_folder(spark, folder)[0].insights_history().select(*SNAPSHOT.fieldNames())
+
+
+def segment_transitions(history: DataFrame) -> DataFrame:
+    """Customers by segment in one snapshot and in the next, over all pairs of snapshots in a row.
+
+    A customer stays in every snapshot after the first one, so its previous row is
+    its place in the previous snapshot.
+    """
+    earlier = F.lag("segment").over(Window.partitionBy("customerid").orderBy("run_date"))
+    return (history.select(earlier.alias("from_segment"), F.col("segment").alias("to_segment"))
+            .where(F.col("from_segment").isNotNull())
+            .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers")))
+
+
+def segment_transitions_table(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers moved between segments over the folder's run schedule."""
+    return segment_transitions(customer_insights_history_table(spark, folder))
 
 
 # -- the final RFM of a replay in SQL (DuckDB dialect) --

@@ -108,6 +108,15 @@ def train_clv_table(spark: SparkSession, folder: str) -> DataFrame:
     return forest.predict_spend(model, training).select("customerid", "target_monetary", "predicted_spend")
 
 
+def train_clv_on_invoices_table(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``train_clv_table``, learning from distinct invoices, the frequency that scoring uses."""
+    training = materialize(clv_training_set(clean_invoice_lines(spark, folder), frequency="invoices"))
+    model = forest.fit_spend_model(training)
+    save_model(Warehouse(spark, fresh_dir(spark, "train-clv-invoices")), "clv", model)
+    return forest.predict_spend(model, training).select(
+        "customerid", "frequency", "recency", "monetary", "target_monetary", "predicted_spend")
+
+
 def score_customers(segment_model: PipelineModel, spend_model: PipelineModel,
                     rfm: DataFrame) -> DataFrame:
     """Segment and predicted spend of every RFM row; one pass, no shuffle."""

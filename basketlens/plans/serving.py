@@ -24,7 +24,7 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_requests_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged request with its four typed fields and a validity flag."""
-    return req.parse_requests(read_requests(spark, folder))
+    return req.parse_requests(read_requests(spark, folder)).drop("body")
 
 
 def score_requests_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,7 @@ def _int_sql(field: str) -> str:
       WHEN 'DOUBLE' THEN CASE WHEN CAST(json_extract(j, {path}) AS DOUBLE) = trunc(CAST(json_extract(j, {path}) AS DOUBLE))
                                AND abs(CAST(json_extract(j, {path}) AS DOUBLE)) < 9.2e18
                               THEN CAST(CAST(json_extract(j, {path}) AS DOUBLE) AS BIGINT) END
-      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(j, {path}), '\\s*[+-]?[0-9]+([.]0*)?\\s*')
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(j, {path}), '\\s*[+-]?[0-9]+\\s*')
                                THEN TRY_CAST(regexp_extract(json_extract_string(j, {path}), '^\\s*([+-]?[0-9]+)', 1) AS BIGINT) END
     END"""
 

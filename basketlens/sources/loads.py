@@ -7,18 +7,24 @@ Layout under the table folder::
 
 A load is visible once its ``_COMMITTED`` marker exists. For each value of the
 partition column, the newest committed load that holds it wins; a reset load
-hides every load before it. Nothing is ever deleted or rewritten, so a failed or
+hides every load before it. A load may be one part of its values (``_PART-<name>``):
+parts add up, a newer load of the same part replaces it, and a load without a part
+replaces them all. Tables derived from a load lie in it, ``load=<n>/table=<name>/``, and
+become visible with it. Nothing is ever deleted or rewritten, so a failed or
 repeated write leaves earlier data intact, a reload of the same value simply
 supersedes it, and readers always see whole loads.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMITTED = "_COMMITTED"
 RESET = "_RESET"
+PART = "_PART-"
 
 
 class FileSystem:
@@ -75,11 +81,14 @@ class LoadLog:
                 found.append((int(child[5:]), f"{self.path}/{child}"))
         return sorted(found)
 
-    def append(self, df: DataFrame, values: list[str] | None = None, reset: bool = False) -> str:
+    def append(self, df: DataFrame, values: list[str] | None = None, reset: bool = False,
+               part: str | None = None,
+               derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> str:
         """Write ``df`` as a new load; returns its folder.
 
         ``values`` lists the partition values this load stands for, so that a
         value whose rows are all gone still supersedes its earlier loads.
+        ``derived`` names tables to compute from the rows as stored.
         """
         number = max((n for n, _ in self._loads()), default=0) + 1
         folder = f"{self.path}/load={number:010d}"
@@ -87,6 +96,13 @@ class LoadLog:
             .partitionBy(self.column).parquet(folder)
         for value in values or []:
             self.fs.mkdirs(f"{folder}/{self.column}={value}")
+        stored = self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder) if derived else None
+        for table, derive in (derived or {}).items():
+            derive(stored).write.mode("errorifexists").partitionBy(self.column).parquet(f"{folder}/table={table}")
+            for value in values or []:
+                self.fs.mkdirs(f"{folder}/table={table}/{self.column}={value}")
+        if part is not None:
+            self.fs.touch(f"{folder}/{PART}{part}")
         if reset:
             self.fs.touch(f"{folder}/{RESET}")
         self.fs.touch(f"{folder}/{COMMITTED}")
@@ -98,29 +114,35 @@ class LoadLog:
         name = path.rstrip("/").split("/")[-1 - depth]
         return int(name[5:]) if name.startswith("load=") and name[5:].isdigit() else None
 
-    def current_paths(self) -> list[str]:
-        """The partition folders that make up the table now: the newest load of each value.
+    def current_paths(self, table: str = "") -> list[str]:
+        """The partition folders that make up the table (or a derived one) now.
 
-        Three listings in all, however many loads there are.
+        Four listings in all, however many loads there are.
         """
         committed = {self._load_number(p, 1) for p in self.fs.glob(f"{self.path}/load=*/{COMMITTED}")}
         committed.discard(None)
         resets = [n for n in (self._load_number(p, 1) for p in self.fs.glob(f"{self.path}/load=*/{RESET}"))
                   if n in committed]
         start = max(resets, default=0)
-        newest: dict[str, tuple[int, str]] = {}
-        for p in self.fs.glob(f"{self.path}/load=*/{self.column}=*"):
-            n = self._load_number(p, 1)
-            if n is None or n not in committed or n < start:
-                continue
-            value = p.rstrip("/").split("/")[-1]
-            if value not in newest or newest[value][0] < n:
-                newest[value] = (n, p)
-        return [newest[k][1] for k in sorted(newest)]
-
-    def read(self) -> DataFrame:
-        paths = self.current_paths()
+        parts = {self._load_number(p, 1): p.rstrip("/").split("/")[-1]
+                 for p in self.fs.glob(f"{self.path}/load=*/{PART}*")}
+        found = []
+        for p in self.fs.glob(f"{self.path}/load=*/{f'table={table}/' if table else ''}{self.column}=*"):
+            n = self._load_number(p, 2 if table else 1)
+            if n in committed and n >= start:
+                found.append((p.rstrip("/").split("/")[-1], n, p))
+        current: dict[str, dict[str | None, str]] = {}
+        for value, n, p in sorted(found):
+            if n in parts:
+                current.setdefault(value, {})[parts[n]] = p
+            else:
+                current[value] = {None: p}
+        return [p for value in sorted(current) for p in current[value].values()]
+
+    def read(self, table: str = "", schema: T.StructType | None = None) -> DataFrame:
+        """The table as it stands, or one derived from it, whose ``schema`` is then given."""
+        schema, paths = schema or self.schema, self.current_paths(table)
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).option("basePath", self.path)
-                .parquet(*paths).select(*self.schema.fieldNames()))
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.path)
+                .parquet(*paths).select(*schema.fieldNames()))

@@ -3,10 +3,11 @@
 Layout under ``root``::
 
     transactions/load=<n>/batch_name=<batch>/   clean lines; the newest load of a batch wins
-    invoice_totals/load=<n>/batch_name=<batch>/ per (customer, invoice) of a batch: last time, spend
+    transactions/load=<n>/table=invoice_totals/  the same load per (customer, invoice): last time, spend
     rfm_data/v<n>-.../                          RFM snapshots, the newest committed one is current
     customer_insights/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
                                                 replaces all, a daily load adds or replaces its date
+    insights_history/load=<n>/run_date=<d>/     every daily snapshot; only its own date replaces one
     models/segments/v<n>-.../, models/clv/v<n>-.../   fitted PipelineModels
 
 Nothing is deleted or rewritten: loads and versions are new folders, visible
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from basketlens import schemas
 from basketlens.functions import line_amount
+from basketlens.session import materialize
 from basketlens.sources.loads import FileSystem, LoadLog
 
 # Scored customers with the run date of the snapshot.
@@ -63,8 +65,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
         self.lines = LoadLog(spark, f"{self.root}/transactions", "batch_name", schemas.TRANSACTIONS)
-        self.totals = LoadLog(spark, f"{self.root}/invoice_totals", "batch_name", INVOICE_TOTALS)
         self.insights = LoadLog(spark, f"{self.root}/customer_insights", "run_date", INSIGHT_SNAPSHOTS)
+        self.history = LoadLog(spark, f"{self.root}/insights_history", "run_date", INSIGHT_SNAPSHOTS)
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
 
@@ -122,21 +124,19 @@ class Warehouse:
     def transactions_path(self) -> str:
         return self.lines.path
 
-    def _write_batches(self, clean: DataFrame, batches: list[str] | None, reset: bool) -> None:
-        folder = self.lines.append(clean, batches, reset=reset)
-        # The invoice totals come from the load just written, read back instead
-        # of recomputed from its source.
-        stored = (self.spark.read.schema(schemas.TRANSACTIONS).option("basePath", folder)
-                  .parquet(folder))
-        self.totals.append(invoice_totals(stored), batches, reset=reset)
+    def _write_batches(self, clean: DataFrame, batches: list[str] | None, reset: bool = False,
+                       part: str | None = None) -> None:
+        # Lines and invoice totals become visible together, or not at all.
+        self.lines.append(clean, batches, reset=reset, part=part, derived={"invoice_totals": invoice_totals})
 
-    def load_batches(self, clean: DataFrame, batches: list[str] | None = None) -> None:
+    def load_batches(self, clean: DataFrame, batches: list[str] | None = None, part: str | None = None) -> None:
         """Store clean lines; each batch they hold supersedes earlier loads of that batch.
 
         ``batches`` names the batches of this load when the caller knows them, so a
-        batch left without any clean line still replaces its earlier load.
+        batch left without any clean line still replaces its earlier load. With
+        ``part`` the lines add to their batches and supersede only that part.
         """
-        self._write_batches(clean, batches, reset=False)
+        self._write_batches(clean, batches, part=part)
 
     def replace_transactions(self, clean: DataFrame, batches: list[str] | None = None) -> None:
         """Make ``clean`` the whole transactions table; every earlier load is superseded."""
@@ -146,7 +146,7 @@ class Warehouse:
         return self.lines.read()
 
     def invoice_totals(self) -> DataFrame:
-        return self.totals.read()
+        return self.lines.read("invoice_totals", INVOICE_TOTALS)
 
     # -- customer insights --
 
@@ -157,11 +157,16 @@ class Warehouse:
         return self.insights.read()
 
     def add_snapshot(self, scored: DataFrame, run_date) -> DataFrame:
-        """Add (or replace) the snapshot of one run date; other dates stay."""
-        self.insights.append(scored.withColumn("run_date", F.lit(run_date).cast("date")),
-                             [run_date.isoformat()])
+        """Add (or replace) the snapshot of one run date, here and in the history; other dates stay."""
+        dated = materialize(scored.withColumn("run_date", F.lit(run_date).cast("date")))
+        for log in (self.history, self.insights):
+            log.append(dated, [run_date.isoformat()])
         return self.insights.read()
 
+    def insights_history(self) -> DataFrame:
+        """Every daily snapshot, whatever replaced the insights since."""
+        return self.history.read()
+
     # -- models --
 
     def model_version(self, kind: str) -> str:

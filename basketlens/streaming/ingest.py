@@ -1,12 +1,11 @@
 """Keep transactions and the RFM table current as invoice batches arrive.
 
-Batches land as files in a folder, one file per batch (the history first, then
-one per trading day). Each micro-batch takes one file, cleans its lines, stores
-them in place of any earlier load of the same batch, and publishes a fresh RFM
-table, because a new anchor can change every customer's recency. There is no
-watermark: late lines count like any other. Progress is checkpointed, and a
-micro-batch replayed after a restart loads its batch again as a newer load that
-supersedes the first, so the tables come out the same.
+Batches land as files in a folder, each in any number of files. A micro-batch takes
+files up to a size, cleans their lines, adds them to their batches as one part, and
+publishes a fresh RFM table, because a new anchor can change every customer's
+recency. There is no watermark: late lines count like any other. Progress is
+checkpointed; a part is named by stream and micro-batch, so one replayed after a
+restart supersedes itself and nothing else.
 """
 
 from __future__ import annotations
@@ -19,42 +18,44 @@ from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
 from basketlens.sources.files import CSV_OPTIONS, EMPTY_TEXT, restore_empty_text
 from basketlens.sources.warehouse import Warehouse
+from basketlens.streaming.identity import stream_id
 
 
 def invoice_stream(spark: SparkSession, landing: str, file_format: str = "parquet",
-                   files_per_batch: int = 1) -> DataFrame:
+                   bytes_per_batch: int = 4 << 30) -> DataFrame:
     """Arriving invoice-line files as a stream, oldest file first."""
     reader = (spark.readStream.schema(schemas.INVOICE_LINES)
-              .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false"))
+              .option("maxBytesPerTrigger", bytes_per_batch).option("latestFirst", "false"))
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT)
         return restore_empty_text(reader.csv(landing))
     return reader.format(file_format).load(landing)
 
 
-def _ingest(warehouse: Warehouse):
+def _ingest(warehouse: Warehouse, stream: str):
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         names = [r[0] for r in batch.select("batch_name").distinct().collect()]
         if not names:
             return
-        warehouse.load_batches(clean_lines(batch), names)
+        warehouse.load_batches(clean_lines(batch), names, part=f"{stream}-{epoch_id}")
         warehouse.publish("rfm_data", rfm.rfm_from_invoice_totals(warehouse.invoice_totals()))
     return each_batch
 
 
 def start_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-                 file_format: str = "parquet", available_now: bool = True) -> StreamingQuery:
+                 file_format: str = "parquet", available_now: bool = True,
+                 bytes_per_batch: int = 4 << 30) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the landed files are done."""
-    writer = (invoice_stream(spark, landing, file_format).writeStream
-              .foreachBatch(_ingest(warehouse)).option("checkpointLocation", checkpoint))
+    writer = (invoice_stream(spark, landing, file_format, bytes_per_batch).writeStream
+              .foreachBatch(_ingest(warehouse, stream_id(spark, checkpoint))).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
-               file_format: str = "parquet") -> DataFrame:
+               file_format: str = "parquet", bytes_per_batch: int = 4 << 30) -> DataFrame:
     """Process every landed file, then return the current RFM table."""
-    query = start_ingest(spark, landing, warehouse, checkpoint, file_format)
+    query = start_ingest(spark, landing, warehouse, checkpoint, file_format, bytes_per_batch=bytes_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

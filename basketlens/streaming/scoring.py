@@ -2,7 +2,7 @@
 
 Both models are loaded once, when the stream starts. Every micro-batch is
 parsed, checked and scored row by row (no state between rows); responses and
-rejects go to two separate append-only tables, keyed by micro-batch. A
+rejects go to two separate append-only tables, keyed by stream and micro-batch. A
 micro-batch replayed after a restart is written again as a newer load of the
 same key, which supersedes the first, so a restart neither loses nor repeats a row.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators.requests import score_requests
 from basketlens.sources.loads import LoadLog
+from basketlens.streaming.identity import stream_id
 
 RESPONSES = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
@@ -29,6 +30,7 @@ RESPONSES = T.StructType([
 
 REJECTS = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
     T.StructField("recency", T.LongType()),
     T.StructField("frequency", T.DoubleType()),
     T.StructField("monetary", T.DoubleType()),
@@ -57,10 +59,10 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 8)
 
 
 def _score(segment_model: PipelineModel, spend_model: PipelineModel,
-           responses: LoadLog, rejects: LoadLog):
+           responses: LoadLog, rejects: LoadLog, stream: str):
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         answered, rejected = score_requests(batch, segment_model, spend_model)
-        key = str(epoch_id)
+        key = f"{stream}-{epoch_id}"
         responses.append(answered.withColumn("epoch", F.lit(key)), [key])
         rejects.append(rejected.withColumn("epoch", F.lit(key)), [key])
     return each_batch
@@ -72,7 +74,7 @@ def start_scoring(spark: SparkSession, landing: str, segment_model: PipelineMode
     """Start the scoring stream; with ``available_now`` it stops once the landed files are done."""
     writer = (request_stream(spark, landing).writeStream
               .foreachBatch(_score(segment_model, spend_model, response_log(spark, responses),
-                                   reject_log(spark, rejects)))
+                                   reject_log(spark, rejects), stream_id(spark, checkpoint)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

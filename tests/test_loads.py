@@ -45,3 +45,29 @@ def test_uncommitted_load_is_invisible(spark, scratch):
     assert rows(log.read()) == [(1, "a")]
     log.append(spark.createDataFrame([(5, "a")], SCHEMA))
     assert rows(log.read()) == [(5, "a")]
+
+
+def test_parts_add_up_until_a_whole_load(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    for part, x in (("p", 1), ("q", 2), ("p", 3)):
+        log.append(spark.createDataFrame([(x, "a")], SCHEMA), part=part)
+    assert rows(log.read()) == [(2, "a"), (3, "a")]
+    log.append(spark.createDataFrame([(9, "a")], SCHEMA))
+    assert rows(log.read()) == [(9, "a")]
+
+
+def test_derived_table_is_committed_with_its_load(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    double = {"double": lambda df: df.selectExpr("x * 2 AS x", "batch_name")}
+    log.append(spark.createDataFrame([(1, "a")], SCHEMA), derived=double)
+
+    def stopped(df):
+        raise KeyboardInterrupt
+
+    try:
+        log.append(spark.createDataFrame([(5, "a")], SCHEMA), derived={"double": stopped})
+    except KeyboardInterrupt:
+        pass
+    log.append(spark.createDataFrame([(7, "b")], SCHEMA), derived=double)
+    assert rows(log.read()) == [(1, "a"), (7, "b")]
+    assert rows(log.read("double", SCHEMA)) == [(2, "a"), (14, "b")]

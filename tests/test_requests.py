@@ -12,6 +12,13 @@ BODIES = [
     ('  {"customer_id": 7,\n "monetary": -5, "frequency": 1, "recency": 1}\n', (1, 1.0, -5.0, 7)),
     ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7, "extra": "✓"}',
      (30, 8.0, 2000.0, 7)),
+    ('{"recency": 1e7, "frequency": 8, "monetary": 2000.0, "customer_id": 7}', (10000000, 8.0, 2000.0, 7)),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7, "x": 1, "x": 2}', (30, 8.0, 2000.0, 7)),
+    ('{"recency": "30.0", "frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
+    ('{"recency": "30.", "frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7} trailing', None),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7}}', None),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7}{"recency": 1}', None),
     ('{"recency": 30.5, "frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
     ('{"frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
     ('{"recency": 30, "frequency": 8, "monetary": null, "customer_id": 7}', None),
@@ -40,7 +47,8 @@ def test_validation_rules(spark):
 
 
 def test_scoring_and_rejects(spark, models):
-    bodies = [BODIES[0][0], BODIES[3][0], BODIES[5][0], BODIES[0][0]]
+    bad = '{"recency": 30.5, "frequency": 8, "monetary": 2000.0, "customer_id": 7}'
+    bodies = [BODIES[0][0], BODIES[3][0], bad, BODIES[0][0]]
     responses, rejects = req.score_requests(requests_df(spark, bodies), *models)
     got = responses.orderBy("received_at").collect()
     assert [r.customer_id for r in got] == [7, 7]
@@ -48,3 +56,5 @@ def test_scoring_and_rejects(spark, models):
     assert all(r.predicted_future_spend.endswith("£") for r in got)
     reasons = sorted(r.reason for r in rejects.collect())
     assert reasons == ["feature at or below -1", "invalid request body"]
+    # What was sent stays visible.
+    assert sorted(r.body for r in rejects.collect()) == sorted([BODIES[3][0], bad])

@@ -58,3 +58,29 @@ def test_ingest_stream_reads_csv_files(spark, scratch):
     loaded = lines.where(F.col("batch_name").isin("past", "2022-02-03"))
     assert sorted(tuple(r) for r in final.collect()) == sorted(
         tuple(r) for r in rfm.customer_rfm(clean_lines(loaded)).collect())
+
+
+def test_ingest_adds_up_a_batch_in_several_files(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    history = lines.where(F.col("batch_name") == "past")
+    halves = history.withColumn("half", F.abs(F.hash("invoiceno", "stockcode")) % 2)
+    halves.where("half = 0").drop("half").repartition(2).write.parquet(f"{scratch}/landing/past-1")
+    run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint", bytes_per_batch=1)
+    halves.where("half = 1").drop("half").repartition(2).write.parquet(f"{scratch}/landing/past-2")
+    final = run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint", bytes_per_batch=1)
+    assert warehouse.transactions().count() == clean_lines(history).count()
+    assert sorted(tuple(r) for r in final.collect()) == sorted(
+        tuple(r) for r in rfm.customer_rfm(clean_lines(history)).collect())
+    # A batch job's load of the whole batch replaces all its parts.
+    warehouse.load_batches(clean_lines(history), ["past"])
+    assert warehouse.transactions().count() == clean_lines(history).count()
+
+
+def test_second_scoring_stream_adds_its_responses(spark, scratch, models):
+    requests = requests_df(spark, [b for b, _ in BODIES])
+    land(requests, f"{scratch}/landing/a")
+    out = (f"{scratch}/responses", f"{scratch}/rejects")
+    once = run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-1").count()
+    assert once == run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-1").count()
+    assert 2 * once == run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-2").count()
