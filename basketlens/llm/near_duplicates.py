@@ -8,10 +8,11 @@ latest register, so long texts cost about one arrival per shingle.
 
 Texts with the same words are one node from the start. Nodes that agree on a band
 are compared with the bucket's hub, the member with most company over all its
-buckets: a group of near copies needs as many comparisons as it has members, and
-no pairs among them. Buckets left with unconnected members go on with the next
-hub until a pass adds no link. Only links whose exact Jaccard similarity of
-shingle sets reaches the threshold count.
+buckets; at first each node only with the best of its hubs, so that a group of near
+copies needs one comparison per member and no pairs among them. Buckets left with
+unconnected members go on with further hubs until a pass adds no link. Pairs whose
+signatures agree far less than the threshold asks for are dropped; of the others,
+only links whose exact Jaccard similarity of shingle sets reaches it count.
 
 Null text has no words; texts without words are copies of each other. A class is
 named by its least doc_id. Tables without rows stay so.
@@ -34,6 +35,8 @@ from basketlens.llm.shingles import distinct_shingles, mix, text_key, words_of
 from basketlens.session import materialize
 
 SIMILARITY = 0.8
+#: How far the share of equal registers may fall short of the similarity: five deviations.
+TOLERANCE = 0.18
 BANDS = 32
 ROWS = 4
 
@@ -62,13 +65,15 @@ def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
 
 
 def sketch_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """doc_id, the key of its words, and one hash per band (none for a text without words)."""
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
+    """doc_id, the key of its words, a hash per band (none for a text without words) and a byte per register."""
+    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64())),
+                        ("registers", pa.binary())])
 
     def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches):
             words = [words_of(t) for t in texts_of(batch)]
-            grouped = signatures(words, bands * rows).reshape(len(words), bands, rows)
+            registers = signatures(words, bands * rows)
+            grouped = registers.reshape(len(words), bands, rows)
             hashes = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(words), bands)).copy()
             for k in range(rows):
                 hashes = mix(hashes * np.uint64(31) + grouped[:, :, k])
@@ -76,10 +81,11 @@ def sketch_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> D
             ends = np.r_[0, np.cumsum(full * bands)].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[full].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([text_key(w) for w in words], pa.int64()), lists], schema=schema)
+                [batch.column("doc_id"), pa.array([text_key(w) for w in words], pa.int64()), lists,
+                 pa.array([r.tobytes() for r in registers.astype(np.uint8)], pa.binary())], schema=schema)
 
     return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(sketches, "doc_id bigint, node bigint, bands array<bigint>"))
+            .mapInArrow(sketches, "doc_id bigint, node bigint, bands array<bigint>, registers binary"))
 
 
 @F.arrow_udf(LongType())
@@ -107,6 +113,13 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("node", packed("text").alias("shingles")))
 
 
+@F.arrow_udf(DoubleType())
+def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of equal registers of two signatures."""
+    a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) for c in (left, right))
+    return pa.array((a == b).mean(axis=1) if len(left) else [], pa.float64())
+
+
 @F.arrow_udf(DoubleType())
 def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
     """Jaccard similarity of two packed sets of hashes."""
@@ -125,6 +138,8 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILAR
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
+    registers = materialize(sketches.join(company, "node", "left_semi").groupBy("node")
+                            .agg(F.first("registers").alias("registers")))
     sets = materialize(shingle_sets(docs, nodes.select("doc_id", "node").join(company, "node", "left_semi")))
     members = members.join(company, "node").select("bucket", "node", F.struct("company", "node").alias("rank"))
     members = materialize(members)
@@ -144,15 +159,20 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILAR
         else:
             hubs = grouped
         hubs = hubs.groupBy("bucket").agg(F.max("rank").alias("hub"), F.max_by("component", "rank").alias("own"))
-        pairs = (grouped.join(hubs, "bucket").where("component <> own")
-                 .select("node", F.col("hub.node").alias("hub")).distinct())
+        pairs = grouped.join(hubs, "bucket").where("component <> own")
+        if groups is None:
+            pairs = pairs.groupBy("node").agg(F.max("hub").alias("hub"))
+        pairs = pairs.select("node", F.col("hub.node").alias("hub")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["node", "hub"], "left_anti")
-        new = materialize(
-            pairs.join(sets, "node").join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("others")), "hub")
-            .select("node", "hub", (jaccard("shingles", "others") >= similarity).alias("linked")))
-        tested = new.select("node", "hub") if tested is None else tested.unionByName(new.select("node", "hub"))
-        added = new.where("linked").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+        pairs = materialize(pairs)
+        tested = pairs if tested is None else tested.unionByName(pairs)
+        likely = (pairs.join(registers, "node").join(registers.toDF("hub", "others"), "hub")
+                  .where(agreement("registers", "others") >= similarity - TOLERANCE).select("node", "hub"))
+        added = materialize(
+            likely.join(sets, "node").join(sets.toDF("hub", "others"), "hub")
+            .where(jaccard("shingles", "others") >= similarity)
+            .select(F.col("node").alias("a"), F.col("hub").alias("b")))
         if groups is not None and added.isEmpty():
             return groups
         links = added if links is None else links.unionByName(added)
