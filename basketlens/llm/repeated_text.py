@@ -36,6 +36,8 @@ GRAM = 20
 SPAN = MATCH - GRAM + 1
 #: Bytes of a stretch: every match around one gram.
 STRETCH = SPAN - 1 + MATCH
+#: Stands for a missing doc_id.
+NO_ID = -2 ** 63
 #: Stretches compared at a time.
 STRETCHES = 60_000
 
@@ -167,12 +169,11 @@ def _compare(held: dict[str, np.ndarray], old: int, schema: pa.Schema) -> tuple[
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, the removed ``spans`` (merged) and the bytes ``kept``."""
-    # Both joins below read this one shuffle.
-    texts = docs.select(F.col("doc_id").cast("bigint"),
+    # A key that is never null, so that both joins below read one and the same shuffle.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
-    known = texts.where("doc_id IS NOT NULL")
     holders = Window.partitionBy("gram")
-    shared = (find_grams(known)
+    shared = (find_grams(texts.where(F.col("doc_id") != NO_ID))
               .select("*", F.min("doc_id").over(holders).alias("least"), F.max("doc_id").over(holders).alias("most"))
               .where("least < most").groupBy("doc_id").agg(F.collect_set(F.struct("gram", "at")).alias("shared")))
     spans = (find_repeats(cut_stretches(texts.join(shared, "doc_id").select("doc_id", "text", "shared")))
@@ -195,7 +196,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("kept", pa.binary())]))
 
     return (texts.join(spans, "doc_id", "left").withColumn("cut", cut("text", "found"))
-            .select("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), "cut.spans", "cut.kept"))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.octet_length("text").cast("bigint").alias("n_bytes"), "cut.spans", "cut.kept"))
 
 
 def repeated_text_table(spark: SparkSession, folder: str) -> DataFrame:
