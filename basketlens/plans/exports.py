@@ -25,11 +25,10 @@ SPLIT_FILE = T.StructType([*schemas.LINE_FILE.fields, T.StructField("file", T.St
 def write_history_and_days(split: DataFrame, path: str) -> None:
     """Write the split lines as CSV, one folder per value of ``file``.
 
-    One pass over the export and no shuffle: each task writes its rows straight
-    to the folders, so the history (nearly all rows) is never gathered into one
-    task, and a day gets at most one file per input split that holds its lines.
+    The rows are rebalanced by folder first: a day becomes one file, while the
+    history (nearly all rows) is split over as many tasks as its size asks for.
     """
-    write_csv(split, path, partition_by="file")
+    write_csv(split.hint("rebalance", "file"), path, partition_by="file")
 
 
 def read_history_and_days(spark: SparkSession, path: str) -> DataFrame:

@@ -92,7 +92,8 @@ class LoadLog:
         """
         number = max((n for n, _ in self._loads()), default=0) + 1
         folder = f"{self.path}/load={number:010d}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists") \
+        # Rebalanced by value: one file for a small one, several tasks for a large one.
+        df.select(*self.schema.fieldNames()).hint("rebalance", self.column).write.mode("errorifexists") \
             .partitionBy(self.column).parquet(folder)
         for value in values or []:
             self.fs.mkdirs(f"{folder}/{self.column}={value}")
