@@ -10,7 +10,7 @@ Texts with the same words are one node from the start. Nodes that agree on a ban
 are compared with the bucket's hub, the member with most company over all its
 buckets; at first each node only with the best of its hubs, so that a group of near
 copies needs one comparison per member and no pairs among them. Buckets left with
-unconnected members go on with further hubs until a pass adds no link. Pairs whose
+unconnected members go on with a few hubs per pass until a pass adds no link. Pairs whose
 signatures agree far less than the threshold asks for are dropped; of the others,
 only links whose exact Jaccard similarity of shingle sets reaches it count.
 
@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -39,6 +39,8 @@ SIMILARITY = 0.8
 TOLERANCE = 0.18
 BANDS = 32
 ROWS = 4
+#: Hubs of a bucket that one pass compares with its members, each from another group.
+HUBS = 6
 
 
 def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
@@ -144,21 +146,15 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILAR
     members = members.join(company, "node").select("bucket", "node", F.struct("company", "node").alias("rank"))
     members = materialize(members)
 
-    tested = links = None
-    groups, found = None, -1
+    by_rank = Window.partitionBy("bucket").orderBy(F.desc("hub"))
+    tested = groups = None
     while True:
         grouped = members.withColumn("component", F.col("node"))
         if groups is not None:
             grouped = (members.join(groups, "node", "left")
                        .withColumn("component", F.coalesce("component", "node")))
-            split = (grouped.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                                   F.max_by("component", "rank").alias("main"))
-                     .where("least <> most"))
-            grouped = grouped.join(split.select("bucket", "main"), "bucket")
-            hubs = grouped.where("component <> main")
-        else:
-            hubs = grouped
-        hubs = hubs.groupBy("bucket").agg(F.max("rank").alias("hub"), F.max_by("component", "rank").alias("own"))
+        hubs = (grouped.groupBy("bucket", F.col("component").alias("own")).agg(F.max("rank").alias("hub"))
+                .withColumn("place", F.row_number().over(by_rank)).where(F.col("place") <= HUBS))
         pairs = grouped.join(hubs, "bucket").where("component <> own")
         if groups is None:
             pairs = pairs.groupBy("node").agg(F.max("hub").alias("hub"))
@@ -175,8 +171,7 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILAR
             .select(F.col("node").alias("a"), F.col("hub").alias("b")))
         if groups is not None and added.isEmpty():
             return groups
-        links = added if links is None else links.unionByName(added)
-        groups = connected_components(links)
+        groups = connected_components(added if groups is None else added.unionByName(groups.toDF("a", "b")))
 
 
 def classify_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
