@@ -118,5 +118,8 @@ def contamination_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that hold no window of a benchmark item."""
-    into = unused_name(docs, "contamination")
-    return mark_contamination(docs, read_benchmark(spark, folder), into).where(F.col(into).n_hit == 0).drop(into)
+    into, row = unused_name(docs, "contamination"), unused_name(docs, "row")
+    marked = mark_contamination(docs, read_benchmark(spark, folder), into)
+    # A row number keeps the filter above the marks. Pushed into them, it would split the text anew for every word.
+    return (marked.withColumn(row, F.monotonically_increasing_id())
+            .where((F.col(into).n_hit == 0) & (F.col(row) >= 0)).drop(into, row))
