@@ -60,8 +60,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     """
     lines = lowercase_columns(lines)
     batch = F.col("batch_name") if "batch_name" in lines.columns else F.lit(None).cast("string")
-    kept = lines.where(unflagged_invoice() & positive_line())
-    return kept.select(
+    wanted = unflagged_invoice() & positive_line()
+    # Part of the filter, so that a bad number fails the job also where the column itself goes unused.
+    numbered = F.when(wanted, invoice_number_int().isNotNull()).otherwise(False)
+    return lines.where(wanted & numbered).select(
         invoice_number_int().alias("invoiceno"),
         F.col("stockcode").cast("string").alias("stockcode"),
         F.col("description").cast("string").alias("description"),

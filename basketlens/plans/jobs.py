@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from basketlens import schemas
 from basketlens.operators import clv, forest, rfm, segmentation
 from basketlens.operators.cleaning import clean_lines, select_batches
+from basketlens.plans.features import rfm_table
 from basketlens.plans.modeling import load_model, save_model, score_customers
 from basketlens.session import fresh_dir, materialize
 from basketlens.sources.files import read_invoice_lines, read_table
@@ -173,6 +174,13 @@ def ingest_clean_table(spark: SparkSession, folder: str, batches: list[str] | No
     return warehouse.transactions()
 
 
+def rfm_data_table(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM over every clean line, stored as the new ``rfm_data``; the stored table."""
+    warehouse = Warehouse(spark, fresh_dir(spark, "rfm"))
+    warehouse.publish("rfm_data", rfm_table(spark, folder))
+    return warehouse.read_latest("rfm_data", schemas.RFM)
+
+
 def bootstrap_run_table(spark: SparkSession, folder: str) -> DataFrame:
     """Bootstrap from the history batch on its last day; the new insights."""
     lines = read_invoice_lines(spark, folder)

@@ -21,7 +21,6 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 
 
@@ -71,32 +70,38 @@ def _header_schema(spark: SparkSession, path: str, declared: T.StructType) -> T.
 
 
 def read_csv_strict(spark: SparkSession, path: str,
-                    declared: T.StructType = schemas.LINE_FILE) -> DataFrame:
-    """Read a CSV of invoice lines; any value that does not fit its type fails the read."""
+                    declared: T.StructType = schemas.LINE_FILE, multi_line: bool = False) -> DataFrame:
+    """Read a CSV of invoice lines; any value that does not fit its type fails the read.
+
+    Several tasks share a large file. ``multi_line`` allows line breaks inside
+    quoted cells, at the price of one task per file; so do the other readers.
+    """
     schema = _header_schema(spark, path, declared)
-    df = (spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
+    df = (spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
+          .option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
     return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
 def read_csv_lenient(spark: SparkSession, path: str,
-                     declared: T.StructType = schemas.EXPORT_LINES) -> DataFrame:
+                     declared: T.StructType = schemas.EXPORT_LINES, multi_line: bool = False) -> DataFrame:
     """Read a CSV where a bad cell becomes null and its row stays."""
     schema = _header_schema(spark, path, declared)
-    df = (spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").option("emptyValue", EMPTY_TEXT)
+    df = (spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
+          .option("mode", "PERMISSIVE").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
     return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV with column types inferred from the text (one extra pass over the file)."""
-    return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).option("inferSchema", "true").csv(path)
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
               mode: str = "errorifexists") -> None:
     """Write CSV with a header and doubled quotes, optionally one folder per value of a column."""
-    writer = df.write.mode(mode).options(**{k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"})
+    writer = df.write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)

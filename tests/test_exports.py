@@ -91,3 +91,17 @@ def test_daily_files_are_ordered(spark):
     raw = spark.createDataFrame(EXPORT, schemas.EXPORT_LINES)
     got = [(r.day, r.lines) for r in daily_files(holdout_split(parse_export(raw))).collect()]
     assert got == [(dt.date(2011, 1, 10), 1), (dt.date(2011, 1, 15), 1), (dt.date(2011, 1, 20), 2)]
+
+
+def test_a_large_csv_is_shared_by_several_tasks(spark, scratch):
+    from basketlens.sources.files import read_csv_strict, write_csv
+    lines = spark.range(200).selectExpr("string(id) AS invoiceno", "'10A' AS stockcode", "'plate, \"red\"' AS description")
+    write_csv(lines.coalesce(1), f"{scratch}/lines")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = read_csv_strict(spark, f"{scratch}/lines", lines.schema)
+        assert got.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, lines.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import (
@@ -13,6 +14,8 @@ from basketlens.functions.columns import (
     parse_invoice_date,
     segment_label,
 )
+from basketlens.operators.cleaning import clean_lines
+from basketlens.schemas import INVOICE_LINES
 
 
 def one_column(spark, values, ddl):
@@ -59,3 +62,14 @@ def test_elapsed_days_truncates(spark):
                                "a timestamp_ntz, b timestamp_ntz")
     assert [r[0] for r in df.select(elapsed_days("a", "b")).collect()] == [0, 2, 0]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_bad_invoice_number_fails_also_where_the_number_is_unused(spark):
+    # Made-up lines; the second number is no integer.
+    lines = spark.createDataFrame([(n, "10", "plate", 1, dt.datetime(2011, 1, 1), 1.0, 1.0, "UK", "past") for n in ("1", "c12")],
+                                  INVOICE_LINES)
+    assert clean_lines(lines.where("invoiceno = '1'")).select("quantity").count() == 1
+    with pytest.raises(Exception, match="c12"):
+        clean_lines(lines).select("quantity").collect()
+    flagged = lines.withColumn("invoiceno", F.lit("C12"))
+    assert clean_lines(flagged).select("quantity").collect() == []

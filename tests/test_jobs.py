@@ -9,6 +9,7 @@ from basketlens import schemas
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
 from basketlens.plans import jobs
+from basketlens.plans.features import rfm_table
 from basketlens.sources.warehouse import Warehouse
 
 
@@ -141,3 +142,9 @@ def test_uncommitted_version_is_ignored(spark, scratch):
     assert warehouse.read_latest("t").count() == 2
     newer = warehouse.publish("t", spark.range(3))
     assert warehouse.latest_version("t") == newer
+
+
+def test_rfm_report_stores_the_table(spark, data_root):
+    stored = jobs.rfm_data_table(spark, f"{data_root}/sf0.001")
+    assert all("/rfm_data/v" in f for f in stored.inputFiles()) and stored.count() > 0
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rfm_table(spark, f"{data_root}/sf0.001").collect()))

@@ -135,6 +135,16 @@ def test_split_is_reproducible(spark):
     assert a == b
 
 
+def test_holdout_errors_equal_those_of_the_predictions(spark):
+    split = forest.split_train_test(planted_spend(spark))
+    model = forest.fit_spend_model(split.where(~F.col("is_test")), num_trees=5)
+    pred = forest.predict_spend(model, split.where(F.col("is_test"))).toPandas()
+    expected = pytest.approx(((pred.target_monetary - pred.predicted_spend) ** 2).mean())
+    assert tuple(forest.holdout_mse(split, num_trees=5).first()) == (400, 100, expected)
+    sweep = forest.stability_sweep(split, seeds=(forest.SEED,), tree_counts=(5,)).collect()
+    assert [tuple(r) for r in sweep] == [(forest.SEED, 5, expected)]
+
+
 def test_sweep_means_and_best(spark):
     sweep = spark.createDataFrame([(0, 10, 4.0), (0, 50, 2.0), (4, 10, 8.0), (4, 50, 6.0)],
                                   "seed int, num_trees int, mse double")
