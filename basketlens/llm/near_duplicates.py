@@ -24,7 +24,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
@@ -66,9 +66,14 @@ def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
     return holder.reshape(-1, size)
 
 
+def source_of(docs: DataFrame) -> Column:
+    """A hash of doc_id and text, as doc_id alone may be null or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def sketch_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """doc_id, the key of its words, a hash per band (none for a text without words) and a byte per register."""
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64())),
+    """doc_id, ``source``, the key of its words, a hash per band (none for a text without words) and a byte per register."""
+    schema = pa.schema([("doc_id", pa.int64()), ("source", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64())),
                         ("registers", pa.binary())])
 
     def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +88,11 @@ def sketch_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> D
             ends = np.r_[0, np.cumsum(full * bands)].astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[full].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([text_key(w) for w in words], pa.int64()), lists,
+                [batch.column("doc_id"), batch.column("source"), pa.array([text_key(w) for w in words], pa.int64()), lists,
                  pa.array([r.tobytes() for r in registers.astype(np.uint8)], pa.binary())], schema=schema)
 
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(sketches, "doc_id bigint, node bigint, bands array<bigint>, registers binary"))
+    return (docs.select(F.col("doc_id").cast("bigint"), source_of(docs).alias("source"), F.col("text").cast("string"))
+            .mapInArrow(sketches, "doc_id bigint, source bigint, node bigint, bands array<bigint>, registers binary"))
 
 
 @F.arrow_udf(LongType())
@@ -97,7 +102,7 @@ def node_of(column: pa.Array) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The packed shingle hashes ``shingles`` of each node in ``nodes``, from the text of doc ``doc_id``."""
+    """The packed shingle hashes ``shingles`` of each node in ``nodes``, from the text that ``source`` names."""
 
     @F.arrow_udf("binary")
     def packed(column: pa.Array) -> pa.Array:
@@ -109,8 +114,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
             out += [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.array(out, pa.binary())
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
-    return (texts.join(nodes, F.col("id").eqNullSafe(F.col("doc_id")))
+    return (docs.select(F.col("text").cast("string"), source_of(docs).alias("source")).join(nodes, "source")
             .where(node_of("text") == F.col("node")).dropDuplicates(["node"])
             .select("node", packed("text").alias("shingles")))
 
@@ -135,14 +139,14 @@ def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Nodes (column ``node``) with the least node of their group of near copies (``component``)."""
-    nodes = sketches.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
+    nodes = sketches.groupBy("node").agg(F.min("source").alias("source"), F.first("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
     registers = materialize(sketches.join(company, "node", "left_semi").groupBy("node")
                             .agg(F.first("registers").alias("registers")))
-    sets = materialize(shingle_sets(docs, nodes.select("doc_id", "node").join(company, "node", "left_semi")))
+    sets = materialize(shingle_sets(docs, nodes.select("source", "node").join(company, "node", "left_semi")))
     members = members.join(company, "node").select("bucket", "node", F.struct("company", "node").alias("rank"))
     members = materialize(members)
 
@@ -175,13 +179,16 @@ def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILAR
 
 
 def classify_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, its words' ``node`` and ``class_id``, the least doc_id of its near copies."""
+    """One row per document: doc_id, its words' ``node``, ``class_id``, the least doc_id of its near copies, and ``component``.
+
+    ``component`` tells classes apart that have the same doc_id as their least, or none.
+    """
     sketches = materialize(sketch_documents(docs))
     groups = link_nodes(docs, sketches, similarity)
     rows = (sketches.select("doc_id", "node").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(names, "component").select("doc_id", "node", "class_id")
+    return rows.join(names, "component").select("doc_id", "node", "class_id", "component")
 
 
 def near_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,9 +199,8 @@ def near_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without near copies, and of each class the one with the least doc_id."""
     id_, node = unused_name(docs, "id"), unused_name(docs, "node")
-    classes = classify_documents(docs)
-    kept = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("class_id").agg(F.min("node").alias(node)).withColumnRenamed("class_id", id_))
+    kept = (classify_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+            .groupBy("component").agg(F.first("class_id").alias(id_), F.min("node").alias(node)).drop("component"))
     return (docs.withColumn(node, node_of(F.col("text").cast("string"))).alias("d")
             .join(kept.alias("k"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(f"d.{node}") == F.col(f"k.{node}")))
             .select("d.*").dropDuplicates(["doc_id", node]).drop(node))

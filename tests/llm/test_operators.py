@@ -80,6 +80,13 @@ def test_near_copies_share_a_class(docs):
     assert classes == {i: 0 if i < 3 else 5 if i in (6, 7) else i for i in range(len(TEXTS))}
 
 
+def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
+    texts = [" ".join(prose(seed, 60)) for seed in range(20, 32)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] * 2
+    kept = near_duplicates.keep_one_of_each_class(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+
+
 def test_shared_passage_is_found(docs):
     found = {(r.doc_id, r.ref_id, r.start, r.end) for r in passages.shared_passages(docs).collect()}
     assert {(1, 0, 0, 300), (2, 0, 0, 300), (4, 3, 80, 160)} <= found
