@@ -33,8 +33,10 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_.-])")
-ARMOURED = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+SIGNED = re.compile(r"(?<![A-Za-z0-9_.-])([A-Za-z0-9_-]{10,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)(?!\.*[A-Za-z0-9_-])")
+ARMOURED = re.compile(r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nr])+)-----END (?:[A-Z]+ )*PRIVATE KEY-----")
+#: Line breaks as JSON files write them.
+ESCAPED_BREAK = re.compile(r"\\+[nr]")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){30,}(?![0-9A-Fa-f])")
 
@@ -106,7 +108,8 @@ def find_secrets(text: str) -> list[Span]:
     if any(name in lower for name in NAMES):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     if b"PRIVATE KEY-----" in raw:
-        found += [(m.start(), 4, m.end()) for m in ARMOURED.finditer(text) if is_private_key(decode_base64(m[1]))]
+        found += [(m.start(), 4, m.end()) for m in ARMOURED.finditer(text)
+                  if is_private_key(decode_base64(ESCAPED_BREAK.sub("", m[1])))]
     longest = max(map(len, raw.split()), default=0)
     if longest >= 20:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]

@@ -1,5 +1,6 @@
 """Each text operator against a plain statement of its result, on small made-up rows with odd ones among them."""
 
+import base64
 import hashlib
 import random
 import re
@@ -106,6 +107,21 @@ def test_secrets_are_confirmed_by_structure():
     assert "hunter22" not in secrets.mask_secrets(text) and secrets.mask_secrets("clean") == "clean"
 
 
+@pytest.mark.parametrize("end", [".", "...", ". Next", ".\n"])
+def test_signed_token_may_end_a_sentence(end):
+    token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0.c2ln"  # made up for this test
+    assert secrets.mask_secrets(f"Use {token}{end}") == f"Use [secret]{end}"
+    assert secrets.mask_secrets(f"Use {token}.more{end}") == f"Use {token}.more{end}"
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\\n", "\\r\\n", "\\\\n"])
+def test_private_key_may_have_escaped_line_breaks(line_break):
+    # A made-up key: the DER form of nine numbers and some zeros.
+    body = base64.b64encode(bytes([0x30, 60]) + bytes([2, 1, 0]) * 9 + bytes([4, 31]) + bytes(31)).decode()
+    key = line_break.join(["-----BEGIN PRIVATE KEY-----", body[:30], body[30:60], body[60:], "-----END PRIVATE KEY-----"])
+    assert secrets.mask_secrets(f'{{"key": "{key}"}}') == '{"key": "[secret]"}'
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     story = "A story that goes on for a while, so that it reads like a paragraph of an article &amp; more."
     page = (f"<nav><a href=x>Menu</a></nav><article><h1>Title</h1><p>{story}<p>Short\n <b>end</b><aside><p>{story}</p></aside>"
