@@ -1,9 +1,9 @@
 """Near-duplicate documents by ProbMinHash signatures, banding and verification.
 
-Each shingle of a text sends out arrivals of a Poisson process whose rate is its
-weight (how often it occurs); every register of the signature keeps the shingle
-that arrives first. Two registers agree with the probability Jaccard similarity of
-the weighted shingles. A shingle stops once its next arrival comes after the
+Each distinct shingle of a text sends out arrivals of a Poisson process, all at one
+rate however often it occurs; every register of the signature keeps the shingle
+that arrives first. Two registers agree with a probability equal to the Jaccard
+similarity of the shingle sets, by which links are judged as well. A shingle stops once its next arrival comes after the
 latest register, so long texts cost about one arrival per shingle.
 
 Texts with the same words are one node from the start. Nodes that agree on a band
@@ -45,7 +45,7 @@ HUBS = 6
 
 def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
     """One row of ``size`` registers per text; texts without words keep zeros."""
-    shingle, text, weight = distinct_shingles(words)
+    shingle, text = distinct_shingles(words)
     first = np.full(len(words) * size, np.inf)
     holder = np.zeros(len(words) * size, np.uint64)
     last = np.full(len(words), np.inf)
@@ -54,7 +54,7 @@ def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
     while len(shingle):
         turn += 1
         draw = mix(shingle + np.uint64(turn * 0xD1342543DE82EF95 % 2 ** 64))
-        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53) / weight
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53)
         place = text * size + (mix(draw) % np.uint64(size)).astype(np.int64)
         np.minimum.at(first, place, time)
         won = first[place] == time
@@ -62,7 +62,7 @@ def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
         changed = np.unique(text[won])
         last[changed] = first.reshape(-1, size)[changed].max(axis=1)
         on = time < last[text]
-        shingle, text, weight, time = shingle[on], text[on], weight[on], time[on]
+        shingle, text, time = shingle[on], text[on], time[on]
     return holder.reshape(-1, size)
 
 
@@ -109,7 +109,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
         out: list[bytes] = []
         for batch in text_chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
             words = [words_of(t) for t in texts_of(batch)]
-            hashes, text, _ = distinct_shingles(words)
+            hashes, text = distinct_shingles(words)
             cuts = np.searchsorted(text, np.arange(len(words) + 1))
             out += [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.array(out, pa.binary())

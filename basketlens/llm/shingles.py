@@ -50,14 +50,13 @@ def window_hashes(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
     return out, text[starts]
 
 
-def distinct_shingles(words: list[list[bytes]], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct shingles: hash, text number and how often it occurs there."""
+def distinct_shingles(words: list[list[bytes]], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles: hash and text number."""
     counts = np.array([len(w) for w in words], np.int64)
     hashes, text = window_hashes(hash_words(words), counts, width)
-    _, first, times = np.unique(hashes + mix(text.astype(np.uint64) + np.uint64(1)), return_index=True,
-                                return_counts=True)
+    _, first = np.unique(hashes + mix(text.astype(np.uint64) + np.uint64(1)), return_index=True)
     order = np.argsort(text[first], kind="stable")
-    return hashes[first][order], text[first][order], times[order]
+    return hashes[first][order], text[first][order]
 
 
 def local_minima(hashes: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:

@@ -81,6 +81,13 @@ def test_near_copies_share_a_class(docs):
     assert classes == {i: 0 if i < 3 else 5 if i in (6, 7) else i for i in range(len(TEXTS))}
 
 
+def test_copy_with_a_paragraph_repeated_is_near(spark):
+    text = prose(40, 304)
+    rows = [(1, " ".join(text)), (2, " ".join([*text[:134], *text[100:134] * 9, *text[134:]]))]
+    classes = near_duplicates.classify_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert [r.class_id for r in classes.collect()] == [1, 1]
+
+
 def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
     texts = [" ".join(prose(seed, 60)) for seed in range(20, 32)]
     rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] * 2
