@@ -101,6 +101,20 @@ def test_shared_passage_is_found(docs):
     assert {d for d, *_ in found} == {1, 2, 4}
 
 
+def passages_of(spark, texts):
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    return {(r.doc_id, r.ref_id, r.start, r.end) for r in passages.shared_passages(table).collect()}
+
+
+def test_passages_with_spread_out_changes_are_found(spark):
+    texts = []
+    for k in range(0, 120, 3):
+        shared = prose(100 + k, 60)
+        changed = [f"changed{i}" if i % 10 == 5 else w for i, w in enumerate(shared)]
+        texts += [[*prose(300 + k, 40), *shared], [*prose(500 + k, 30), *changed, *prose(700 + k, 20)]]
+    assert passages_of(spark, texts) == {(i, i - 1, 30, 90) for i in range(1, 80, 2)}
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up credentials: a signed token, a key in DER form and look-alikes of both.
     token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0.c2ln"
