@@ -115,6 +115,12 @@ def test_passages_with_spread_out_changes_are_found(spark):
     assert passages_of(spark, texts) == {(i, i - 1, 30, 90) for i in range(1, 80, 2)}
 
 
+def test_passage_is_found_whose_parts_stand_in_other_documents(spark):
+    shared = prose(60, 60)
+    texts = [shared[:36], [*prose(61, 30), *shared], [*prose(62, 30), *shared[:36]], [*prose(63, 30), *shared]]
+    assert passages_of(spark, texts) == {(3, 1, 30, 90)}
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up credentials: a signed token, a key in DER form and look-alikes of both.
     token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0.c2ln"
