@@ -121,6 +121,12 @@ def test_passage_is_found_whose_parts_stand_in_other_documents(spark):
     assert passages_of(spark, texts) == {(3, 1, 30, 90)}
 
 
+def test_each_copy_of_a_passage_is_found(spark):
+    shared = prose(70, 60)
+    texts = [[*shared[20:28], *prose(71, 30), *shared], [*shared, *prose(72, 30), *shared]]
+    assert passages_of(spark, texts) == {(1, 0, 0, 60), (1, 0, 90, 150)}
+
+
 def test_secrets_are_confirmed_by_structure():
     # Made-up credentials: a signed token, a key in DER form and look-alikes of both.
     token = "eyJhbGciOiJIUzI1NiJ9.eyJzdWIiOiIxIn0.c2ln"
