@@ -13,7 +13,8 @@ Within the regions distances do tell sets apart:
   pivots. Every set goes to its nearest pivot's Voronoi region, and also to each other whose pivot is
   at most twice the linking distance further away; by the triangle inequality, linked sets then still
   meet. The new regions are split in the same way until they are small or stop shrinking.
-* In small regions, sets are compared unless their distances to a common pivot differ too much.
+* In small regions, sets are compared unless their distances to a common pivot differ too much, or
+  the region's shingle stands so late in both orders that too few can be shared from there on.
 
 How common a shingle is comes from counts of hash slots over all documents. They only order the
 shingles; a slot shared by chance costs time, not links.
@@ -39,6 +40,7 @@ from pyspark.sql.types import LongType
 from basketlens.llm.chunks import text_chunks, texts_of
 from basketlens.llm.components import connected_components
 from basketlens.llm.documents import read_documents
+from basketlens.llm.near_duplicates import source_of
 from basketlens.llm.shingles import distinct_shingles, mix, words_of
 from basketlens.session import materialize
 
@@ -53,36 +55,27 @@ SLOTS = 1 << 20
 PIECES = 64
 
 
-def shingle_table(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """Per document: doc_id, ``n`` shingles, their sorted hashes ``shingles``, and ``node``, equal for equal sets."""
-    schema = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
-            hashes, text = distinct_shingles([words_of(t) for t in texts_of(batch)], width)
-            order = np.lexsort((hashes, text))
-            hashes, cuts = hashes[order], np.searchsorted(text, np.arange(batch.num_rows + 1))
-            # Two sums of scattered hashes: equal for equal sets, whatever their order.
-            sums = np.r_[np.uint64(0), np.cumsum(mix(hashes))]
-            more = np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
-            nodes = mix(sums[cuts[1:]] - sums[cuts[:-1]]) ^ (more[cuts[1:]] - more[cuts[:-1]])
-            raw = memoryview(hashes.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes.view(np.int64)), pa.array(np.diff(cuts)),
-                 pa.array([raw[8 * a:8 * b] for a, b in zip(cuts, cuts[1:])], pa.binary())], schema=schema)
-
-    return (docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-            .mapInArrow(rows, "doc_id bigint, node bigint, n bigint, shingles binary"))
+def packed_shingles(texts: list[str], width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each text, a number that equal sets share, and the sorted hashes of its shingles."""
+    hashes, text = distinct_shingles([words_of(t) for t in texts], width)
+    order = np.lexsort((hashes, text))
+    hashes, cuts = hashes[order], np.searchsorted(text, np.arange(len(texts) + 1))
+    # Two sums of scattered hashes: equal for equal sets, whatever their order.
+    sums = np.r_[np.uint64(0), np.cumsum(mix(hashes))]
+    more = np.r_[np.uint64(0), np.cumsum(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)))]
+    nodes = mix(sums[cuts[1:]] - sums[cuts[:-1]]) ^ (more[cuts[1:]] - more[cuts[:-1]])
+    for node, a, b in zip(nodes.view(np.int64).tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
+        yield node, hashes[a:b]
 
 
-def count_levels(sets: DataFrame) -> np.ndarray:
+def count_levels(docs: DataFrame, width: int) -> np.ndarray:
     """For each hash slot of shingles, the number of documents that hold one, on a scale of quarter powers of two."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for raw in batch.column("shingles"):
-                np.add.at(counts, np.frombuffer(raw.as_buffer(), np.uint64) % np.uint64(SLOTS), 1)
+        for batch in text_chunks(batches):
+            hashes, _ = distinct_shingles([words_of(t) for t in texts_of(batch)], width)
+            counts += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         yield pa.RecordBatch.from_pydict(
             {"task": pa.array([TaskContext.get().partitionId() >> 10] * PIECES, pa.int32()),
              "piece": pa.array(range(PIECES), pa.int32()),
@@ -94,36 +87,55 @@ def count_levels(sets: DataFrame) -> np.ndarray:
 
     ddl = "task int, piece int, counts binary"
     # In two steps, so that no group adds up more than about a thousand tasks.
-    pieces = (sets.select("shingles").mapInArrow(count, ddl).groupBy("task", "piece").applyInArrow(add, ddl)
+    pieces = (docs.select(F.col("text").cast("string")).mapInArrow(count, ddl).groupBy("task", "piece").applyInArrow(add, ddl)
               .groupBy("piece").applyInArrow(add, ddl).orderBy("piece").collect())
     counts = np.frombuffer(b"".join(p.counts for p in pieces) or bytes(8 * SLOTS), np.int64)
     return (4 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
-def rare_shingles(sets: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """The regions of each set: region, node, n and ``near``, which the smaller set of a linked pair has in one they share."""
-    schema = pa.schema([("region", pa.int64()), ("node", pa.int64()), ("n", pa.int64()), ("near", pa.bool_())])
-    held = sets.sparkSession.sparkContext.broadcast(levels)
+def rare_shingles(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Per document: doc_id, ``source``, ``node``, equal for equal sets, ``n`` shingles and the ``regions`` of its set.
+
+    The rarest shingle comes first. A task lists the regions of equal sets once.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("source", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
+                        ("regions", pa.list_(pa.int64()))])
+    held = docs.sparkSession.sparkContext.broadcast(levels)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        seen: set[int] = set()
+        for batch in text_chunks(batches):
             out = []
-            for node, n, raw in zip(*(batch.column(c) for c in ("node", "n", "shingles"))):
-                hashes, n = np.frombuffer(raw.as_buffer(), np.uint64), n.as_py()
-                order = np.lexsort((hashes, held.value[hashes % np.uint64(SLOTS)]))
-                # Shared shingles of linked sets: percent of the larger set at least, and of the mean size a little more.
-                offered = n - -(-percent * n // 100) + 1
-                near = n - -(-2 * percent * n // (100 + percent)) + 1
-                out.append((hashes[order[:offered]], node.as_py(), n, near))
-            sizes = [len(x[0]) for x in out]
-            place = np.concatenate([np.arange(s) for s in sizes]) if out else np.zeros(0)
-            region = np.concatenate([x[0] for x in out]).view(np.int64) if out else np.zeros(0, np.int64)
-            node, n, near = (np.repeat(np.array([x[k] for x in out], np.int64), sizes) for k in (1, 2, 3))
-            yield pa.RecordBatch.from_arrays([pa.array(region), pa.array(node), pa.array(n), pa.array(place < near)],
+            for node, hashes in packed_shingles(texts_of(batch), width):
+                n, offered = len(hashes), 0
+                if n and node not in seen:
+                    seen.add(node)
+                    offered = n - -(-percent * n // 100) + 1
+                    hashes = hashes[np.lexsort((hashes, held.value[hashes % np.uint64(SLOTS)]))]
+                out.append((node, n, hashes[:offered]))
+            ends = np.cumsum([0, *(len(r[2]) for r in out)]).astype(np.int32)
+            regions = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([r[2] for r in out]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("source"),
+                 *(pa.array([r[k] for r in out], schema.types[k + 2]) for k in range(2)), regions], schema=schema)
+
+    return (docs.select(F.col("doc_id").cast("bigint"), source_of(docs).alias("source"), F.col("text").cast("string"))
+            .mapInArrow(rows, "doc_id bigint, source bigint, node bigint, n bigint, regions array<bigint>"))
+
+
+def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """The packed shingle hashes ``shingles`` of each of ``nodes``, from the text that ``source`` names."""
+    schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches):
+            found = [(node, len(hashes), hashes.tobytes()) for node, hashes in packed_shingles(texts_of(batch), width)]
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], schema.types[k]) for k in range(3)],
                                              schema=schema)
 
-    return (sets.where("n > 0").select("node", "n", "shingles")
-            .mapInArrow(rows, "region bigint, node bigint, n bigint, near boolean").distinct())
+    return (docs.select(source_of(docs).alias("source"), F.col("text").cast("string"))
+            .join(nodes, "source", "left_semi").dropDuplicates(["source"]).select("text")
+            .mapInArrow(rows, "node bigint, n bigint, shingles binary"))
 
 
 @F.arrow_udf(LongType())
@@ -145,6 +157,12 @@ def linked(percent: int) -> Column:
     return 100 * F.col("shared") >= percent * F.col("all")
 
 
+def may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column, percent: int) -> Column:
+    """Whether sets can be linked whose first shared shingle, counted from the rarest, stands at these places."""
+    shared = F.least(n_a - place_a, n_b - place_b)
+    return 100 * shared >= percent * (n_a + n_b - shared)
+
+
 def distance() -> Column:
     return 1 - F.col("shared") / F.col("all")
 
@@ -168,13 +186,13 @@ def split_regions(members: DataFrame, unique: DataFrame, percent: int) -> tuple[
     pivots = (members.groupBy("region", "component").agg(F.min("node").alias("node"))
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PIVOTS)
               .select("region", F.col("node").alias("b")))
-    near = members.join(pivots, "region").withColumnRenamed("node", "a")
-    known = materialize(measure(near.select("a", "b").distinct(), unique))
-    cells = near.join(known, ["a", "b"]).withColumn("far", distance())
+    every = members.join(pivots, "region").withColumnRenamed("node", "a")
+    known = materialize(measure(every.select("a", "b").distinct(), unique))
+    cells = every.join(known, ["a", "b"]).withColumn("far", distance())
     least = F.min("far").over(Window.partitionBy("region", "a"))
     # A margin for rounding in the distances.
     cells = cells.withColumn("least", least).where(F.col("far") <= F.col("least") + 2 * reach + 1e-9)
-    cells = cells.select(F.xxhash64("region", "b").alias("region"), F.col("a").alias("node"), "n", "near", "component",
+    cells = cells.select(F.xxhash64("region", "b").alias("region"), F.col("a").alias("node"), "n", "place", "component",
                          "far", F.col("total").alias("parent"))
     return materialize(cells), known.where(linked(percent)).select("a", "b")
 
@@ -184,29 +202,30 @@ def pairs_within(members: DataFrame, percent: int) -> DataFrame:
     one = members.where("component <> main").select("region", *(F.col(c).alias(f"{c}_a") for c in _MEMBER))
     two = members.select("region", "main", *(F.col(c).alias(f"{c}_b") for c in _MEMBER))
     met = one.join(two, "region").where("component_a <> component_b AND (component_b = main OR node_a < node_b)")
-    sizes = (F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")) & F.when(
-        F.col("n_a") < F.col("n_b"), F.col("near_a")).when(F.col("n_a") > F.col("n_b"), F.col("near_b")).otherwise(
-        F.col("near_a") | F.col("near_b"))
+    sizes = may_link(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent)
     window = F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9
     return met.where(sizes & window).select(F.least("node_a", "node_b").alias("a"),
                                             F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-_MEMBER = ("node", "n", "near", "component", "far")
+_MEMBER = ("node", "n", "place", "component", "far")
 
 
-def group_sets(sets: DataFrame, percent: int = SIMILARITY_PERCENT, small: int = SMALL_REGION) -> DataFrame:
-    """Nodes of ``shingle_table`` that are linked to others, with the least node they reach as ``component``."""
-    found = rare_shingles(sets, count_levels(sets), percent)
-    sizes = found.groupBy("region").agg(F.count("*").alias("size"), F.max("near").alias("any")).where("size > 1 AND any")
-    members = materialize(found.join(sizes, "region").drop("any"))
+def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION) -> DataFrame:
+    """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``."""
+    # One shuffle by region serves the removal of repeats, the count and the join.
+    found = (sets.select("node", "n", F.posexplode("regions").alias("place", "region"))
+             .repartition("region").distinct())
+    members = materialize(found.join(found.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"), "region"))
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    unique = materialize(sets.join(company.select("node"), "node", "left_semi").dropDuplicates(["node"])
-                         .select("node", "n", "shingles"))
+    named = sets.groupBy("node").agg(F.min("source").alias("source")).join(company, "node", "left_semi")
+    unique = materialize(shingle_sets(docs, named, width))
 
-    ranked = members.join(company, "node").select("region", "node", F.struct("company", "node").alias("rank"))
+    ranked = members.join(company, "node").select("region", "node", F.struct("company", "node", "n", "place").alias("rank"))
     pivots = ranked.groupBy("region").agg(F.max("rank").alias("pivot"))
-    nearest = (ranked.join(pivots, "region").groupBy("node").agg(F.max("pivot").alias("pivot"))
+    nearest = (ranked.join(pivots, "region")
+               .where(may_link(F.col("rank.n"), F.col("rank.place"), F.col("pivot.n"), F.col("pivot.place"), percent))
+               .groupBy("node").agg(F.max("pivot").alias("pivot"))
                .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a <> b"))
     links = materialize(measure(nearest, unique).where(linked(percent)).select("a", "b"))
     members = members.drop("size").withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
@@ -228,9 +247,9 @@ def group_sets(sets: DataFrame, percent: int = SIMILARITY_PERCENT, small: int =
 
 def group_documents(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the least doc_id that links lead to."""
-    sets = materialize(shingle_table(docs, width))
-    groups = group_sets(sets, percent)
-    rows = sets.drop("shingles").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sets = materialize(rare_shingles(docs, count_levels(docs, width), width, percent))
+    groups = group_sets(docs, sets, width, percent)
+    rows = sets.select("doc_id", "node", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
     return (rows.join(names, "component", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

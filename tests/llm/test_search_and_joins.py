@@ -150,7 +150,7 @@ def groups_by_comparison(docs, percent):
 @pytest.mark.parametrize("small", [64, 2])
 def test_linked_sets_equal_comparison(spark, monkeypatch, small):
     """Copies with changed words, and texts of one template that are just too far apart, with near copies among them."""
-    monkeypatch.setattr(similar_sets.group_sets, "__defaults__", (similar_sets.SIMILARITY_PERCENT, small))
+    monkeypatch.setattr(similar_sets.group_sets, "__defaults__", (small,))
     draw = random.Random(8)
     texts = []
     for family in range(4):
