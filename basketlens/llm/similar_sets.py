@@ -53,6 +53,8 @@ SMALL_REGION = 64
 #: Hash slots that count how many documents hold a shingle, and the pieces they are added up in.
 SLOTS = 1 << 20
 PIECES = 64
+#: Most rows of two or three numbers that every executor gets whole (about 100 MB).
+SENT_ROWS = 1 << 22
 
 
 def packed_shingles(texts: list[str], width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -123,6 +125,11 @@ def rare_shingles(docs: DataFrame, levels: np.ndarray, width: int, percent: int)
             .mapInArrow(rows, "doc_id bigint, source bigint, node bigint, n bigint, regions array<bigint>"))
 
 
+def sent_to_all(keys: DataFrame) -> DataFrame:
+    """Written rows of a few numbers, marked for broadcast if there are at most ``SENT_ROWS``; more are shuffled."""
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
+
+
 def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The packed shingle hashes ``shingles`` of each of ``nodes``, from the text that ``source`` names."""
     schema = pa.schema([("node", pa.int64()), ("n", pa.int64()), ("shingles", pa.binary())])
@@ -134,7 +141,7 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
                                              schema=schema)
 
     return (docs.select(source_of(docs).alias("source"), F.col("text").cast("string"))
-            .join(nodes, "source", "left_semi").dropDuplicates(["source"]).select("text")
+            .join(sent_to_all(nodes), "source", "left_semi").dropDuplicates(["source"]).select("text")
             .mapInArrow(rows, "node bigint, n bigint, shingles binary"))
 
 
@@ -149,7 +156,9 @@ def measure(pairs: DataFrame, unique: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with their number of ``shared`` and of ``all`` shingles."""
     a, b = (unique.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"))
             for x in "ab")
-    return (pairs.join(a, "a").join(b, "b").withColumn("shared", common("set_a", "set_b"))
+    pairs = sent_to_all(materialize(pairs))
+    # Only the sets that some pair names are shuffled.
+    return (a.join(pairs, "a").join(b.join(pairs, "b", "left_semi"), "b").withColumn("shared", common("set_a", "set_b"))
             .withColumn("all", F.col("n_a") + F.col("n_b") - F.col("shared")).drop("n_a", "n_b", "set_a", "set_b"))
 
 
@@ -218,7 +227,8 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
              .repartition("region").distinct())
     members = materialize(found.join(found.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"), "region"))
     company = members.groupBy("node").agg(F.sum("size").alias("company"))
-    named = sets.groupBy("node").agg(F.min("source").alias("source")).join(company, "node", "left_semi")
+    named = materialize(sets.groupBy("node").agg(F.min("source").alias("source"))
+                        .join(company, "node", "left_semi").select("source"))
     unique = materialize(shingle_sets(docs, named, width))
 
     ranked = members.join(company, "node").select("region", "node", F.struct("company", "node", "n", "place").alias("rank"))
