@@ -222,11 +222,15 @@ _MEMBER = ("node", "n", "place", "component", "far")
 
 def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION) -> DataFrame:
     """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``."""
-    # One shuffle by region serves the removal of repeats, the count and the join.
-    found = (sets.select("node", "n", F.posexplode("regions").alias("place", "region"))
-             .repartition("region").distinct())
-    members = materialize(found.join(found.groupBy("region").agg(F.count("*").alias("size")).where("size > 1"), "region"))
-    company = members.groupBy("node").agg(F.sum("size").alias("company"))
+    # One shuffle by region serves the removal of repeats and the search for a set of like size.
+    by_size = Window.partitionBy("region").orderBy("n")
+    members = materialize(
+        sets.select("node", "n", F.posexplode("regions").alias("place", "region")).repartition("region").distinct()
+        .withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+        .where((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
+        .drop("smaller", "larger"))
+    company = (members.join(members.groupBy("region").agg(F.count("*").alias("size")), "region")
+               .groupBy("node").agg(F.sum("size").alias("company")))
     named = materialize(sets.groupBy("node").agg(F.min("source").alias("source"))
                         .join(company, "node", "left_semi").select("source"))
     unique = materialize(shingle_sets(docs, named, width))
@@ -238,7 +242,7 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
                .groupBy("node").agg(F.max("pivot").alias("pivot"))
                .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a <> b"))
     links = materialize(measure(nearest, unique).where(linked(percent)).select("a", "b"))
-    members = members.drop("size").withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
+    members = members.withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
     while True:
         groups = connected_components(links)
         members = materialize(open_regions(
