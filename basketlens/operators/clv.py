@@ -21,7 +21,7 @@ conditional aggregation keyed on ``customerid``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import elapsed_days, line_amount
@@ -29,6 +29,8 @@ from basketlens.functions.columns import add_micros, elapsed_micros
 from basketlens.session import materialize
 
 CUTOFF_FRACTION = 0.7
+#: Where the training period of a backtest ends, so that both predicted periods are equally long.
+BACKTEST_FRACTION = 0.4
 SPEND_CAP = 40000.0
 
 
@@ -83,7 +85,11 @@ def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION,
         raise ValueError(f"frequency is 'lines' or 'invoices', not {frequency!r}")
     by_invoice = frequency == "invoices"
     times = materialize(purchase_times(clean, *["invoiceno"] * by_invoice))
-    cutoff = _cutoff(times, fraction)
+    return _split_totals(times, _cutoff(times, fraction), by_invoice)
+
+
+def _split_totals(times: DataFrame, cutoff: Column, by_invoice: bool = False) -> DataFrame:
+    """``features_and_target`` from per-time totals, split at ``cutoff``."""
     before = F.col("invoicedate") <= cutoff
     after = F.col("invoicedate") > cutoff
     per = (times.where(F.col("customerid").isNotNull())
@@ -105,6 +111,21 @@ def features_and_target(clean: DataFrame, fraction: float = CUTOFF_FRACTION,
             ))
 
 
+def backtest_rows(clean: DataFrame, train_fraction: float = BACKTEST_FRACTION,
+                  fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP) -> tuple[DataFrame, DataFrame]:
+    """Training rows as they could be had at the cutoff, and every customer's features then with the spend since.
+
+    The training rows are split at ``train_fraction`` of the span and see no line after the
+    cutoff at ``fraction``. Lapsed customers and spend outliers are dropped from training only;
+    the judged rows hold every customer seen by the cutoff, with ``target_monetary`` 0 without later lines.
+    """
+    times = materialize(purchase_times(clean))
+    cutoff = _cutoff(times, fraction)
+    earlier = _split_totals(times.where(F.col("invoicedate") <= cutoff), _cutoff(times, train_fraction))
+    training = earlier.where((F.col("monetary") < cap) & (F.col("target_monetary") < cap))
+    return training, _split_totals(times, cutoff).fillna(0.0, subset=["target_monetary"])
+
+
 def clv_features(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
     """Features up to the cutoff for every customer with a line at or before it."""
     return features_and_target(clean, fraction).select("customerid", "frequency", "recency", "monetary")

@@ -34,11 +34,14 @@ def _field(body: Column, field: str) -> tuple[Column, Column]:
 def _integer(body: Column, field: str) -> Column:
     """A text holding an integer, or a number without a fraction, however it is written."""
     kind, text = _field(body, field)
+    # Numbers written without an exponent are decimals; their text has every digit.
+    exact = F.regexp_replace(text, "[.]0*$", "")
     number = text.try_cast("double")
     whole = (number == F.floor(number)) & (F.abs(number) < _TOO_LARGE)
     return (F.when(kind == "STRING", F.when(text.rlike(_INTEGER), F.trim(text).try_cast("bigint")))
             .when(kind == "BIGINT", text.try_cast("bigint"))
-            .when(kind.rlike("^(DECIMAL|DOUBLE|FLOAT)") & whole, number.try_cast("bigint")))
+            .when(kind.startswith("DECIMAL"), F.when(exact.rlike(_INTEGER), exact.try_cast("bigint")))
+            .when(kind.rlike("^(DOUBLE|FLOAT)") & whole, number.try_cast("bigint")))
 
 
 def _number(body: Column, field: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import forest, profiling, segmentation
-from basketlens.operators.clv import clv_training_set
+from basketlens.operators.clv import backtest_rows, clv_training_set
 from basketlens.plans.features import (
     CLV_TRAINING_WITH_LAPSED_CTE_SQL,
     RFM_CTE_SQL,
@@ -117,6 +117,19 @@ def train_clv_on_invoices_table(spark: SparkSession, folder: str) -> DataFrame:
         "customerid", "frequency", "recency", "monetary", "target_monetary", "predicted_spend")
 
 
+def backtest_spend_model(clean: DataFrame) -> DataFrame:
+    """Predict the last 30% of the span with a forest fitted before it, next to what customers then spent."""
+    training, judged = backtest_rows(clean)
+    model = forest.fit_spend_model(materialize(training))
+    return forest.predict_spend(model, judged).select(
+        "customerid", "frequency", "recency", "monetary", F.col("target_monetary").alias("actual_spend"), "predicted_spend")
+
+
+def clv_backtest_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest of the spend forest over the folder's lines."""
+    return backtest_spend_model(clean_invoice_lines(spark, folder))
+
+
 def score_customers(segment_model: PipelineModel, spend_model: PipelineModel,
                     rfm: DataFrame) -> DataFrame:
     """Segment and predicted spend of every RFM row; one pass, no shuffle."""

@@ -6,8 +6,10 @@ whose columns come in another order still binds each column by name.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +30,34 @@ CSV_OPTIONS = {
 # into empty text, so that an empty string and a missing value stay apart.
 EMPTY_TEXT = "\ue000"
 
+# Line breaks in text are written as two characters, so that every row stays one line and
+# several tasks can share a file. The first of the two is coded as well, where text has it.
+LINE_CODE = "\ue001"
+CODED = {LINE_CODE: "e", "\n": "n", "\r": "r", EMPTY_TEXT: "0"}
+
+
+def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
+                       for f in df.schema.fields])
+
 
-def restore_empty_text(df: DataFrame) -> DataFrame:
-    """Text cells read as the empty-text marker become empty strings again."""
-    return df.select(*[
-        F.when(F.col(f.name) == EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in df.schema.fields])
+def code_text(df: DataFrame) -> DataFrame:
+    """Text cells without line breaks and markers, as ``restore_text`` takes them."""
+    def coded(text: Column) -> Column:
+        for character, letter in CODED.items():
+            text = F.replace(text, F.lit(character), F.lit(LINE_CODE + letter))
+        return text
+    return _map_text(df, coded)
+
+
+def restore_text(df: DataFrame) -> DataFrame:
+    """Text cells as they were before ``code_text``; the empty-text marker becomes empty text."""
+    def restored(text: Column) -> Column:
+        plain = text
+        for character, letter in reversed(CODED.items()):
+            plain = F.replace(plain, F.lit(LINE_CODE + letter), F.lit(character))
+        return F.when(text == EMPTY_TEXT, F.lit("")).when(text.contains(LINE_CODE), plain).otherwise(text)
+    return _map_text(df, restored)
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
@@ -73,14 +96,15 @@ def read_csv_strict(spark: SparkSession, path: str,
                     declared: T.StructType = schemas.LINE_FILE, multi_line: bool = False) -> DataFrame:
     """Read a CSV of invoice lines; any value that does not fit its type fails the read.
 
-    Several tasks share a large file. ``multi_line`` allows line breaks inside
-    quoted cells, at the price of one task per file; so do the other readers.
+    Several tasks share a large file. ``multi_line`` allows plain line breaks inside
+    quoted cells, as other programs write them, at the price of one task per file; so
+    do the other readers. Files written by ``write_csv`` don't need it.
     """
     schema = _header_schema(spark, path, declared)
     df = (spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
           .option("mode", "FAILFAST").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
-    return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
+    return restore_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
 def read_csv_lenient(spark: SparkSession, path: str,
@@ -90,18 +114,21 @@ def read_csv_lenient(spark: SparkSession, path: str,
     df = (spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
           .option("mode", "PERMISSIVE").option("emptyValue", EMPTY_TEXT)
           .option("enforceSchema", "false").schema(schema).csv(path))
-    return restore_empty_text(df.toDF(*[c.lower() for c in df.columns]))
+    return restore_text(df.toDF(*[c.lower() for c in df.columns]))
 
 
 def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read a CSV with column types inferred from the text (one extra pass over the file)."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=multi_line).option("inferSchema", "true").csv(path)
+    return restore_text(spark.read.options(**CSV_OPTIONS, multiLine=multi_line).option("inferSchema", "true").csv(path))
 
 
 def write_csv(df: DataFrame, path: str, partition_by: str | None = None,
               mode: str = "errorifexists") -> None:
-    """Write CSV with a header and doubled quotes, optionally one folder per value of a column."""
-    writer = df.write.mode(mode).options(**CSV_OPTIONS)
+    """Write CSV with a header and doubled quotes, optionally one folder per value of a column.
+
+    Line breaks in text are coded, and the readers here restore them.
+    """
+    writer = code_text(df).write.mode(mode).options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)

@@ -8,6 +8,7 @@ Layout under ``root``::
     customer_insights/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
                                                 replaces all, a daily load adds or replaces its date
     insights_history/load=<n>/run_date=<d>/     every daily snapshot; only its own date replaces one
+    quarantine/load=<n>/batch_name=<batch>/     dropped lines as they arrived, with the reason
     models/segments/v<n>-.../, models/clv/v<n>-.../   fitted PipelineModels
 
 Nothing is deleted or rewritten: loads and versions are new folders, visible
@@ -33,6 +34,9 @@ from basketlens.sources.loads import FileSystem, LoadLog
 # Scored customers with the run date of the snapshot.
 INSIGHT_SNAPSHOTS = T.StructType([*schemas.CUSTOMER_INSIGHTS.fields, T.StructField("run_date", T.DateType())])
 
+# Dropped lines as they arrived, with the reason.
+QUARANTINE = T.StructType([*schemas.INVOICE_LINES.fields, T.StructField("outcome", T.StringType())])
+
 # Per batch, customer (null for anonymous lines) and invoice: last time and exact spend.
 INVOICE_TOTALS = T.StructType([
     T.StructField("customerid", T.LongType()),
@@ -67,6 +71,7 @@ class Warehouse:
         self.lines = LoadLog(spark, f"{self.root}/transactions", "batch_name", schemas.TRANSACTIONS)
         self.insights = LoadLog(spark, f"{self.root}/customer_insights", "run_date", INSIGHT_SNAPSHOTS)
         self.history = LoadLog(spark, f"{self.root}/insights_history", "run_date", INSIGHT_SNAPSHOTS)
+        self.quarantine = LoadLog(spark, f"{self.root}/quarantine", "batch_name", QUARANTINE)
 
     # -- file system helpers (Hadoop FileSystem, so any shared store works) --
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens import schemas
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
-from basketlens.sources.files import CSV_OPTIONS, EMPTY_TEXT, restore_empty_text
+from basketlens.sources.files import CSV_OPTIONS, EMPTY_TEXT, restore_text
 from basketlens.sources.warehouse import Warehouse
 from basketlens.streaming.identity import stream_id
 
@@ -28,7 +28,7 @@ def invoice_stream(spark: SparkSession, landing: str, file_format: str = "parque
               .option("maxBytesPerTrigger", bytes_per_batch).option("latestFirst", "false"))
     if file_format == "csv":
         reader = reader.options(**CSV_OPTIONS).option("emptyValue", EMPTY_TEXT)
-        return restore_empty_text(reader.csv(landing))
+        return restore_text(reader.csv(landing))
     return reader.format(file_format).load(landing)
 
 

@@ -46,6 +46,16 @@ def test_files_round_trip(spark, scratch):
     assert any('"7"" frame, red"' in r[0] for r in past)
 
 
+def test_line_breaks_survive_files(spark, scratch):
+    texts = ["two\nlines", "\r\n", "a \\n b", "\ue001n", "\ue000", "", None, 'quote "\n", end\n', "\ue001\ue001en\n"]
+    raw = spark.createDataFrame([(str(i), "1", text, "1", "1/20/2011 12:00", "1.00", None, text)
+                                 for i, text in enumerate(texts)], schemas.EXPORT_LINES)
+    got = prepare_history_and_days(spark, raw, f"{scratch}/files").orderBy("invoiceno").collect()
+    assert [r.description for r in got] == [r.country for r in got] == texts
+    # Each row is one line, so tasks can share a file.
+    assert spark.read.text(f"{scratch}/files").where("value NOT LIKE 'invoiceno%'").count() == len(texts)
+
+
 def test_no_parsed_time_writes_no_daily_folder(spark, scratch):
     # The latest line always falls after the split point, so the later side is
     # empty only when no line has a time; then no folder is written at all.

@@ -14,6 +14,11 @@ BODIES = [
      (30, 8.0, 2000.0, 7)),
     ('{"recency": 1e7, "frequency": 8, "monetary": 2000.0, "customer_id": 7}', (10000000, 8.0, 2000.0, 7)),
     ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7, "x": 1, "x": 2}', (30, 8.0, 2000.0, 7)),
+    ('{"recency": 30.000, "frequency": 8, "monetary": 2000.0, "customer_id": 9007199254740993.0}',
+     (30, 8.0, 2000.0, 9007199254740993)),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": -9223372036854775808}',
+     (30, 8.0, 2000.0, -9223372036854775808)),
+    ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 9223372036854775808.0}', None),
     ('{"recency": "30.0", "frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
     ('{"recency": "30.", "frequency": 8, "monetary": 2000.0, "customer_id": 7}', None),
     ('{"recency": 30, "frequency": 8, "monetary": 2000.0, "customer_id": 7} trailing', None),
