@@ -2,13 +2,13 @@
 
 Layout under ``root``::
 
-    transactions/load=<n>/batch_name=<batch>/   clean lines; the newest load of a batch wins
-    transactions/load=<n>/table=invoice_totals/  the same load per (customer, invoice): last time, spend
+    transactions/volume=<v>/load=<n>/batch_name=<batch>/   clean lines; the newest load of a batch wins
+    transactions/volume=<v>/load=<n>/table=invoice_totals/  the same load per (customer, invoice): last time, spend
     rfm_data/v<n>-.../                          RFM snapshots, the newest committed one is current
-    customer_insights/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
+    customer_insights/volume=<v>/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
                                                 replaces all, a daily load adds or replaces its date
-    insights_history/load=<n>/run_date=<d>/     every daily snapshot; only its own date replaces one
-    quarantine/load=<n>/batch_name=<batch>/     dropped lines as they arrived, with the reason
+    insights_history/volume=<v>/load=<n>/run_date=<d>/     every daily snapshot; only its own date replaces one
+    quarantine/volume=<v>/load=<n>/batch_name=<batch>/     dropped lines as they arrived, with the reason
     models/segments/v<n>-.../, models/clv/v<n>-.../   fitted PipelineModels
 
 Nothing is deleted or rewritten: loads and versions are new folders, visible

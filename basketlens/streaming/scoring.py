@@ -2,9 +2,10 @@
 
 Both models are loaded once, when the stream starts. Every micro-batch is
 parsed, checked and scored row by row (no state between rows); responses and
-rejects go to two separate append-only tables, keyed by stream and micro-batch. A
-micro-batch replayed after a restart is written again as a newer load of the
-same key, which supersedes the first, so a restart neither loses nor repeats a row.
+rejects go to two separate append-only tables, one folder per day of arrival. A
+micro-batch is a part of its days, named by stream and number. Replayed after a
+restart, it supersedes itself, so a restart neither loses nor repeats a row. Parts
+are merged now and then, so readers list few folders however long a stream runs.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ RESPONSES = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("segment", T.StringType()),
     T.StructField("predicted_future_spend", T.StringType()),
-    T.StructField("epoch", T.StringType()),
+    T.StructField("day", T.StringType()),
 ])
 
 REJECTS = T.StructType([
@@ -37,18 +38,18 @@ REJECTS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("valid", T.BooleanType()),
     T.StructField("reason", T.StringType()),
-    T.StructField("epoch", T.StringType()),
+    T.StructField("day", T.StringType()),
 ])
 
 
 def response_log(spark: SparkSession, path: str) -> LoadLog:
-    """The append-only table of responses, keyed by micro-batch."""
-    return LoadLog(spark, path, "epoch", RESPONSES)
+    """The append-only table of responses by day of arrival."""
+    return LoadLog(spark, path, "day", RESPONSES)
 
 
 def reject_log(spark: SparkSession, path: str) -> LoadLog:
-    """The append-only table of rejected requests with their reason, keyed by micro-batch."""
-    return LoadLog(spark, path, "epoch", REJECTS)
+    """The append-only table of rejected requests with their reason, by day of arrival."""
+    return LoadLog(spark, path, "day", REJECTS)
 
 
 def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
@@ -62,9 +63,9 @@ def _score(segment_model: PipelineModel, spend_model: PipelineModel,
            responses: LoadLog, rejects: LoadLog, stream: str):
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
         answered, rejected = score_requests(batch, segment_model, spend_model)
-        key = f"{stream}-{epoch_id}"
-        responses.append(answered.withColumn("epoch", F.lit(key)), [key])
-        rejects.append(rejected.withColumn("epoch", F.lit(key)), [key])
+        day = F.date_format("received_at", "yyyy-MM-dd")
+        responses.append(answered.withColumn("day", day), part=f"{stream}-{epoch_id}")
+        rejects.append(rejected.withColumn("day", day), part=f"{stream}-{epoch_id}")
     return each_batch
 
 
@@ -81,8 +82,8 @@ def start_scoring(spark: SparkSession, landing: str, segment_model: PipelineMode
 
 
 def read_responses(spark: SparkSession, responses: str) -> DataFrame:
-    """All responses written so far, without the micro-batch column."""
-    return response_log(spark, responses).read().drop("epoch")
+    """All responses written so far, without the column that names their folder."""
+    return response_log(spark, responses).read().drop("day")
 
 
 def run_scoring(spark: SparkSession, landing: str, segment_model: PipelineModel,

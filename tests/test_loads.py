@@ -1,8 +1,9 @@
 """Append-only load tables: newest load per value wins, resets hide older loads."""
 
+import pytest
 from pyspark.sql import types as T
 
-from basketlens.sources.loads import LoadLog
+from basketlens.sources.loads import LoadLog, MergedMeanwhileError
 
 SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("batch_name", T.StringType())])
 
@@ -41,7 +42,7 @@ def test_uncommitted_load_is_invisible(spark, scratch):
     log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
     log.append(spark.createDataFrame([(1, "a")], SCHEMA))
     # A load folder without its marker, as a failed write would leave it.
-    spark.createDataFrame([(9, "a")], SCHEMA).write.partitionBy("batch_name").parquet(f"{scratch}/t/load=0000000002")
+    spark.createDataFrame([(9, "a")], SCHEMA).write.partitionBy("batch_name").parquet(f"{scratch}/t/volume=0/load=0000000002")
     assert rows(log.read()) == [(1, "a")]
     log.append(spark.createDataFrame([(5, "a")], SCHEMA))
     assert rows(log.read()) == [(5, "a")]
@@ -71,3 +72,55 @@ def test_derived_table_is_committed_with_its_load(spark, scratch):
     log.append(spark.createDataFrame([(7, "b")], SCHEMA), derived=double)
     assert rows(log.read()) == [(1, "a"), (7, "b")]
     assert rows(log.read("double", SCHEMA)) == [(2, "a"), (14, "b")]
+
+
+def test_merged_parts_stay_in_few_folders(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA, merge_after=4)
+    double = {"double": lambda df: df.selectExpr("x * 2 AS x", "batch_name")}
+    log.append(spark.createDataFrame([(-1, "old")], SCHEMA), derived=double)
+    for step in range(13):
+        load = spark.createDataFrame([(step, "a"), (step, "b")], SCHEMA)
+        log.append(load, part=f"stream-{step}", derived=double)
+        log.append(load, part=f"stream-{step}", derived=double)  # repeated after a restart
+        assert len(log.current_paths()) <= 1 + 2 * 4
+    expected = [(-1, "old"), *((step, value) for step in range(13) for value in "ab")]
+    assert rows(log.read()) == sorted(expected)
+    assert rows(log.read("double", SCHEMA)) == sorted((2 * x, value) for x, value in expected)
+    # A whole load still replaces all parts, and a reset everything.
+    log.append(spark.createDataFrame([(5, "a")], SCHEMA), derived=double)
+    assert rows(log.read().where("batch_name <> 'b'")) == [(-1, "old"), (5, "a")]
+    log.append(spark.createDataFrame([(6, "c")], SCHEMA), reset=True, derived=double)
+    assert rows(log.read()) == [(6, "c")]
+
+
+def test_stopped_merge_changes_nothing(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    for part in ("p-1", "p-2", "q-1"):
+        log.append(spark.createDataFrame([(1, "a")], SCHEMA), part=part)
+
+    def stopped(df):
+        raise KeyboardInterrupt
+
+    for _ in range(2):
+        try:
+            log.merge({"double": stopped})
+        except KeyboardInterrupt:
+            pass
+        assert log.read().count() == 3
+    log.append(spark.createDataFrame([(1, "a")], SCHEMA), part="q-2")
+    log.merge()
+    assert log.read().count() == 4 and len(log.current_paths()) == 1
+
+
+def test_load_written_during_a_merge_is_refused(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    log.append(spark.createDataFrame([(1, "a")], SCHEMA))
+
+    def merging(df):
+        log.merge()
+        return df
+
+    with pytest.raises(MergedMeanwhileError):
+        log.append(spark.createDataFrame([(2, "b")], SCHEMA), derived={"copy": merging})
+    log.append(spark.createDataFrame([(2, "b")], SCHEMA))
+    assert rows(log.read()) == [(1, "a"), (2, "b")]
