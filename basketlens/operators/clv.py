@@ -122,8 +122,7 @@ def backtest_rows(clean: DataFrame, train_fraction: float = BACKTEST_FRACTION,
     times = materialize(purchase_times(clean))
     cutoff = _cutoff(times, fraction)
     earlier = _split_totals(times.where(F.col("invoicedate") <= cutoff), _cutoff(times, train_fraction))
-    training = earlier.where((F.col("monetary") < cap) & (F.col("target_monetary") < cap))
-    return training, _split_totals(times, cutoff).fillna(0.0, subset=["target_monetary"])
+    return _for_training(earlier, False, cap), _split_totals(times, cutoff).fillna(0.0, subset=["target_monetary"])
 
 
 def clv_features(clean: DataFrame, fraction: float = CUTOFF_FRACTION) -> DataFrame:
@@ -144,7 +143,16 @@ def clv_training_set(clean: DataFrame, keep_lapsed: bool = False,
                      fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP,
                      frequency: str = "lines") -> DataFrame:
     """Training rows: production rule by default, notebook rule with ``keep_lapsed``."""
-    rows = features_and_target(clean, fraction, frequency)
+    return _for_training(features_and_target(clean, fraction, frequency), keep_lapsed, cap)
+
+
+def training_set_from_totals(totals: DataFrame, fraction: float = CUTOFF_FRACTION, cap: float = SPEND_CAP) -> DataFrame:
+    """The production training rows from stored invoice totals instead of the lines."""
+    return _for_training(_split_totals(totals, _cutoff(totals, fraction)), False, cap)
+
+
+def _for_training(rows: DataFrame, keep_lapsed: bool, cap: float) -> DataFrame:
+    """Without spend outliers, and without lapsed customers unless they are to be kept."""
     if keep_lapsed:
         rows = rows.fillna(0.0, subset=["target_monetary"])
     # A null target (lapsed, production rule) fails the comparison and is dropped.

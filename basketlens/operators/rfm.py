@@ -23,6 +23,16 @@ from basketlens.functions import elapsed_days, line_amount
 from basketlens.session import materialize
 
 
+def invoice_totals(clean: DataFrame) -> DataFrame:
+    """Clean lines reduced to one row per (batch, customer, invoice, time) with their number and exact amount.
+
+    Several times smaller than the lines, this serves RFM and the training rows of the
+    spend model alike. Lines of one invoice may have several times and come in several batches.
+    """
+    return (clean.groupBy("batch_name", "customerid", "invoiceno", "invoicedate")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(line_amount()).cast("decimal(38,6)").alias("amount")))
+
+
 def customer_totals(clean: DataFrame) -> DataFrame:
     """Per customer (null = anonymous lines): last purchase, distinct invoices, spend."""
     return clean.groupBy("customerid").agg(
@@ -55,15 +65,15 @@ def customer_rfm_unrounded(clean: DataFrame) -> DataFrame:
     return customer_rfm(clean, scale=None).select("customerid", "frequency", "recency", "monetary")
 
 
-def rfm_from_invoice_totals(totals: DataFrame, scale: int | None = 2) -> DataFrame:
-    """RFM from stored per-(batch, customer, invoice) totals instead of the lines.
-
-    An invoice whose lines came in several batches has one row per batch, so
-    invoices are still counted distinctly.
-    """
-    per_customer = totals.groupBy("customerid").agg(
-        F.max("last_time").alias("last_time"),
+def totals_of_customers(totals: DataFrame) -> DataFrame:
+    """``customer_totals`` from ``invoice_totals`` instead of the lines."""
+    return totals.groupBy("customerid").agg(
+        F.max("invoicedate").alias("last_time"),
         F.countDistinct("invoiceno").alias("frequency"),
-        F.sum("spend").alias("spend"),
+        F.sum("amount").cast("decimal(38,6)").alias("spend"),
     )
-    return rfm_from_totals(materialize(per_customer), scale)
+
+
+def rfm_from_invoice_totals(totals: DataFrame, scale: int | None = 2) -> DataFrame:
+    """RFM from ``invoice_totals`` instead of the lines."""
+    return rfm_from_totals(materialize(totals_of_customers(totals)), scale)

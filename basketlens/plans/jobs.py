@@ -55,7 +55,7 @@ def _current_rfm(warehouse: Warehouse) -> DataFrame:
 
 def _fit_and_save(warehouse: Warehouse, rfm_rows: DataFrame) -> None:
     segment_model = segmentation.fit_segment_model(rfm_rows)
-    training = materialize(clv.clv_training_set(warehouse.transactions()))
+    training = materialize(clv.training_set_from_totals(warehouse.invoice_totals()))
     spend_model = forest.fit_spend_model(training)
     save_model(warehouse, "segments", segment_model)
     save_model(warehouse, "clv", spend_model)

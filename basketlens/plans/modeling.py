@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import forest, profiling, segmentation
-from basketlens.operators.clv import backtest_rows, clv_training_set
+from basketlens.operators.clv import backtest_rows, clv_training_set, training_set_from_totals
+from basketlens.operators.rfm import invoice_totals, rfm_from_invoice_totals
 from basketlens.plans.features import (
     CLV_TRAINING_WITH_LAPSED_CTE_SQL,
     RFM_CTE_SQL,
@@ -138,33 +139,32 @@ def score_customers(segment_model: PipelineModel, spend_model: PipelineModel,
         "customerid", "segment", F.col("predicted_spend").cast("double"))
 
 
-def fit_models(spark: SparkSession, clean: DataFrame, rfm: DataFrame) -> tuple[PipelineModel, PipelineModel]:
-    """Fit the segmentation on ``rfm`` and the spend forest on the production training rows."""
+def read_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's lines, read once and reduced to invoice totals, from which all else is derived."""
+    return materialize(invoice_totals(clean_invoice_lines(spark, folder)))
+
+
+def fit_models(totals: DataFrame) -> tuple[DataFrame, PipelineModel, PipelineModel]:
+    """RFM of the invoice totals, the segmentation fitted on it, and the spend forest on the production training rows."""
+    rfm = rfm_from_invoice_totals(totals)
     segment_model = segmentation.fit_segment_model(rfm)
-    spend_model = forest.fit_spend_model(materialize(clv_training_set(clean)))
-    return segment_model, spend_model
+    spend_model = forest.fit_spend_model(materialize(training_set_from_totals(totals)))
+    return rfm, segment_model, spend_model
 
 
 def customer_insights_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit both models on the folder's lines, score every RFM customer, replace the insights."""
-    clean = clean_invoice_lines(spark, folder)
-    rfm = rfm_table(spark, folder)
-    segment_model, spend_model = fit_models(spark, clean, rfm)
+    totals = read_invoice_totals(spark, folder)
+    rfm, segment_model, spend_model = fit_models(totals)
     warehouse = Warehouse(spark, fresh_dir(spark, "customer-insights"))
-    return warehouse.replace_insights(score_customers(segment_model, spend_model, rfm),
-                                      _last_day(clean)).drop("run_date")
-
-
-def _last_day(clean: DataFrame):
-    return clean.agg(F.to_date(F.max("invoicedate"))).collect()[0][0]
+    last_day = totals.agg(F.to_date(F.max("invoicedate"))).first()[0]
+    return warehouse.replace_insights(score_customers(segment_model, spend_model, rfm), last_day).drop("run_date")
 
 
 def score_with_saved_models_table(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save both models in one job, then load them in a separate job and score RFM."""
     warehouse = Warehouse(spark, fresh_dir(spark, "saved-models"))
-    clean = clean_invoice_lines(spark, folder)
-    rfm = rfm_table(spark, folder)
-    segment_model, spend_model = fit_models(spark, clean, rfm)
+    rfm, segment_model, spend_model = fit_models(read_invoice_totals(spark, folder))
     save_model(warehouse, "segments", segment_model)
     save_model(warehouse, "clv", spend_model)
     return score_saved(spark, warehouse, rfm)

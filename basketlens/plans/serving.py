@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens import schemas
 from basketlens.operators import requests as req
-from basketlens.plans.features import clean_invoice_lines, rfm_table
-from basketlens.plans.modeling import fit_models
+from basketlens.plans.modeling import fit_models, read_invoice_totals
 from basketlens.session import fresh_dir
 from basketlens.sources.files import read_table
 
@@ -29,8 +28,7 @@ def validate_requests_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_requests_table(spark: SparkSession, folder: str) -> DataFrame:
     """Segment and formatted predicted spend for every valid logged request."""
-    segment_model, spend_model = fit_models(spark, clean_invoice_lines(spark, folder),
-                                            rfm_table(spark, folder))
+    _, segment_model, spend_model = fit_models(read_invoice_totals(spark, folder))
     responses, rejects = req.score_requests(read_requests(spark, folder), segment_model, spend_model)
     out = fresh_dir(spark, "score-requests")
     rejects.write.parquet(f"{out}/rejects")

@@ -1,14 +1,17 @@
 """The folder of tables the jobs keep between runs.
 
-Layout under ``root``::
-
-    transactions/volume=<v>/load=<n>/batch_name=<batch>/   clean lines; the newest load of a batch wins
-    transactions/volume=<v>/load=<n>/table=invoice_totals/  the same load per (customer, invoice): last time, spend
-    rfm_data/v<n>-.../                          RFM snapshots, the newest committed one is current
-    customer_insights/volume=<v>/load=<n>/run_date=<d>/    scored customers; a bootstrap or weekly load
-                                                replaces all, a daily load adds or replaces its date
-    insights_history/volume=<v>/load=<n>/run_date=<d>/     every daily snapshot; only its own date replaces one
-    quarantine/volume=<v>/load=<n>/batch_name=<batch>/     dropped lines as they arrived, with the reason
+Under ``root`` lie four tables made of loads (see ``sources.loads``), each in folders per value::
+
+    transactions/        clean lines by batch_name; the newest load of a batch wins. Beside them
+                         invoice_totals, the same loads per (customer, invoice, time)
+    quarantine/          dropped lines by batch_name, as they arrived, with the reason
+    customer_insights/   scored customers by run_date; a bootstrap or weekly load replaces all,
+                         a daily load adds or replaces its date
+    insights_history/    every daily snapshot by run_date; only its own date replaces one
+
+and versioned snapshots, of which the newest committed one is current::
+
+    rfm_data/v<n>-.../, customer_totals/v<n>-.../
     models/segments/v<n>-.../, models/clv/v<n>-.../   fitted PipelineModels
 
 Nothing is deleted or rewritten: loads and versions are new folders, visible
@@ -27,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens import schemas
-from basketlens.functions import line_amount
+from basketlens.operators.rfm import invoice_totals, totals_of_customers
 from basketlens.session import materialize
 from basketlens.sources.loads import FileSystem, LoadLog
 
@@ -37,24 +40,18 @@ INSIGHT_SNAPSHOTS = T.StructType([*schemas.CUSTOMER_INSIGHTS.fields, T.StructFie
 # Dropped lines as they arrived, with the reason.
 QUARANTINE = T.StructType([*schemas.INVOICE_LINES.fields, T.StructField("outcome", T.StringType())])
 
-# Per batch, customer (null for anonymous lines) and invoice: last time and exact spend.
+# Per batch, customer (null for anonymous lines), invoice and time: number and exact amount of the lines.
 INVOICE_TOTALS = T.StructType([
     T.StructField("customerid", T.LongType()),
     T.StructField("invoiceno", T.IntegerType()),
-    T.StructField("last_time", T.TimestampNTZType()),
-    T.StructField("spend", T.DecimalType(38, 6)),
+    T.StructField("invoicedate", T.TimestampNTZType()),
+    T.StructField("lines", T.LongType()),
+    T.StructField("amount", T.DecimalType(38, 6)),
     T.StructField("batch_name", T.StringType()),
 ])
 
-
-def invoice_totals(clean: DataFrame) -> DataFrame:
-    """Clean lines reduced to one row per (batch, customer, invoice)."""
-    return (clean.groupBy("batch_name", "customerid", "invoiceno")
-            .agg(F.max("invoicedate").alias("last_time"),
-                 F.sum(line_amount()).cast("decimal(38,6)").alias("spend"))
-            .select(*INVOICE_TOTALS.fieldNames()))
-
 COMMIT_MARKER = "_COMMITTED"
+NOTE = "_NOTE-"
 
 
 class ModelNotFoundError(RuntimeError):
@@ -104,13 +101,15 @@ class Warehouse:
                 return candidate
         return None
 
-    def publish(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
-        """Write ``df`` as a new committed version of table ``name``; returns its folder."""
+    def publish(self, name: str, df: DataFrame, partition_by: str | None = None, note: str | None = None) -> str:
+        """Write ``df`` as a new committed version of table ``name``, with a short ``note``; returns its folder."""
         path = self.new_version(name)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
+        if note is not None:
+            self.fs.touch(f"{path}/{NOTE}{note}")
         self._mark_committed(path)
         return path
 
@@ -153,6 +152,25 @@ class Warehouse:
     def invoice_totals(self) -> DataFrame:
         return self.lines.read("invoice_totals", INVOICE_TOTALS)
 
+    def add_part(self, clean: DataFrame, batches: list[str], part: str) -> DataFrame:
+        """Store a part of some batches and return the totals of every customer.
+
+        Totals are kept per customer, and only those in the new lines are worked out anew. They
+        note the load they stand at; after any other load, all customers are worked out again.
+        """
+        before = self.lines.position()
+        touched = materialize(clean.select("customerid").distinct())
+        self.load_batches(clean, batches, part=part)
+        totals, known = self.invoice_totals(), self.latest_version("customer_totals")
+        if known is not None and self.exists(f"{known}/{NOTE}{before}"):
+            same = F.col("customerid").eqNullSafe(F.col("touched"))
+            touched = touched.withColumnRenamed("customerid", "touched")
+            now = (self.spark.read.parquet(known).join(touched, same, "left_anti")
+                   .unionByName(totals_of_customers(totals.join(touched, same, "left_semi"))))
+        else:
+            now = totals_of_customers(totals)
+        return self.spark.read.parquet(self.publish("customer_totals", now, note=self.lines.position()))
+
     # -- customer insights --
 
     def replace_insights(self, scored: DataFrame, run_date) -> DataFrame:

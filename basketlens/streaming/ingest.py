@@ -3,7 +3,7 @@
 Batches land as files in a folder, each in any number of files. A micro-batch takes
 files up to a size, cleans their lines, adds them to their batches as one part, and
 publishes a fresh RFM table, because a new anchor can change every customer's
-recency. There is no watermark: late lines count like any other. Progress is
+recency. Only customers with new lines are summed up again. There is no watermark: late lines count like any other. Progress is
 checkpointed; a part is named by stream and micro-batch, so one replayed after a
 restart supersedes itself and nothing else.
 """
@@ -37,8 +37,8 @@ def _ingest(warehouse: Warehouse, stream: str):
         names = [r[0] for r in batch.select("batch_name").distinct().collect()]
         if not names:
             return
-        warehouse.load_batches(clean_lines(batch), names, part=f"{stream}-{epoch_id}")
-        warehouse.publish("rfm_data", rfm.rfm_from_invoice_totals(warehouse.invoice_totals()))
+        totals = warehouse.add_part(clean_lines(batch), names, f"{stream}-{epoch_id}")
+        warehouse.publish("rfm_data", rfm.rfm_from_totals(totals))
     return each_batch
 
 

@@ -84,3 +84,18 @@ def test_second_scoring_stream_adds_its_responses(spark, scratch, models):
     once = run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-1").count()
     assert once == run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-1").count()
     assert 2 * once == run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-2").count()
+
+
+def test_ingest_notices_loads_of_other_jobs(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    land(lines.where("batch_name = 'past'"), f"{scratch}/landing/past")
+    run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint")
+    # A batch job takes customer 5 out of the history, whom the next files don't mention.
+    history = lines.where("batch_name = 'past' AND customerid <> 5")
+    warehouse.load_batches(clean_lines(history), ["past"])
+    for day in ("2022-02-03", "2022-02-04"):
+        land(lines.where(F.col("batch_name") == day), f"{scratch}/landing/{day}")
+        final = run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint")
+    expected = rfm.customer_rfm(clean_lines(history.unionByName(lines.where("batch_name <> 'past'"))))
+    assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
