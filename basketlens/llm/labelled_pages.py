@@ -39,3 +39,16 @@ PAGES += [
     for main, name, tag in (("article", "article", "div"), ("div", "content", "section"), ("main", "post", "aside"),
                             ("div", "main", "form"), ("article", "entry", "nav"))
 ]
+
+#: What notices, footers and adverts say, also where no class name tells what they are.
+SAID = ["© 2020 w w w", "copyright w w", "w w all rights reserved", "w w cookies w w w", "w w consent w w", "privacy policy w",
+        "w terms of use w", "subscribe w w w w", "w newsletter w w", "sign up w w w", "w sign in w w", "advertisement", "sponsored w w w"]
+
+PAGES += [
+    f"""<body y=0><div y=1><h1>{SHORT}</h1><p>{LONG}{said}{LONG * 2}</p><p>{LONG}</p><p>{SHORT}</p></div>
+    <div y=0><p>{said}</p></div><div y=0>{said}</div></body>"""
+    for said in SAID
+]
+
+# Within the main text, such words belong to it.
+PAGES += [f"<body y=0><article y=1><p>{LONG}</p><p>{said}</p><p>{said}</p></article></body>" for said in SAID]

@@ -28,9 +28,15 @@ from basketlens.llm.chunks import text_chunks, texts_of
 from basketlens.llm.labelled_pages import PAGES
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>?",
+                    r"|<(/?)([A-Za-z][A-Za-z0-9-]*)((?:[^<>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>?|<[!?][^>]*>?",
                     re.DOTALL | re.IGNORECASE)
-ATTRIBUTE = re.compile(r"\b(class|id|role|y)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+#: Labels of training pages; other pages are not searched for them.
+LABEL = re.compile(r"(?<![\w-])y=([01])")
+#: What texts around the main text say. In a long text such words mean little.
+CUES = re.compile(r"(?P<rights>©|copyright|all rights reserved)|(?P<cookies>\bcookies?\b|\bconsent\b)|(?P<terms>privacy policy|"
+                  r"terms of (?:use|service))|(?P<join>\bsubscribe\b|newsletter|\bsign (?:up|in)\b)|(?P<ad>advertisement|sponsored)",
+                  re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,20 +52,18 @@ ENDS = {"li": {"li"}, "p": {"p"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr":
 class Element:
     """A block-level element: its features, place in the tree and running text length."""
 
-    __slots__ = ("chars", "features", "label", "linked", "parent", "tag")
+    __slots__ = ("chars", "cues", "features", "label", "linked", "parent", "tag")
 
     def __init__(self, tag: str, parent: int, attributes: str = ""):
         self.tag, self.parent, self.label = tag, parent, None
         self.chars = self.linked = 0
+        self.cues: set[str] = set()
         self.features = ["tag " + tag]
-        for name, *values in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
-            if name.lower() == "y":
-                self.label = int(max(values))
-            else:
-                self.features += ["word " + w for w in re.findall(r"[a-z]+", max(values).lower())]
+        for values in ATTRIBUTE.findall(attributes) if "=" in attributes else ():
+            self.features += ["word " + w for w in re.findall(r"[a-z]+", max(values).lower())]
 
 
-def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+def read_page(page: str, labelled: bool = False) -> tuple[list[Element], list[tuple[int, str]]]:
     """Elements in page order, parents first, and the text blocks, each with its element."""
     elements, blocks = [Element("page", -1)], []
     open_, links, pieces, at = [0], 0, [], 0
@@ -76,6 +80,7 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             pieces.append(text)
             elements[open_[-1]].chars += len(text)
             elements[open_[-1]].linked += len(text) * (links > 0)
+            elements[open_[-1]].cues.update(cue.lastgroup for cue in CUES.finditer(text))
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
@@ -98,12 +103,15 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             open_.pop()
         if tag not in EMPTY:
             elements.append(Element(tag, open_[-1], found[4]))
+            if labelled and (label := LABEL.search(found[4])):
+                elements[-1].label = int(label[1])
             open_.append(len(elements) - 1)
     pieces.append(page[at:])
     close_block()
     for e in elements:
         if e.chars:
             e.features += [f"length {min(e.chars // 40, 2)}", f"links {round(2 * e.linked / e.chars)}"]
+            e.features += [f"says {cue} {min(e.chars // 150, 1)}" for cue in e.cues]
     return elements, blocks
 
 
@@ -115,7 +123,7 @@ class TreeModel:
         labels: Counter[int] = Counter()
         pairs = {top: [[smoothing, smoothing], [smoothing, smoothing]] for top in (False, True)}
         for page in pages:
-            elements, _ = read_page(page)
+            elements, _ = read_page(page, labelled=True)
             for e in elements:
                 if e.label is None:
                     e.label = elements[e.parent].label if e.parent >= 0 else 0

@@ -222,13 +222,19 @@ _MEMBER = ("node", "n", "place", "component", "far")
 
 def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION) -> DataFrame:
     """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``."""
-    # One shuffle by region serves the removal of repeats and the search for a set of like size.
-    by_size = Window.partitionBy("region").orderBy("n")
-    members = materialize(
-        sets.select("node", "n", F.posexplode("regions").alias("place", "region")).repartition("region").distinct()
-        .withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
-        .where((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
-        .drop("smaller", "larger"))
+    # One shuffle by region serves the removal of repeats and the search for a set of like size. Among
+    # the larger sets, and among the smaller ones, the next in size is the likeliest partner. Only in a
+    # region of two is it known where the shingle stands there.
+    by_size = Window.partitionBy("region").orderBy("n", "node")
+    alone = F.count("*").over(Window.partitionBy("region")) == 2
+    found = (sets.select("node", "n", F.posexplode("regions").alias("place", "region")).repartition("region").distinct()
+             .withColumn("alone", alone))
+    partners = []
+    for beside in (F.lag, F.lead):
+        place = F.when(F.col("alone"), beside("place").over(by_size)).otherwise(0)
+        partners.append(may_link(F.col("n"), F.col("place"), beside("n").over(by_size), place, percent))
+    members = materialize(found.withColumn("partner", F.coalesce(*(F.when(p, True) for p in partners)))
+                          .where("partner").drop("partner", "alone"))
     company = (members.join(members.groupBy("region").agg(F.count("*").alias("size")), "region")
                .groupBy("node").agg(F.sum("size").alias("company")))
     named = materialize(sets.groupBy("node").agg(F.min("source").alias("source"))

@@ -237,3 +237,19 @@ def test_stages_keep_columns_and_empty_tables(spark, docs, tmp_path):
 def test_digest_of_no_spans(docs):
     row = secrets.scan_secrets(docs.where("doc_id = 6")).first()
     assert (row.base_sha256, row.spans) == (hashlib.sha256(b"").hexdigest(), "")
+
+
+STORY = "Plain words of a made-up story that go on for a while and tell what happened to the people there. " * 2
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f'<div data-y="12.5"><p>{STORY}</p></div>', STORY.strip()),
+    (f'<form action="/s?y=abc"><p>a</p></form><article><p>{STORY}</p></article>', STORY.strip()),
+    (f"<article><p title=it's>One.</p><p title='a > b'>{STORY}</p></article>", f"One.\n{STORY.strip()}"),
+    (f'<div class="x1"><p>{STORY}</p><p>{STORY}</p></div><div class="x3"><p>© 2024 The Shop. All rights reserved.</p></div>'
+     '<div class="gdpr-bar"><p>We use cookies to make this site work.</p></div>', f"{STORY.strip()}\n{STORY.strip()}"),
+    (f"<article><h1>On cookies</h1><p>{STORY} They ate cookies.</p><p>All rights reserved.</p></article>",
+     f"On cookies\n{STORY} They ate cookies.\nAll rights reserved.".replace("  ", " ")),
+])
+def test_main_text_of_unusual_markup(page, text):
+    assert main_text.main_text(f"<html><body>{page}</body></html>", main_text.trained_model()) == text
