@@ -48,7 +48,7 @@ PAGES += [
     f"""<body y=0><div y=1><h1>{SHORT}</h1><p>{LONG}{said}{LONG * 2}</p><p>{LONG}</p><p>{SHORT}</p></div>
     <div y=0><p>{said}</p></div><div y=0>{said}</div></body>"""
     for said in SAID
-]
+] * 6  # far more often than within the main text
 
 # Within the main text, such words belong to it.
 PAGES += [f"<body y=0><article y=1><p>{LONG}</p><p>{said}</p><p>{said}</p></article></body>" for said in SAID]

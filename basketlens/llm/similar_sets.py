@@ -14,7 +14,8 @@ Within the regions distances do tell sets apart:
   at most twice the linking distance further away; by the triangle inequality, linked sets then still
   meet. The new regions are split in the same way until they are small or stop shrinking.
 * In small regions, sets are compared unless their distances to a common pivot differ too much, or
-  the region's shingle stands so late in both orders that too few can be shared from there on.
+  the region's shingle stands so late in both orders that too few can be shared from there on, or
+  they share too few of their rare shingles. Only then are their texts read again.
 
 How common a shingle is comes from counts of hash slots over all documents. They only order the
 shingles; a slot shared by chance costs time, not links.
@@ -152,14 +153,38 @@ def common(left: pa.Array, right: pa.Array) -> pa.Array:
                                         assume_unique=True)) for a, b in zip(left, right)], pa.int64())
 
 
-def measure(pairs: DataFrame, unique: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with their number of ``shared`` and of ``all`` shingles."""
-    a, b = (unique.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"))
-            for x in "ab")
+class Measure:
+    """Compares pairs of nodes by their whole sets, read from ``docs`` for the nodes that occur."""
+
+    def __init__(self, docs: DataFrame, sources: DataFrame, width: int):
+        self.docs, self.sources, self.width = docs, sources, width
+
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` (a, b) with their number of ``shared`` and of ``all`` shingles."""
+        pairs = sent_to_all(materialize(pairs.select("a", "b")))
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = materialize(self.sources.join(nodes, "node", "left_semi").select("source"))
+        unique = materialize(shingle_sets(self.docs, wanted, self.width))
+        a, b = (unique.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shingles").alias(f"set_{x}"))
+                for x in "ab")
+        return (a.join(pairs, "a").join(b.join(pairs, "b", "left_semi"), "b").withColumn("shared", common("set_a", "set_b"))
+                .withColumn("all", F.col("n_a") + F.col("n_b") - F.col("shared")).drop("n_a", "n_b", "set_a", "set_b"))
+
+
+def share_enough(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that may be linked, given how many of their rare shingles they share.
+
+    One of the two orders of rare shingles ends first. What the pair shares up to there is a
+    shared region; what it shares later can't be more than the rest of that set.
+    """
     pairs = sent_to_all(materialize(pairs))
-    # Only the sets that some pair names are shuffled.
-    return (a.join(pairs, "a").join(b.join(pairs, "b", "left_semi"), "b").withColumn("shared", common("set_a", "set_b"))
-            .withColumn("all", F.col("n_a") + F.col("n_b") - F.col("shared")).drop("n_a", "n_b", "set_a", "set_b"))
+    a = members.select(F.col("node").alias("a"), "region", F.col("n").alias("n_a"))
+    b = members.select(F.col("node").alias("b"), "region", F.col("n").alias("n_b"))
+    both = a.join(pairs, "a").join(b.join(pairs, "b", "left_semi"), ["b", "region"])
+    rest = F.ceil(percent * F.greatest("n_a", "n_b") / 100) - 1
+    most = F.col("regions") + rest
+    return (both.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("regions"))
+            .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
 
 
 def linked(percent: int) -> Column:
@@ -185,7 +210,7 @@ def open_regions(members: DataFrame) -> DataFrame:
     return members.join(regions, "region")
 
 
-def split_regions(members: DataFrame, unique: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+def split_regions(members: DataFrame, measure: Measure, percent: int) -> tuple[DataFrame, DataFrame]:
     """Voronoi regions of the members of open regions, and the links found on the way.
 
     The new members keep their distance ``far`` to the region's pivot, and ``parent``, the size of the region before.
@@ -196,7 +221,7 @@ def split_regions(members: DataFrame, unique: DataFrame, percent: int) -> tuple[
               .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= PIVOTS)
               .select("region", F.col("node").alias("b")))
     every = members.join(pivots, "region").withColumnRenamed("node", "a")
-    known = materialize(measure(every.select("a", "b").distinct(), unique))
+    known = materialize(measure(every.select("a", "b").distinct()))
     cells = every.join(known, ["a", "b"]).withColumn("far", distance())
     least = F.min("far").over(Window.partitionBy("region", "a"))
     # A margin for rounding in the distances.
@@ -222,24 +247,18 @@ _MEMBER = ("node", "n", "place", "component", "far")
 
 def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION) -> DataFrame:
     """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``."""
-    # One shuffle by region serves the removal of repeats and the search for a set of like size. Among
-    # the larger sets, and among the smaller ones, the next in size is the likeliest partner. Only in a
-    # region of two is it known where the shingle stands there.
-    by_size = Window.partitionBy("region").orderBy("n", "node")
-    alone = F.count("*").over(Window.partitionBy("region")) == 2
-    found = (sets.select("node", "n", F.posexplode("regions").alias("place", "region")).repartition("region").distinct()
-             .withColumn("alone", alone))
-    partners = []
-    for beside in (F.lag, F.lead):
-        place = F.when(F.col("alone"), beside("place").over(by_size)).otherwise(0)
-        partners.append(may_link(F.col("n"), F.col("place"), beside("n").over(by_size), place, percent))
-    members = materialize(found.withColumn("partner", F.coalesce(*(F.when(p, True) for p in partners)))
-                          .where("partner").drop("partner", "alone"))
+    # One shuffle by region serves the removal of repeats and the search for a set of like size.
+    by_size = Window.partitionBy("region").orderBy("n")
+    rare = materialize(
+        sets.select("node", "n", F.posexplode("regions").alias("place", "region")).repartition("region").distinct()
+        .withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+        .where((100 * F.col("smaller") >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.col("larger")))
+        .drop("smaller", "larger"))
+    members = rare
     company = (members.join(members.groupBy("region").agg(F.count("*").alias("size")), "region")
                .groupBy("node").agg(F.sum("size").alias("company")))
-    named = materialize(sets.groupBy("node").agg(F.min("source").alias("source"))
-                        .join(company, "node", "left_semi").select("source"))
-    unique = materialize(shingle_sets(docs, named, width))
+    sources = materialize(sets.groupBy("node").agg(F.min("source").alias("source")).join(company, "node", "left_semi"))
+    measure = Measure(docs, sources, width)
 
     ranked = members.join(company, "node").select("region", "node", F.struct("company", "node", "n", "place").alias("rank"))
     pivots = ranked.groupBy("region").agg(F.max("rank").alias("pivot"))
@@ -247,7 +266,7 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
                .where(may_link(F.col("rank.n"), F.col("rank.place"), F.col("pivot.n"), F.col("pivot.place"), percent))
                .groupBy("node").agg(F.max("pivot").alias("pivot"))
                .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a <> b"))
-    links = materialize(measure(nearest, unique).where(linked(percent)).select("a", "b"))
+    links = materialize(measure(share_enough(nearest, rare, percent)).where(linked(percent)).select("a", "b"))
     members = members.withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
     while True:
         groups = connected_components(links)
@@ -256,12 +275,12 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
             .withColumn("component", F.coalesce("component", "node"))))
         # A region that a split has hardly made smaller is compared as it is.
         done = (F.col("others") <= small) | F.coalesce(F.col("total") > 0.9 * F.col("parent"), F.lit(False))
-        met = measure(pairs_within(members.where(done), percent), unique).where(linked(percent)).select("a", "b")
+        met = measure(share_enough(pairs_within(members.where(done), percent), rare, percent)).where(linked(percent)).select("a", "b")
         links = links.unionByName(materialize(met))
         members = members.where(~done)
         if members.isEmpty():
             return connected_components(links)
-        members, more = split_regions(members, unique, percent)
+        members, more = split_regions(members, measure, percent)
         links = links.unionByName(more)
 
 
