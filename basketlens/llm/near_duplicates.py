@@ -3,19 +3,20 @@
 Each distinct shingle of a text sends out arrivals of a Poisson process, all at one
 rate however often it occurs; every register of the signature keeps the shingle
 that arrives first. Two registers agree with a probability equal to the Jaccard
-similarity of the shingle sets, by which links are judged as well. A shingle stops once its next arrival comes after the
-latest register, so long texts cost about one arrival per shingle.
-
-Texts with the same words are one node from the start. Nodes that agree on a band
-are compared with the bucket's hub, the member with most company over all its
-buckets; at first each node only with the best of its hubs, so that a group of near
-copies needs one comparison per member and no pairs among them. Buckets left with
-unconnected members go on with a few hubs per pass until a pass adds no link. Pairs whose
-signatures agree far less than the threshold asks for are dropped; of the others,
-only links whose exact Jaccard similarity of shingle sets reaches it count.
-
-Null text has no words; texts without words are copies of each other. A class is
-named by its least doc_id. Tables without rows stay so.
+similarity of the shingle sets, by which links are judged as well. A shingle stops
+once its next arrival comes after the latest register, so long texts cost about one
+arrival per shingle.
+
+Texts with equal sets are one node from the start. Each node is compared with one
+other: of the nodes that agree with it on a band, the one with most company over all
+its buckets. So a group of near copies needs one comparison per member and no pairs
+among them. Links between the groups found so are completed by an exact join on rare
+shingles, so that none depends on chance or on the size of a bucket: pages of one
+template, each a little too different from the others, still find their true copies.
+
+Null text has no words; texts without words are copies of each other. Repeated rows
+stay. A class is named by its least doc_id (null if it has none). Very long texts make
+long sets, one of which must fit in a task. Tables without rows stay so.
 """
 
 from __future__ import annotations
@@ -24,31 +25,28 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
 
 from basketlens.llm.chunks import text_chunks, texts_of
-from basketlens.llm.components import connected_components
-from basketlens.llm.documents import read_documents, unused_name
-from basketlens.llm.shingles import distinct_shingles, mix, text_key, words_of
+from basketlens.llm.documents import read_documents, source_of, unused_name
+from basketlens.llm.shingles import SHINGLE_WORDS, mix
+from basketlens.llm.similar_sets import count_levels, group_sets, packed_shingles, rare_shingles
 from basketlens.session import materialize
 
-SIMILARITY = 0.8
-#: How far the share of equal registers may fall short of the similarity: five deviations.
-TOLERANCE = 0.18
-BANDS = 32
+SIMILARITY_PERCENT = 80
+#: A pair of similarity 0.8 agrees on a band with a chance of 0.998; the exact join finds the others.
+BANDS = 12
 ROWS = 4
-#: Hubs of a bucket that one pass compares with its members, each from another group.
-HUBS = 6
 
 
-def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
-    """One row of ``size`` registers per text; texts without words keep zeros."""
-    shingle, text = distinct_shingles(words)
-    first = np.full(len(words) * size, np.inf)
-    holder = np.zeros(len(words) * size, np.uint64)
-    last = np.full(len(words), np.inf)
+def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
+    """One row of ``size`` registers per set of shingle hashes; empty sets keep zeros."""
+    shingle = np.concatenate([np.zeros(0, np.uint64), *sets])
+    text = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    first = np.full(len(sets) * size, np.inf)
+    holder = np.zeros(len(sets) * size, np.uint64)
+    last = np.full(len(sets), np.inf)
     time = np.zeros(len(shingle))
     turn = 0
     while len(shingle):
@@ -66,129 +64,57 @@ def signatures(words: list[list[bytes]], size: int) -> np.ndarray:
     return holder.reshape(-1, size)
 
 
-def source_of(docs: DataFrame) -> Column:
-    """A hash of doc_id and text, as doc_id alone may be null or repeated."""
-    return F.xxhash64(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+def band_hashes(registers: np.ndarray, bands: int) -> np.ndarray:
+    """One hash per band of each signature."""
+    grouped = registers.reshape(len(registers), bands, registers.shape[1] // bands)
+    hashes = np.broadcast_to(np.arange(bands, dtype=np.uint64), grouped.shape[:2]).copy()
+    for k in range(grouped.shape[2]):
+        hashes = mix(hashes * np.uint64(31) + grouped[:, :, k])
+    return hashes
 
 
-def sketch_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """doc_id, ``source``, the key of its words, a hash per band (none for a text without words) and a byte per register."""
-    schema = pa.schema([("doc_id", pa.int64()), ("source", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64())),
-                        ("registers", pa.binary())])
+def bucket_members(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Each ``node`` (equal for equal sets) with the ``bucket`` of each of its bands."""
+    schema = pa.schema([("node", pa.int64()), ("bucket", pa.int64())])
 
-    def sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in text_chunks(batches):
-            words = [words_of(t) for t in texts_of(batch)]
-            registers = signatures(words, bands * rows)
-            grouped = registers.reshape(len(words), bands, rows)
-            hashes = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(words), bands)).copy()
-            for k in range(rows):
-                hashes = mix(hashes * np.uint64(31) + grouped[:, :, k])
-            full = np.array([bool(w) for w in words])
-            ends = np.r_[0, np.cumsum(full * bands)].astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[full].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"), pa.array([text_key(w) for w in words], pa.int64()), lists,
-                 pa.array([r.tobytes() for r in registers.astype(np.uint8)], pa.binary())], schema=schema)
-
-    return (docs.select(F.col("doc_id").cast("bigint"), source_of(docs).alias("source"), F.col("text").cast("string"))
-            .mapInArrow(sketches, "doc_id bigint, source bigint, node bigint, bands array<bigint>, registers binary"))
-
-
-@F.arrow_udf(LongType())
-def node_of(column: pa.Array) -> pa.Array:
-    """The key of a text's words."""
-    return pa.array([text_key(words_of(t or "")) for t in column.to_pylist()], pa.int64())
-
-
-def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The packed shingle hashes ``shingles`` of each node in ``nodes``, from the text that ``source`` names."""
-
-    @F.arrow_udf("binary")
-    def packed(column: pa.Array) -> pa.Array:
-        out: list[bytes] = []
-        for batch in text_chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
-            words = [words_of(t) for t in texts_of(batch)]
-            hashes, text = distinct_shingles(words)
-            cuts = np.searchsorted(text, np.arange(len(words) + 1))
-            out += [np.sort(hashes[a:b]).tobytes() for a, b in zip(cuts, cuts[1:])]
-        return pa.array(out, pa.binary())
-
-    return (docs.select(F.col("text").cast("string"), source_of(docs).alias("source")).join(nodes, "source")
-            .where(node_of("text") == F.col("node")).dropDuplicates(["node"])
-            .select("node", packed("text").alias("shingles")))
-
-
-@F.arrow_udf(DoubleType())
-def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Share of equal registers of two signatures."""
-    a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) for c in (left, right))
-    return pa.array((a == b).mean(axis=1) if len(left) else [], pa.float64())
-
-
-@F.arrow_udf(DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of two packed sets of hashes."""
-    out = []
-    for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        out.append(both / (len(a) + len(b) - both))
-    return pa.array(out, pa.float64())
-
-
-def link_nodes(docs: DataFrame, sketches: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Nodes (column ``node``) with the least node of their group of near copies (``component``)."""
-    nodes = sketches.groupBy("node").agg(F.min("source").alias("source"), F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
+            fresh = {node: hashes for node, hashes in packed_shingles(texts_of(batch), SHINGLE_WORDS)
+                     if len(hashes) and node not in seen}
+            seen.update(fresh)
+            hashes = band_hashes(signatures(list(fresh.values()), bands * rows), bands)
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(fresh), np.int64), bands)),
+                                              pa.array(hashes.ravel().view(np.int64))], schema=schema)
+
+    # One shuffle by bucket serves the removal of repeats and all sums over buckets.
+    return (docs.select(F.col("text").cast("string")).mapInArrow(members, "node bigint, bucket bigint")
+            .repartition("bucket").distinct())
+
+
+def likely_pairs(members: DataFrame) -> DataFrame:
+    """Each node ``a`` with ``b``, the node with most company among those that share a bucket with it."""
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
-    registers = materialize(sketches.join(company, "node", "left_semi").groupBy("node")
-                            .agg(F.first("registers").alias("registers")))
-    sets = materialize(shingle_sets(docs, nodes.select("source", "node").join(company, "node", "left_semi")))
-    members = members.join(company, "node").select("bucket", "node", F.struct("company", "node").alias("rank"))
-    members = materialize(members)
-
-    by_rank = Window.partitionBy("bucket").orderBy(F.desc("hub"))
-    tested = groups = None
-    while True:
-        grouped = members.withColumn("component", F.col("node"))
-        if groups is not None:
-            grouped = (members.join(groups, "node", "left")
-                       .withColumn("component", F.coalesce("component", "node")))
-        hubs = (grouped.groupBy("bucket", F.col("component").alias("own")).agg(F.max("rank").alias("hub"))
-                .withColumn("place", F.row_number().over(by_rank)).where(F.col("place") <= HUBS))
-        pairs = grouped.join(hubs, "bucket").where("component <> own")
-        if groups is None:
-            pairs = pairs.groupBy("node").agg(F.max("hub").alias("hub"))
-        pairs = pairs.select("node", F.col("hub.node").alias("hub")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["node", "hub"], "left_anti")
-        pairs = materialize(pairs)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        likely = (pairs.join(registers, "node").join(registers.toDF("hub", "others"), "hub")
-                  .where(agreement("registers", "others") >= similarity - TOLERANCE).select("node", "hub"))
-        added = materialize(
-            likely.join(sets, "node").join(sets.toDF("hub", "others"), "hub")
-            .where(jaccard("shingles", "others") >= similarity)
-            .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-        if groups is not None and added.isEmpty():
-            return groups
-        groups = connected_components(added if groups is None else added.unionByName(groups.toDF("a", "b")))
-
-
-def classify_documents(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per document: doc_id, its words' ``node``, ``class_id``, the least doc_id of its near copies, and ``component``.
-
-    ``component`` tells classes apart that have the same doc_id as their least, or none.
+    ranked = members.join(company, "node").select("bucket", "node", F.struct("company", "node").alias("rank"))
+    hubs = ranked.groupBy("bucket").agg(F.max("rank").alias("hub"))
+    return (ranked.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
+            .select(F.col("node").alias("a"), F.col("hub.node").alias("b")).where("a <> b"))
+
+
+def classify_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """One row per document: doc_id, ``source``, ``class_id``, the least doc_id of its near copies, and ``component``.
+
+    ``source`` is a hash of doc_id and text. ``component`` tells classes apart that have the same doc_id as their
+    least, or none.
     """
-    sketches = materialize(sketch_documents(docs))
-    groups = link_nodes(docs, sketches, similarity)
-    rows = (sketches.select("doc_id", "node").join(groups, "node", "left")
+    sets = materialize(rare_shingles(docs, count_levels(docs, SHINGLE_WORDS), SHINGLE_WORDS, percent))
+    groups = group_sets(docs, sets, SHINGLE_WORDS, percent, likely=likely_pairs(bucket_members(docs)))
+    rows = (sets.select("doc_id", "source", "node").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return rows.join(names, "component").select("doc_id", "node", "class_id", "component")
+    return rows.join(names, "component").select("doc_id", "source", "class_id", "component")
 
 
 def near_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,9 +124,9 @@ def near_duplicates_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without near copies, and of each class the one with the least doc_id."""
-    id_, node = unused_name(docs, "id"), unused_name(docs, "node")
+    id_, source = unused_name(docs, "id"), unused_name(docs, "source_hash")
     kept = (classify_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("component").agg(F.first("class_id").alias(id_), F.min("node").alias(node)).drop("component"))
-    return (docs.withColumn(node, node_of(F.col("text").cast("string"))).alias("d")
-            .join(kept.alias("k"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(f"d.{node}") == F.col(f"k.{node}")))
-            .select("d.*").dropDuplicates(["doc_id", node]).drop(node))
+            .groupBy("component").agg(F.first("class_id").alias(id_), F.min("source").alias(source)).drop("component"))
+    return (docs.withColumn(source, source_of(docs)).alias("d")
+            .join(kept.alias("k"), F.col("doc_id").eqNullSafe(F.col(id_)) & (F.col(f"d.{source}") == F.col(f"k.{source}")))
+            .select("d.*").dropDuplicates(["doc_id", source]).drop(source))

@@ -40,8 +40,7 @@ from pyspark.sql.types import LongType
 
 from basketlens.llm.chunks import text_chunks, texts_of
 from basketlens.llm.components import connected_components
-from basketlens.llm.documents import read_documents
-from basketlens.llm.near_duplicates import source_of
+from basketlens.llm.documents import read_documents, source_of
 from basketlens.llm.shingles import distinct_shingles, mix, words_of
 from basketlens.session import materialize
 
@@ -245,8 +244,22 @@ def pairs_within(members: DataFrame, percent: int) -> DataFrame:
 _MEMBER = ("node", "n", "place", "component", "far")
 
 
-def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION) -> DataFrame:
-    """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``."""
+def pivot_pairs(members: DataFrame, company: DataFrame, percent: int) -> DataFrame:
+    """Each node ``a`` with ``b``, the pivot with most company of its regions that it may be linked to."""
+    ranked = members.join(company, "node").select("region", "node", F.struct("company", "node", "n", "place").alias("rank"))
+    pivots = ranked.groupBy("region").agg(F.max("rank").alias("pivot"))
+    return (ranked.join(pivots, "region")
+            .where(may_link(F.col("rank.n"), F.col("rank.place"), F.col("pivot.n"), F.col("pivot.place"), percent))
+            .groupBy("node").agg(F.max("pivot").alias("pivot"))
+            .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a <> b"))
+
+
+def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small: int = SMALL_REGION,
+               *, likely: DataFrame | None = None) -> DataFrame:
+    """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``.
+
+    ``likely`` names pairs (a, b) to compare first; by default, each set and its pivot.
+    """
     # One shuffle by region serves the removal of repeats and the search for a set of like size.
     by_size = Window.partitionBy("region").orderBy("n")
     rare = materialize(
@@ -260,13 +273,9 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
     sources = materialize(sets.groupBy("node").agg(F.min("source").alias("source")).join(company, "node", "left_semi"))
     measure = Measure(docs, sources, width)
 
-    ranked = members.join(company, "node").select("region", "node", F.struct("company", "node", "n", "place").alias("rank"))
-    pivots = ranked.groupBy("region").agg(F.max("rank").alias("pivot"))
-    nearest = (ranked.join(pivots, "region")
-               .where(may_link(F.col("rank.n"), F.col("rank.place"), F.col("pivot.n"), F.col("pivot.place"), percent))
-               .groupBy("node").agg(F.max("pivot").alias("pivot"))
-               .select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).where("a <> b"))
-    links = materialize(measure(share_enough(nearest, rare, percent)).where(linked(percent)).select("a", "b"))
+    if likely is None:
+        likely = pivot_pairs(members, company, percent)
+    links = materialize(measure(share_enough(likely, rare, percent)).where(linked(percent)).select("a", "b"))
     members = members.withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
     while True:
         groups = connected_components(links)

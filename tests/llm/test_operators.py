@@ -88,6 +88,29 @@ def test_copy_with_a_paragraph_repeated_is_near(spark):
     assert [r.class_id for r in classes.collect()] == [1, 1]
 
 
+def test_near_copies_among_pages_of_one_template_equal_brute_force(spark):
+    """Every page shares most words with all others, yet only the planted pairs are near copies."""
+    template = prose(50, 170)
+    texts = []
+    for k in range(150):
+        own = prose(100 + k, 24)
+        texts.append([*template, *own])
+        if k % 3 == 0:
+            changed = [*own[:24 - k % 7], *prose(900 + k, k % 7)]
+            texts.append([*template[:80], "other", *template[81:], *changed])
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    least = list(range(len(texts)))
+    for j in range(len(texts)):
+        for i in range(j):
+            if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j]):
+                a, b = sorted((least[i], least[j]))
+                least = [a if x == b else x for x in least]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    classes = near_duplicates.classify_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert 1 < len(set(least)) < len(texts)
+    assert {r.doc_id: r.class_id for r in classes.collect()} == dict(enumerate(least))
+
+
 def test_different_texts_under_null_and_repeated_ids_are_kept(spark):
     texts = [" ".join(prose(seed, 60)) for seed in range(20, 32)]
     rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)] * 2
