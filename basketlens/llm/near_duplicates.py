@@ -7,9 +7,9 @@ similarity of the shingle sets, by which links are judged as well. A shingle sto
 once its next arrival comes after the latest register, so long texts cost about one
 arrival per shingle.
 
-Texts with equal sets are one node from the start. Each node is compared with one
-other: of the nodes that agree with it on a band, the one with most company over all
-its buckets. So a group of near copies needs one comparison per member and no pairs
+Texts with equal sets are one node from the start. Of the nodes that agree with it on
+a band, each is compared with the one that has most company over all its buckets, and
+of those that share a rare shingle, again with the one that has most company. So a group of near copies needs two comparisons per member and no pairs
 among them. Links between the groups found so are completed by an exact join on rare
 shingles, so that none depends on chance or on the size of a bucket: pages of one
 template, each a little too different from the others, still find their true copies.
@@ -21,17 +21,13 @@ long sets, one of which must fit in a task. Tables without rows stay so.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.chunks import text_chunks, texts_of
 from basketlens.llm.documents import read_documents, source_of, unused_name
 from basketlens.llm.shingles import SHINGLE_WORDS, mix
-from basketlens.llm.similar_sets import count_levels, group_sets, packed_shingles, rare_shingles
+from basketlens.llm.similar_sets import count_levels, group_sets, rare_shingles
 from basketlens.session import materialize
 
 SIMILARITY_PERCENT = 80
@@ -64,36 +60,19 @@ def signatures(sets: list[np.ndarray], size: int) -> np.ndarray:
     return holder.reshape(-1, size)
 
 
-def band_hashes(registers: np.ndarray, bands: int) -> np.ndarray:
-    """One hash per band of each signature."""
-    grouped = registers.reshape(len(registers), bands, registers.shape[1] // bands)
-    hashes = np.broadcast_to(np.arange(bands, dtype=np.uint64), grouped.shape[:2]).copy()
-    for k in range(grouped.shape[2]):
+def band_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    """One row per set of shingle hashes, with a hash for each band of its signature."""
+    grouped = signatures(sets, BANDS * ROWS).reshape(len(sets), BANDS, ROWS)
+    hashes = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS)).copy()
+    for k in range(ROWS):
         hashes = mix(hashes * np.uint64(31) + grouped[:, :, k])
     return hashes
 
 
-def bucket_members(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Each ``node`` (equal for equal sets) with the ``bucket`` of each of its bands."""
-    schema = pa.schema([("node", pa.int64()), ("bucket", pa.int64())])
-
-    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in text_chunks(batches):
-            fresh = {node: hashes for node, hashes in packed_shingles(texts_of(batch), SHINGLE_WORDS)
-                     if len(hashes) and node not in seen}
-            seen.update(fresh)
-            hashes = band_hashes(signatures(list(fresh.values()), bands * rows), bands)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(fresh), np.int64), bands)),
-                                              pa.array(hashes.ravel().view(np.int64))], schema=schema)
-
+def likely_pairs(sets: DataFrame) -> DataFrame:
+    """Each node ``a`` with ``b``, the node with most company among those that share one of its ``buckets``."""
     # One shuffle by bucket serves the removal of repeats and all sums over buckets.
-    return (docs.select(F.col("text").cast("string")).mapInArrow(members, "node bigint, bucket bigint")
-            .repartition("bucket").distinct())
-
-
-def likely_pairs(members: DataFrame) -> DataFrame:
-    """Each node ``a`` with ``b``, the node with most company among those that share a bucket with it."""
+    members = sets.select("node", F.explode("buckets").alias("bucket")).repartition("bucket").distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(sizes, "bucket"))
     company = members.groupBy("node").agg(F.sum("n").alias("company"))
@@ -109,8 +88,8 @@ def classify_documents(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> Da
     ``source`` is a hash of doc_id and text. ``component`` tells classes apart that have the same doc_id as their
     least, or none.
     """
-    sets = materialize(rare_shingles(docs, count_levels(docs, SHINGLE_WORDS), SHINGLE_WORDS, percent))
-    groups = group_sets(docs, sets, SHINGLE_WORDS, percent, likely=likely_pairs(bucket_members(docs)))
+    sets = materialize(rare_shingles(docs, count_levels(docs, SHINGLE_WORDS), SHINGLE_WORDS, percent, band_hashes))
+    groups = group_sets(docs, sets, SHINGLE_WORDS, percent, likely=likely_pairs(sets))
     rows = (sets.select("doc_id", "source", "node").join(groups, "node", "left")
             .withColumn("component", F.coalesce("component", "node")))
     names = rows.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -29,7 +29,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,34 +95,44 @@ def count_levels(docs: DataFrame, width: int) -> np.ndarray:
     return (4 * np.log2(counts + 1.0)).astype(np.uint8)
 
 
-def rare_shingles(docs: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Lists of these lengths, cut from ``values`` in turn."""
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)].astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def rare_shingles(docs: DataFrame, levels: np.ndarray, width: int, percent: int,
+                  sketch: Callable[[list[np.ndarray]], np.ndarray] | None = None) -> DataFrame:
     """Per document: doc_id, ``source``, ``node``, equal for equal sets, ``n`` shingles and the ``regions`` of its set.
 
-    The rarest shingle comes first. A task lists the regions of equal sets once.
+    The rarest shingle comes first. A task lists the regions of equal sets once, and with them the ``buckets``
+    if ``sketch`` is given, which turns sets into one row of bucket numbers each.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("source", pa.int64()), ("node", pa.int64()), ("n", pa.int64()),
-                        ("regions", pa.list_(pa.int64()))])
+                        ("regions", pa.list_(pa.int64())), ("buckets", pa.list_(pa.int64()))])
     held = docs.sparkSession.sparkContext.broadcast(levels)
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in text_chunks(batches):
-            out = []
+            out, fresh = [], []
             for node, hashes in packed_shingles(texts_of(batch), width):
                 n, offered = len(hashes), 0
                 if n and node not in seen:
                     seen.add(node)
+                    fresh.append(hashes)
                     offered = n - -(-percent * n // 100) + 1
                     hashes = hashes[np.lexsort((hashes, held.value[hashes % np.uint64(SLOTS)]))]
                 out.append((node, n, hashes[:offered]))
-            ends = np.cumsum([0, *(len(r[2]) for r in out)]).astype(np.int32)
-            regions = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([r[2] for r in out]).view(np.int64)))
+            lengths = np.array([len(r[2]) for r in out])
+            buckets = sketch(fresh) if sketch else np.zeros((len(fresh), 0), np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("source"),
-                 *(pa.array([r[k] for r in out], schema.types[k + 2]) for k in range(2)), regions], schema=schema)
+                 *(pa.array([r[k] for r in out], schema.types[k + 2]) for k in range(2)),
+                 _lists(lengths, np.concatenate([r[2] for r in out])),
+                 _lists((lengths > 0) * buckets.shape[1], buckets.ravel())], schema=schema)
 
     return (docs.select(F.col("doc_id").cast("bigint"), source_of(docs).alias("source"), F.col("text").cast("string"))
-            .mapInArrow(rows, "doc_id bigint, source bigint, node bigint, n bigint, regions array<bigint>"))
+            .mapInArrow(rows, "doc_id bigint, source bigint, node bigint, n bigint, regions array<bigint>, buckets array<bigint>"))
 
 
 def sent_to_all(keys: DataFrame) -> DataFrame:
@@ -213,6 +223,7 @@ def split_regions(members: DataFrame, measure: Measure, percent: int) -> tuple[D
     """Voronoi regions of the members of open regions, and the links found on the way.
 
     The new members keep their distance ``far`` to the region's pivot, and ``parent``, the size of the region before.
+    ``home`` marks the one region of the nearest pivot, where a set meets all that it may be linked to.
     """
     reach = 1 - percent / 100
     by_hash = Window.partitionBy("region").orderBy(F.xxhash64("node"))
@@ -226,22 +237,23 @@ def split_regions(members: DataFrame, measure: Measure, percent: int) -> tuple[D
     # A margin for rounding in the distances.
     cells = cells.withColumn("least", least).where(F.col("far") <= F.col("least") + 2 * reach + 1e-9)
     cells = cells.select(F.xxhash64("region", "b").alias("region"), F.col("a").alias("node"), "n", "place", "component",
-                         "far", F.col("total").alias("parent"))
+                         "far", F.col("total").alias("parent"), (F.col("home") & (F.col("far") == F.col("least"))).alias("home"))
     return materialize(cells), known.where(linked(percent)).select("a", "b")
 
 
 def pairs_within(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different groups in one region that may be linked."""
+    """Pairs (a, b) of different groups in one region that may be linked, seen from the home of the lesser node."""
     one = members.where("component <> main").select("region", *(F.col(c).alias(f"{c}_a") for c in _MEMBER))
     two = members.select("region", "main", *(F.col(c).alias(f"{c}_b") for c in _MEMBER))
     met = one.join(two, "region").where("component_a <> component_b AND (component_b = main OR node_a < node_b)")
     sizes = may_link(F.col("n_a"), F.col("place_a"), F.col("n_b"), F.col("place_b"), percent)
+    home = F.when(F.col("node_a") < F.col("node_b"), F.col("home_a")).otherwise(F.col("home_b"))
     window = F.abs(F.col("far_a") - F.col("far_b")) <= 1 - percent / 100 + 1e-9
-    return met.where(sizes & window).select(F.least("node_a", "node_b").alias("a"),
+    return met.where(sizes & window & home).select(F.least("node_a", "node_b").alias("a"),
                                             F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
-_MEMBER = ("node", "n", "place", "component", "far")
+_MEMBER = ("node", "n", "place", "component", "far", "home")
 
 
 def pivot_pairs(members: DataFrame, company: DataFrame, percent: int) -> DataFrame:
@@ -258,7 +270,7 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
                *, likely: DataFrame | None = None) -> DataFrame:
     """Nodes of ``sets`` that are linked to others, with the least node they reach as ``component``.
 
-    ``likely`` names pairs (a, b) to compare first; by default, each set and its pivot.
+    Each set is first compared with its pivot, and with those that the pairs (a, b) in ``likely`` give it.
     """
     # One shuffle by region serves the removal of repeats and the search for a set of like size.
     by_size = Window.partitionBy("region").orderBy("n")
@@ -273,10 +285,11 @@ def group_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int, small
     sources = materialize(sets.groupBy("node").agg(F.min("source").alias("source")).join(company, "node", "left_semi"))
     measure = Measure(docs, sources, width)
 
-    if likely is None:
-        likely = pivot_pairs(members, company, percent)
-    links = materialize(measure(share_enough(likely, rare, percent)).where(linked(percent)).select("a", "b"))
-    members = members.withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint"))
+    first = pivot_pairs(members, company, percent)
+    if likely is not None:
+        first = first.unionByName(likely).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = materialize(measure(share_enough(first, rare, percent)).where(linked(percent)).select("a", "b"))
+    members = members.withColumn("far", F.lit(0.0)).withColumn("parent", F.lit(None).cast("bigint")).withColumn("home", F.lit(True))
     while True:
         groups = connected_components(links)
         members = materialize(open_regions(
