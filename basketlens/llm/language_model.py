@@ -1,14 +1,17 @@
 """Score texts with a Brown class bigram model learned from the corpus.
 
-Frequent words, and the endings of all others, are sorted into classes by exchange
-clustering: each moves to the class that raises the likelihood of the class
-bigrams most, until a sweep moves none. A text's probability is the product of
-class transitions and of word emissions; the rarer words' share follows from their
-counts, and words never seen share the mass of words seen once.
-
-Counts cover every training document. Only the most frequent words and the
-clustering's bigram table, both of fixed size, reach the driver; counts of other
-words stay in Spark and meet the documents in a join.
+Every training word gets a class. The most frequent ones are sorted by exchange
+clustering: each moves to the class that raises the likelihood of the class bigrams
+most, until a sweep moves none. Each other word then joins the class in which its
+own neighbours make it likeliest, counted over all its places in the training texts.
+A text's probability is the product of class transitions and of word emissions. Words
+never seen share the mass of words seen once with the same ending, in their class.
+
+Counts cover every training document. Only tables of fixed size reach the driver: the
+most frequent words with their counts and neighbours, and the classes' own tables.
+Counts, neighbours and classes of other words stay in Spark and meet the documents in
+a join. The neighbours of one such word lie in one row, two bytes for each place; as
+FREQUENT_WORDS words are more frequent, that is a small part of the corpus.
 
 Words are the runs between ASCII white space, A-Z in lower case; each text ends with
 one more token. Null text counts as empty. A document without an id trains.
@@ -19,12 +22,13 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from basketlens.llm.chunks import text_chunks, texts_of
 from basketlens.llm.documents import read_documents
@@ -32,16 +36,17 @@ from basketlens.session import materialize
 
 FOLDS, HELD_OUT = 7, 2
 END = "\n"  # no word holds white space
-#: Words whose counts every task knows; the rest are joined.
+#: Words whose counts and classes every task knows; the rest are joined.
 FREQUENT_WORDS = 50_000
-#: Words, then endings, that are clustered one by one.
+#: Words that are exchanged between classes; the others join the classes these form.
 CLUSTERED_WORDS = 1_500
-CLUSTERED_ENDINGS = 500
 ENDING = 2
 CLASSES = 32
 SWEEPS = 8
-#: Distinct pairs that a task adds up before it passes them on.
-HELD_PAIRS = 300_000
+#: Distinct words that a task adds up before it passes them on.
+HELD_WORDS = 300_000
+#: Scores are whole numbers of this part, so that sums don't depend on their order.
+UNIT = 1 << 20
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -65,7 +70,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in text_chunks(batches):
             for tokens in _training_texts(batch):
                 held.update(tokens)
-            if len(held) > HELD_PAIRS:
+            if len(held) > HELD_WORDS:
                 yield pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.string()), pa.array(held.values(), pa.int64())], schema=schema)
                 held.clear()
         yield pa.RecordBatch.from_arrays([pa.array(list(held), pa.string()), pa.array(list(held.values()), pa.int64())],
@@ -74,42 +79,28 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(counted, "word string, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
 
 
-class Items:
-    """Numbers for what is clustered: frequent words, endings of others, and one for all the rest."""
-
-    def __init__(self, words: list[str], endings: list[str]):
-        self.words = {w: i for i, w in enumerate(words)}
-        self.endings = {e: len(words) + i for i, e in enumerate(endings)}
-        self.other = len(words) + len(endings)
-        self.size = self.other + 1
+def numbers_of(texts: list[list[str]], number: dict[str, int]) -> np.ndarray:
+    """The words of all texts in a row by number, after an end token; words without a number get the next free one."""
+    other = len(number)
+    return np.array([number[END], *[number.get(w, other) for t in texts for w in t]])
 
-    def of(self, word: str) -> int:
-        number = self.words.get(word)
-        return self.endings.get(word[-ENDING:], self.other) if number is None else number
 
-
-def count_bigrams(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each item follows each other one; every text is preceded by its end token."""
-    size = items.size
+def count_bigrams(docs: DataFrame, words: list[str]) -> np.ndarray:
+    """How often each word follows each other one, all further words as one; every text is preceded by its end token."""
+    size = len(words) + 1
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
+        number = {w: i for i, w in enumerate(words)}
         total = np.zeros(size * size, np.int64)
         for batch in text_chunks(batches):
-            texts = _training_texts(batch)
-            for word in {w for t in texts for w in t if w not in known}:
-                known[word] = items.of(word)
-            for tokens in texts:
-                row = np.array([known[END], *[known[w] for w in tokens]])
-                np.add.at(total, row[:-1] * size + row[1:], 1)
-            if len(known) > HELD_PAIRS:
-                known.clear()
+            row = numbers_of(_training_texts(batch), number)
+            np.add.at(total, row[:-1] * size + row[1:], 1)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    rows = docs.mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    rows = docs.mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(size * size)
-    table[rows["pair"].to_numpy(np.int64)] = rows["n"].to_numpy(float)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
     return table.reshape(size, size)
 
 
@@ -156,105 +147,190 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return owner
 
 
-@dataclass
-class ClassModel:
-    """What a task needs to score a text: classes, their transitions and the emissions of items."""
+def neighbour_scores(bigrams: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """How much each class gains by a word between two classes: a row per class, a column per pair of neighbours."""
+    member = np.eye(CLASSES)[owner]
+    own = member[:-1]  # further words count as neighbours only; where they belong is yet to be found
+    before, after = member.T @ bigrams[:, :-1] @ own + 0.5, member.T @ bigrams[:-1].T @ own + 0.5
+    before, after = np.log(before / before.sum(0)), np.log(after / after.sum(0))
+    return np.rint(UNIT * (before[:, None] + after[None]).reshape(-1, CLASSES).T).astype(np.int64)
 
-    items: Items
-    owner: np.ndarray
-    transition: np.ndarray  # log10 P(class | class before)
-    emission: np.ndarray  # log10 P(item | class)
 
+def count_neighbours(docs: DataFrame, words: list[str], near: np.ndarray, clustered: int) -> np.ndarray:
+    """For each word from number ``clustered`` on, how often each class stands before it, then after it.
 
-def fit_classes(bigrams: np.ndarray, items: Items, classes: int = CLASSES) -> ClassModel:
-    owner = exchange_classes(bigrams, classes)
-    member = np.eye(classes)[owner]
-    table = member.T @ bigrams @ member + 0.5
-    count = bigrams.sum(0) + 0.5
-    return ClassModel(items, owner, np.log10(table / table.sum(1, keepdims=True)),
-                      np.log10(count / np.bincount(owner, count, classes)[owner]))
+    ``near`` is the class of each word as a neighbour, and at its end that of all further words.
+    """
+    width, size = 2 * CLASSES, len(words) - clustered
+    names = [f"n{k}" for k in range(width)]
+
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {w: i for i, w in enumerate(words)}
+        total = np.zeros(size * width, np.int64)
+        for batch in text_chunks(batches):
+            row = numbers_of(_training_texts(batch), number)
+            at = np.flatnonzero((row >= clustered) & (row < len(words)))  # never an end token, so each has both neighbours
+            np.add.at(total, (row[at] - clustered) * width + near[row[at - 1]], 1)
+            np.add.at(total, (row[at] - clustered) * width + CLASSES + near[row[at + 1]], 1)
+        table = total.reshape(size, width)
+        seen = np.flatnonzero(table.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *[pa.array(c) for c in table[seen].T]], names=["word", *names])
+
+    rows = (docs.mapInArrow(counted, ", ".join(f"{c} bigint" for c in ["word", *names]))
+            .groupBy("word").agg(*[F.sum(c).alias(c) for c in names]).toArrow())
+    table = np.zeros((size, width), np.int64)
+    table[rows["word"].to_numpy()] = np.stack([rows[c].to_numpy() for c in names], 1)
+    return table
+
+
+def class_frequent_words(docs: DataFrame, words: list[str], clustered: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each word, and at the end that of further words as neighbours; and the ``neighbour_scores``."""
+    bigrams = count_bigrams(docs, words[:clustered])
+    owner = exchange_classes(bigrams)
+    scores = neighbour_scores(bigrams, owner)
+    if len(words) <= clustered:
+        return owner, scores
+    near = np.r_[owner[:-1], np.full(len(words) - clustered + 1, owner[-1])]
+    pairs = scores.reshape(CLASSES, CLASSES, CLASSES)
+    # A pair's score is a sum of one part per neighbour; that of class 0 after the word is taken off the first part.
+    parts = np.concatenate([pairs[:, :, 0], pairs[:, 0] - pairs[:, :1, 0]], 1)
+    best = (count_neighbours(docs, words, near, clustered) @ parts.T).argmax(1)
+    return np.r_[owner[:-1], best, owner[-1]], scores
+
+
+def class_rare_words(uses: DataFrame, scores: np.ndarray) -> DataFrame:
+    """Count ``c`` and ``class`` of each word in ``uses``, which has a row per place with the pair of classes around it."""
+    @F.arrow_udf("int")
+    def best(near: pa.Array) -> pa.Array:
+        starts, pairs = near.offsets.to_numpy()[:-1] - near.offsets[0].as_py(), near.flatten().to_numpy()
+        return pa.array(np.stack([np.add.reduceat(s[pairs], starts) for s in scores]).argmax(0), pa.int32())
+
+    return (uses.groupBy("word").agg(F.collect_list("near").alias("near"))
+            .select("word", F.size("near").cast("bigint").alias("c"), best("near").alias("class")))
+
+
+def find_words(docs: DataFrame, counts: dict[str, int], owner: np.ndarray) -> DataFrame:
+    """Each document's tokens by class, sums over its frequent words, and its other words with place and neighbours."""
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
+    kinds = {"doc_id": "bigint", "n_tokens": "bigint", "n_known": "bigint", "base": "double", "own": "double",
+             "path": "binary", "words": "array<string>", "places": "array<int>", "near": "array<smallint>"}
+
+    def found(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = {w: i for i, w in enumerate(shared.value)}
+        c = np.array([*shared.value.values(), 0])
+        known, more, own = (c > 0).astype(np.int64), np.log10(c + 1), np.log10(np.maximum(c, 1))
+        for batch in text_chunks(batches):
+            texts = [tokens_of(t) for t in texts_of(batch)]
+            row = numbers_of(texts, number)
+            classes = owner[row]
+            row, path = row[1:], classes[1:].astype(np.uint8).tobytes()
+            ends = np.cumsum([len(t) for t in texts])
+            starts = np.r_[0, ends[:-1]]
+            rare = np.flatnonzero(row == len(number))
+            text = np.searchsorted(ends, rare, "right")
+            places = rare - starts[text]
+            lists = pa.array(np.searchsorted(rare, np.r_[0, ends]), pa.int32())
+            around = classes[rare] * CLASSES + classes[rare + 2]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(ends - starts), *[pa.array(np.add.reduceat(x[row], starts)) for x in (known, more, own)],
+                pa.array([path[a:b] for a, b in zip(starts, ends)], pa.binary()),
+                *[pa.ListArray.from_arrays(lists, x) for x in (
+                    pa.array([texts[t][p] for t, p in zip(text.tolist(), places.tolist())], pa.string()),
+                    pa.array(places, pa.int32()), pa.array(around, pa.int16()))]], names=list(kinds))
+
+    return docs.mapInArrow(found, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
+
+
+def count_transitions(paths: DataFrame) -> np.ndarray:
+    """How often each class follows each other one in ``path``; the last token of a text also precedes its first."""
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CLASSES * CLASSES, np.int64)
+        for batch in batches:
+            for path in batch.column("path"):
+                row = np.frombuffer(path.as_buffer(), np.uint8).astype(np.int64)
+                total += np.bincount(np.r_[row[-1], row[:-1]] * CLASSES + row, minlength=len(total))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    rows = paths.select("path").mapInArrow(counted, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(CLASSES * CLASSES)
+    table[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    return table.reshape(CLASSES, CLASSES)
+
+
+@F.arrow_udf(BinaryType())
+def completed(path: pa.Array, found: pa.Array) -> pa.Array:
+    """The path with the classes of joined words, given as place * 256 + class."""
+    out = []
+    for old, new in zip(path, found):
+        row = np.frombuffer(old.as_buffer(), np.uint8)
+        if new.is_valid:
+            row, (place, own) = row.copy(), np.divmod(new.values.to_numpy(), 256)
+            row[place] = own
+        out.append(row.tobytes())
+    return pa.array(out, pa.binary())
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def _by_class(values: np.ndarray, index: Column) -> Column:
+    return F.get(F.array(*[F.lit(float(v)) for v in values]), index)
+
+
+def score_documents(docs: DataFrame, frequent: int = FREQUENT_WORDS, clustered: int = CLUSTERED_WORDS) -> DataFrame:
     """One row per document: token counts, the add-one unigram score and the class model's score, in log10."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
-    counts = materialize(count_words(docs))
+    counts = count_words(docs).persist(StorageLevel.DISK_ONLY)  # read three times, then given up
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(FREQUENT_WORDS).collect()
-    frequent = {r["word"]: r["c"] for r in top}
-    single = list(dict.fromkeys([END, *[r["word"] for r in top[:CLUSTERED_WORDS]]]))
-
-    # By ending, the words that are not clustered singly: their tokens, and those seen once.
-    rest = counts.where(~F.col("word").isin(single)).withColumn("ending", F.substring("word", -ENDING, ENDING))
-    by_ending = rest.groupBy("ending").agg(F.sum("c").alias("n"), F.count_if(F.col("c") == 1).alias("once"))
-    endings = [r["ending"] for r in by_ending.orderBy(F.desc("n"), "ending").limit(CLUSTERED_ENDINGS).collect()]
-    items = Items(single, endings)
-    known_endings = F.when(F.col("ending").isin(endings), F.col("ending")).otherwise("")
-    mass = np.zeros((items.size, 2))
-    for r in by_ending.groupBy(known_endings.alias("ending")).agg(F.sum("n").alias("n"), F.sum("once").alias("once")).collect():
-        mass[items.endings.get(r["ending"], items.other)] = r["n"], r["once"]
-    model = spark.sparkContext.broadcast((fit_classes(count_bigrams(docs, items), items), frequent, mass))
-    norm = float(np.log10(total + distinct + 1))
+    top = {r["word"]: r["c"] for r in counts.orderBy(F.desc("c"), "word").limit(frequent).collect()}
+    top = {END: top.pop(END, total and counts.where(F.col("word") == END).first()["c"]), **top}
+    counts.unpersist()
+    owner, scores = class_frequent_words(docs, list(top), clustered)
 
-    def word_score(count: int, item: int, mass: np.ndarray) -> float:
-        """log10 P(word | ending): known words by count, unseen ones together as often as words seen once."""
-        tokens, once = mass[item]
-        unseen = (once + 0.5) / (tokens + 1)
-        return float(np.log10((1 - unseen) * count / tokens if count else unseen))
-
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
-                        ("base", pa.float64()), ("score", pa.float64()), ("words", pa.list_(pa.string()))])
-
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, frequent, mass = model.value
-        known: dict[str, int] = {}
-        values: list[tuple[int, float, float]] = []
-        for batch in text_chunks(batches):
-            rows = []
-            texts = [tokens_of(t) for t in texts_of(batch)]
-            for word in {w for t in texts for w in t if w not in known}:
-                item, count = classes.items.of(word), frequent.get(word, 0)
-                own = classes.emission[item]
-                if word not in classes.items.words:  # as if unseen; the join below makes up for rare words
-                    own += word_score(count, item, mass)
-                known[word] = len(values)
-                values.append((item, np.log10(count + 1) if count else np.nan, own))
-            table = np.array(values)
-            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
-                item, base, own = table[[known[w] for w in tokens]].T
-                path = classes.owner[np.r_[classes.items.of(END), item.astype(int)]]
-                found = ~np.isnan(base)
-                rows.append((0, doc_id, len(tokens), int(found.sum()), float(np.nansum(base)) - norm * len(tokens),
-                             float(classes.transition[path[:-1], path[1:]].sum() + own.sum()),
-                             [tokens[i] for i in np.flatnonzero(~found)]))
-            if len(known) > HELD_PAIRS:
-                known.clear()
-                values.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-
-    names = ", ".join(f"{f.name} {'array<string>' if f.name == 'words' else 'double' if f.type == pa.float64() else 'bigint'}"
-                      for f in schema)
     # The row number ties a document's rare words to it, also where ids are missing or repeated.
-    parts = materialize(docs.mapInArrow(scored, names).withColumn("row", F.monotonically_increasing_id()))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(False))
+    texts = materialize(find_words(docs, top, owner).select("*", F.monotonically_increasing_id().alias("row"), held_out.alias("held_out")))
+    uses = texts.select("row", "held_out", F.inline(F.arrays_zip("words", "places", "near")).alias("word", "place", "near"))
+    rare = materialize(class_rare_words(uses.where("NOT held_out").select("word", "near"), scores))
+
+    # Tokens of each class, and its words seen once, which stand for those never seen.
+    c = np.array(list(top.values()))
+    tokens, once = (np.bincount(owner[:-1], x, CLASSES) for x in (c, c == 1))
+    for r in rare.groupBy("class").agg(F.sum("c").alias("n"), F.count_if(F.col("c") == 1).alias("once")).collect():
+        tokens[r["class"]] += r["n"]
+        once[r["class"]] += r["once"]
+    unseen = (once + 0.5) / (tokens + 1)
+    single = spark.createDataFrame([(w, int(k)) for w, n, k in zip(top, c, owner) if n == 1], "word string, class int")
+    ending = F.substring("word", -ENDING, ENDING).alias("ending")
+    endings = (single.union(rare.where("c = 1").select("word", "class")).groupBy(ending, "class").agg(F.count("*").alias("n"))
+               .groupBy("ending").agg(F.max(F.struct("n", "class")).alias("likely")))
+    novel = F.coalesce("likely.class", F.lit(int(once.argmax())))
+    new_word = F.log10(F.coalesce("likely.n", F.lit(0.5))) + _by_class(np.log10(unseen / (once + 0.5)), novel)
+
+    # Classes of words never seen are marked by CLASSES, as their emission is in ``own`` already.
+    found = (uses.join(rare, "word", "left").select("row", "place", "c", "class", ending)
+             .join(F.broadcast(endings), "ending", "left")  # a row for two letters
+             .groupBy("row").agg(
+                 F.count("c").alias("more_known"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("more_base"),
+                 F.sum(F.coalesce(F.log10("c"), new_word)).alias("more_own"),
+                 F.collect_list(F.col("place").cast("bigint") * 256 + F.coalesce("class", novel + CLASSES)).alias("found")))
+    zero = F.lit(0)
+    texts = materialize(texts.drop("words", "places", "near").join(found, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
+        (F.col("base") + F.coalesce("more_base", zero)).alias("base"), (F.col("own") + F.coalesce("more_own", zero)).alias("own"),
+        completed("path", "found").alias("path")))
+
+    table = count_transitions(texts.where("NOT held_out")) + 0.5
+    transition = np.log10(table / table.sum(1, keepdims=True))
+    emission = np.r_[np.log10((1 - unseen) / np.maximum(tokens, 1)), np.zeros(CLASSES)]
 
     @F.arrow_udf("double")
-    def gain(words: pa.Array, counts: pa.Array) -> pa.Array:
-        """What a word's count adds to its score as an unseen word."""
-        classes, _, mass = model.value
-        found = [(c, classes.items.of(w)) for w, c in zip(words.to_pylist(), counts.to_pylist())]
-        return pa.array([word_score(c, item, mass) - word_score(0, item, mass) for c, item in found], pa.float64())
-
-    rare = (parts.select("row", F.explode("words").alias("word"))
-            .join(counts.select("word", F.log10(F.col("c") + 1).alias("more"), gain("word", "c").alias("own")), "word")
-            .groupBy("row").agg(F.count("*").alias("known"), F.sum("more").alias("more"), F.sum("own").alias("own")))
-    zero = F.lit(0)
-    return (parts.drop("words").join(rare, "row", "left")
-            .select("doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT, F.lit(False)).alias("held_out"),
-                    "n_tokens", (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
-                    F.lit(total).cast("bigint").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("more", zero)).alias("base_score"),
-                    (F.col("score") + F.coalesce("own", zero)).alias("score")))
+    def followed(path: pa.Array) -> pa.Array:
+        """Transitions of a text's classes and what each class adds to the counts of its words."""
+        rows = (np.frombuffer(p.as_buffer(), np.uint8) for p in path)
+        return pa.array([float(transition[np.r_[r[-1], r[:-1]] % CLASSES, r % CLASSES].sum() + emission[r].sum()) for r in rows], pa.float64())
+
+    norm = float(np.log10(total + distinct + 1))
+    return texts.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
+                        (F.col("base") - norm * F.col("n_tokens")).alias("base_score"), (F.col("own") + followed("path")).alias("score"))
 
 
 def language_scores_table(spark: SparkSession, folder: str) -> DataFrame:

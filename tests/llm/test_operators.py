@@ -197,6 +197,23 @@ def test_language_model_base_and_gain(docs):
     assert len(rows) == len(TEXTS)
 
 
+@pytest.mark.parametrize("frequent", [50_000, 1_700])
+def test_uncommon_words_take_the_class_of_their_neighbours(spark, frequent):
+    """Words that end alike and are too uncommon to be exchanged, known to every task or joined."""
+    names, deeds = ([f"{kind}{i}an" for i in range(60)] for kind in "nd")
+    fits = [("the {} sleeps", names), ("we {} it", deeds)]
+    texts = [" ".join(f"filler{i}" for i in range(1_600))] * 6
+    texts += [" ".join(form.format(w) for w in [*words, *[common] * 30]) for (form, words), common in zip(fits, ("cat", "see"))] * 4
+    probes = [form.format(words[7]) for form, _ in fits for words in (names, deeds)] + ["the nameless{} sleeps"]
+    held_out = [i for i in range(1_000, 1_200) if language_model.is_held_out(i)][:len(probes)]
+    trained = [i for i in range(1_000) if not language_model.is_held_out(i)][:len(texts)]
+    table = spark.createDataFrame([*zip(trained, texts), *zip(held_out, probes)], "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in language_model.score_documents(table, frequent).collect()}
+    assert len(rows) == len(table.collect()) and [rows[i].n_known for i in held_out] == [4, 4, 4, 4, 3]
+    name, wrong_deed, wrong_name, deed, _ = (rows[i].score for i in held_out)
+    assert name > wrong_deed + 1 and deed > wrong_name + 1
+
+
 def test_pieces_are_whole_and_gapless(docs):
     words = encoder(default_tokenizer())
     rows = packing.pack_documents(docs, default_tokenizer(), window=64).collect()
