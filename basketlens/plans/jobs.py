@@ -33,6 +33,8 @@ from basketlens.sources.files import read_invoice_lines, read_table
 from basketlens.sources.warehouse import Warehouse
 
 HISTORY_BATCH = "past"
+#: A batch with more than this share of all lines fills files in every task that reads it.
+LARGE_SHARE = 0.1
 
 SNAPSHOT = T.StructType([T.StructField("run_date", T.DateType()), *schemas.CUSTOMER_INSIGHTS.fields])
 
@@ -169,8 +171,10 @@ def ingest_clean_table(spark: SparkSession, folder: str, batches: list[str] | No
     """Clean the named batches (all by default) and store them; the stored transactions."""
     warehouse = Warehouse(spark, fresh_dir(spark, "ingest"))
     lines = read_invoice_lines(spark, folder)
-    batches = batches or [r[0] for r in lines.select("batch_name").distinct().collect()]
-    warehouse.load_batches(clean_lines(select_batches(lines, batches)), batches)
+    sizes = dict(select_batches(lines, batches or None).groupBy("batch_name").count().collect())
+    large = [name for name, size in sizes.items() if name is not None and size > LARGE_SHARE * sum(sizes.values())]
+    batches = batches or list(sizes)
+    warehouse.load_batches(clean_lines(select_batches(lines, batches)), batches, large=large)
     return warehouse.transactions()
 
 

@@ -26,6 +26,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITTED = "_COMMITTED"
@@ -118,13 +119,15 @@ class LoadLog:
 
     def append(self, df: DataFrame, values: list[str] | None = None, reset: bool = False,
                part: str | None = None,
-               derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> str:
+               derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None,
+               large: list[str] | None = None) -> str:
         """Write ``df`` as a new load; returns its folder.
 
         ``values`` lists the partition values this load stands for, so that a
         value whose rows are all gone still supersedes its earlier loads.
         ``derived`` names tables to compute from the rows as stored. A part that has
-        been merged already is a repeat and is left out.
+        been merged already is a repeat and is left out. Rows of the ``large`` values are
+        written by the tasks that read them, without a shuffle; ``df`` is then read twice.
         """
         newest, volume = self._last_volume(), self._volume()
         if part is not None:
@@ -133,7 +136,7 @@ class LoadLog:
                 return volume
         number = self._last_load(volume) + 1
         folder = f"{volume}/load={number:010d}"
-        self._write(folder, df, values, derived)
+        self._write(folder, df, values, derived, large)
         if part is not None:
             self.fs.touch(f"{folder}/{PART}{part}")
         if reset:
@@ -162,10 +165,15 @@ class LoadLog:
         self.fs.touch(f"{volume}/{COMMITTED}")
 
     def _write(self, folder: str, df: DataFrame, values: list[str] | None,
-               derived: dict[str, Callable[[DataFrame], DataFrame]] | None) -> None:
+               derived: dict[str, Callable[[DataFrame], DataFrame]] | None, large: list[str] | None = None) -> None:
+        rows = df.select(*self.schema.fieldNames())
         # Rebalanced by value: one file for a small one, several tasks for a large one.
-        df.select(*self.schema.fieldNames()).hint("rebalance", self.column).write.mode("errorifexists") \
-            .partitionBy(self.column).parquet(folder)
+        if large:
+            stays = F.coalesce(F.col(self.column).isin(large), F.lit(False))
+            rows = rows.where(stays).unionByName(rows.where(~stays).hint("rebalance", self.column))
+        else:
+            rows = rows.hint("rebalance", self.column)
+        rows.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
         for value in values or []:
             self.fs.mkdirs(f"{folder}/{self.column}={value}")
         stored = self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder) if derived else None

@@ -129,18 +129,20 @@ class Warehouse:
         return self.lines.path
 
     def _write_batches(self, clean: DataFrame, batches: list[str] | None, reset: bool = False,
-                       part: str | None = None) -> None:
+                       part: str | None = None, large: list[str] | None = None) -> None:
         # Lines and invoice totals become visible together, or not at all.
-        self.lines.append(clean, batches, reset=reset, part=part, derived={"invoice_totals": invoice_totals})
+        self.lines.append(clean, batches, reset=reset, part=part, derived={"invoice_totals": invoice_totals}, large=large)
 
-    def load_batches(self, clean: DataFrame, batches: list[str] | None = None, part: str | None = None) -> None:
+    def load_batches(self, clean: DataFrame, batches: list[str] | None = None, part: str | None = None,
+                     large: list[str] | None = None) -> None:
         """Store clean lines; each batch they hold supersedes earlier loads of that batch.
 
         ``batches`` names the batches of this load when the caller knows them, so a
         batch left without any clean line still replaces its earlier load. With
-        ``part`` the lines add to their batches and supersede only that part.
+        ``part`` the lines add to their batches and supersede only that part. Lines of the
+        ``large`` batches are not shuffled.
         """
-        self._write_batches(clean, batches, part=part)
+        self._write_batches(clean, batches, part=part, large=large)
 
     def replace_transactions(self, clean: DataFrame, batches: list[str] | None = None) -> None:
         """Make ``clean`` the whole transactions table; every earlier load is superseded."""

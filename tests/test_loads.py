@@ -124,3 +124,13 @@ def test_load_written_during_a_merge_is_refused(spark, scratch):
         log.append(spark.createDataFrame([(2, "b")], SCHEMA), derived={"copy": merging})
     log.append(spark.createDataFrame([(2, "b")], SCHEMA))
     assert rows(log.read()) == [(1, "a"), (2, "b")]
+
+
+def test_large_values_are_written_where_they_are_read(spark, scratch):
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    table = spark.range(0, 400, 1, 4).selectExpr("id AS x", "CASE WHEN id % 100 > 1 THEN 'a' WHEN id % 100 = 1 THEN 'b' END AS batch_name")
+    log.append(table, large=["a"])
+    assert rows(log.read().where("batch_name IS NOT NULL")) == rows(table.where("batch_name IS NOT NULL"))
+    assert log.read().count() == 400
+    files = [f.split("batch_name=")[1].split("/")[0] for f in log.read().inputFiles()]
+    assert (files.count("a"), files.count("b")) == (4, 1)
