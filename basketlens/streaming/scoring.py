@@ -52,10 +52,10 @@ def reject_log(spark: SparkSession, path: str) -> LoadLog:
     return LoadLog(spark, path, "day", REJECTS)
 
 
-def request_stream(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
-    """Arriving request-log files as a stream, oldest file first."""
+def request_stream(spark: SparkSession, landing: str, bytes_per_batch: int = 1 << 30) -> DataFrame:
+    """Arriving request-log files as a stream, oldest file first; a micro-batch takes files up to a size, however many."""
     return (spark.readStream.schema(schemas.SCORING_REQUESTS)
-            .option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+            .option("maxBytesPerTrigger", bytes_per_batch).option("latestFirst", "false")
             .parquet(landing))
 
 

@@ -1,6 +1,7 @@
 """Streams equal their batch results, across a stop and a restart."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -86,6 +87,12 @@ def test_second_scoring_stream_adds_its_responses(spark, scratch, models):
     assert 2 * once == run_scoring(spark, f"{scratch}/landing/*", *models, *out, f"{scratch}/checkpoint-2").count()
 
 
+def test_many_small_request_files_are_scored_together(spark, scratch, models):
+    requests_df(spark, [b for b, _ in BODIES]).repartition(12).write.parquet(f"{scratch}/landing/a")
+    run_scoring(spark, f"{scratch}/landing/*", *models, f"{scratch}/responses", f"{scratch}/rejects", f"{scratch}/checkpoint")
+    assert len(list(Path(f"{scratch}/checkpoint/commits").glob("[0-9]*"))) == 1
+
+
 def test_ingest_notices_loads_of_other_jobs(spark, scratch):
     lines = made_up_lines(spark)
     warehouse = Warehouse(spark, f"{scratch}/warehouse")
