@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,9 +64,18 @@ def _fit_and_save(warehouse: Warehouse, rfm_rows: DataFrame) -> None:
     save_model(warehouse, "clv", spend_model)
 
 
+def _score(segment_model: PipelineModel, spend_model: PipelineModel, rfm_rows: DataFrame) -> DataFrame:
+    """Every customer scored, in as many tasks as the cluster can run.
+
+    The stored RFM table is a few small files, while a forest takes far longer for a row than reading it.
+    """
+    tasks = max(segmentation.FIT_PARTITIONS, 2 * rfm_rows.sparkSession.sparkContext.defaultParallelism)
+    return score_customers(segment_model, spend_model, rfm_rows.repartition(tasks, "customerid"))
+
+
 def _publish_insights(warehouse: Warehouse, rfm_rows: DataFrame, run_date: dt.date) -> DataFrame:
     """Score with the stored models and replace the insights with one snapshot."""
-    scored = score_customers(load_model(warehouse, "segments"), load_model(warehouse, "clv"), rfm_rows)
+    scored = _score(load_model(warehouse, "segments"), load_model(warehouse, "clv"), rfm_rows)
     return warehouse.replace_insights(scored, run_date).select(*schemas.CUSTOMER_INSIGHTS.fieldNames())
 
 
@@ -117,7 +127,7 @@ def daily(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
     spend_model = load_model(warehouse, "clv")
     warehouse.load_batches(clean_lines(day), [_batch_name(run_date)])
     rfm_rows = _refresh_rfm(warehouse)
-    snapshots = warehouse.add_snapshot(score_customers(segment_model, spend_model, rfm_rows), run_date)
+    snapshots = warehouse.add_snapshot(_score(segment_model, spend_model, rfm_rows), run_date)
     return snapshots.where(F.col("run_date") == F.lit(run_date)).select(*SNAPSHOT.fieldNames())
 
 

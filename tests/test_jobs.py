@@ -148,3 +148,12 @@ def test_rfm_report_stores_the_table(spark, data_root):
     stored = jobs.rfm_data_table(spark, f"{data_root}/sf0.001")
     assert all("/rfm_data/v" in f for f in stored.inputFiles()) and stored.count() > 0
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rfm_table(spark, f"{data_root}/sf0.001").collect()))
+
+
+def test_stored_customers_are_scored_by_many_tasks(spark, models, scratch):
+    spark.range(1000).selectExpr("id AS customerid", "id % 90 AS recency", "id % 7 + 1 AS frequency", "id + 0.5D AS monetary") \
+        .coalesce(1).write.parquet(f"{scratch}/rfm")
+    stored = spark.read.parquet(f"{scratch}/rfm")
+    scored = jobs._score(*models, stored)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 8
+    assert rows(scored) == rows(jobs.score_customers(*models, stored))
