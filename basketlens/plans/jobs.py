@@ -109,7 +109,8 @@ def bootstrap(warehouse: Warehouse, lines: DataFrame, run_date: dt.date,
 
     ``available`` is accepted so that every job takes the same arguments in a replay.
     """
-    warehouse.replace_transactions(clean_lines(select_batches(lines, [HISTORY_BATCH])), [HISTORY_BATCH])
+    warehouse.replace_transactions(clean_lines(select_batches(lines, [HISTORY_BATCH])), [HISTORY_BATCH],
+                                   large=[HISTORY_BATCH])
     rfm_rows = _refresh_rfm(warehouse)
     _fit_and_save(warehouse, rfm_rows)
     return _publish_insights(warehouse, rfm_rows, run_date)

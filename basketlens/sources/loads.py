@@ -127,7 +127,8 @@ class LoadLog:
         value whose rows are all gone still supersedes its earlier loads.
         ``derived`` names tables to compute from the rows as stored. A part that has
         been merged already is a repeat and is left out. Rows of the ``large`` values are
-        written by the tasks that read them, without a shuffle; ``df`` is then read twice.
+        written by the tasks that read them, without a shuffle; ``df`` is then read twice,
+        unless all ``values`` are large.
         """
         newest, volume = self._last_volume(), self._volume()
         if part is not None:
@@ -168,11 +169,11 @@ class LoadLog:
                derived: dict[str, Callable[[DataFrame], DataFrame]] | None, large: list[str] | None = None) -> None:
         rows = df.select(*self.schema.fieldNames())
         # Rebalanced by value: one file for a small one, several tasks for a large one.
-        if large:
+        if not large:
+            rows = rows.hint("rebalance", self.column)
+        elif not set(values or [None]) <= set(large):
             stays = F.coalesce(F.col(self.column).isin(large), F.lit(False))
             rows = rows.where(stays).unionByName(rows.where(~stays).hint("rebalance", self.column))
-        else:
-            rows = rows.hint("rebalance", self.column)
         rows.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
         for value in values or []:
             self.fs.mkdirs(f"{folder}/{self.column}={value}")

@@ -144,9 +144,10 @@ class Warehouse:
         """
         self._write_batches(clean, batches, part=part, large=large)
 
-    def replace_transactions(self, clean: DataFrame, batches: list[str] | None = None) -> None:
+    def replace_transactions(self, clean: DataFrame, batches: list[str] | None = None,
+                             large: list[str] | None = None) -> None:
         """Make ``clean`` the whole transactions table; every earlier load is superseded."""
-        self._write_batches(clean, batches, reset=True)
+        self._write_batches(clean, batches, reset=True, large=large)
 
     def transactions(self) -> DataFrame:
         return self.lines.read()

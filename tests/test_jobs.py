@@ -157,3 +157,12 @@ def test_stored_customers_are_scored_by_many_tasks(spark, models, scratch):
     scored = jobs._score(*models, stored)
     assert scored.select(F.spark_partition_id()).distinct().count() > 8
     assert rows(scored) == rows(jobs.score_customers(*models, stored))
+
+
+def test_history_is_written_by_the_tasks_that_read_it(spark, scratch):
+    lines = made_up_lines(spark).where("batch_name = 'past'").repartition(3)
+    warehouse = Warehouse(spark, scratch)
+    warehouse.replace_transactions(clean_lines(lines), ["past"], large=["past"])
+    stored = warehouse.transactions()
+    assert len(stored.inputFiles()) == 3
+    assert rows(stored.drop("batch_name")) == rows(clean_lines(lines).select(*stored.columns).drop("batch_name"))
