@@ -144,6 +144,13 @@ def test_passage_is_found_whose_parts_stand_in_other_documents(spark):
     assert passages_of(spark, texts) == {(3, 1, 30, 90)}
 
 
+def test_passage_is_found_whose_words_stand_in_documents_before_and_between(spark):
+    shared = prose(64, 60)
+    others = [[*prose(400 + k, 30), *shared[k % 3 * 18:k % 3 * 18 + 24]] for k in range(6)]
+    texts = [*others[:3], [*prose(65, 30), *shared], *others[3:], [*prose(66, 30), *shared]]
+    assert passages_of(spark, texts) == {(7, 3, 30, 90)}
+
+
 def test_each_copy_of_a_passage_is_found(spark):
     shared = prose(70, 60)
     texts = [[*shared[20:28], *prose(71, 30), *shared], [*shared, *prose(72, 30), *shared]]
