ingest_clean: write large batches without sorting their lines

Symptom: Storing a batch that holds most of the lines fills a task's memory, and with larger input splits it spills to disk.
Evidence: Spark sorts each task's rows by batch_name before a partitioned write; over 8 million lines that sort took up to 151 MB in a task, and an executor peaked at 1286 MB.
Fix: Each large batch is written on its own with its name as a constant, for the lines and the invoice totals alike, so Spark leaves the sort out; the source is read once per large batch and once for the others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 676 s, shuffle 0.29 -> 0.29 GB, spill 2.67 -> 0.00 GB, read 1.82 -> 1.78 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 973 -> 84 MB; at 6 GB of input CPU 2989 -> 2736 s, shuffle 1.87 -> 1.87 GB, spill 17.19 -> 0.00 GB, read 11.10 -> 10.74 GB, longest task 29 -> 39 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 704 -> 659 s, shuffle 0.28 -> 0.28 GB, spill 2.59 -> 0.00 GB, read 1.79 -> 1.75 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 973 -> 84 MB.

@@ -127,8 +127,8 @@ class LoadLog:
         value whose rows are all gone still supersedes its earlier loads.
         ``derived`` names tables to compute from the rows as stored. A part that has
         been merged already is a repeat and is left out. Rows of the ``large`` values are
-        written by the tasks that read them, without a shuffle; ``df`` is then read twice,
-        unless all ``values`` are large.
+        written by the tasks that read them, without a shuffle or a sort; ``df`` is read once
+        for each of these and, unless all ``values`` are large, once for the others.
         """
         newest, volume = self._last_volume(), self._volume()
         if part is not None:
@@ -165,21 +165,36 @@ class LoadLog:
         self.spark.createDataFrame(carried, CARRIED).coalesce(1).write.parquet(f"{volume}/carried")
         self.fs.touch(f"{volume}/{COMMITTED}")
 
+    def _shares(self, rows: DataFrame, values: list[str] | None,
+                large: list[str] | None) -> tuple[list[DataFrame], list[DataFrame]]:
+        """The rows of each large value, and all others where there can be any.
+
+        Spark sorts the rows of a task by the partition column before it writes them, and so holds them
+        all, unless the column is a constant. That is what a large value becomes here.
+        """
+        column = F.col(self.column)
+        large = [value for value in dict.fromkeys(large or []) if value]  # empty text is stored as null
+        alone = [rows.where(column == value).withColumn(self.column, F.lit(value)) for value in large]
+        if not large:
+            return [], [rows]
+        others = rows.where(~F.coalesce(column.isin(large), F.lit(False)))
+        return alone, [] if set(values or [None]) <= set(large) else [others]
+
+    def _write_shares(self, folder: str, shares: list[DataFrame]) -> None:
+        for k, share in enumerate(shares):
+            share.write.mode("append" if k else "errorifexists").partitionBy(self.column).parquet(folder)
+
     def _write(self, folder: str, df: DataFrame, values: list[str] | None,
                derived: dict[str, Callable[[DataFrame], DataFrame]] | None, large: list[str] | None = None) -> None:
-        rows = df.select(*self.schema.fieldNames())
+        alone, others = self._shares(df.select(*self.schema.fieldNames()), values, large)
         # Rebalanced by value: one file for a small one, several tasks for a large one.
-        if not large:
-            rows = rows.hint("rebalance", self.column)
-        elif not set(values or [None]) <= set(large):
-            stays = F.coalesce(F.col(self.column).isin(large), F.lit(False))
-            rows = rows.where(stays).unionByName(rows.where(~stays).hint("rebalance", self.column))
-        rows.write.mode("errorifexists").partitionBy(self.column).parquet(folder)
+        self._write_shares(folder, [*alone, *(rows.hint("rebalance", self.column) for rows in others)])
         for value in values or []:
             self.fs.mkdirs(f"{folder}/{self.column}={value}")
         stored = self.spark.read.schema(self.schema).option("basePath", folder).parquet(folder) if derived else None
         for table, derive in (derived or {}).items():
-            derive(stored).write.mode("errorifexists").partitionBy(self.column).parquet(f"{folder}/table={table}")
+            alone, others = self._shares(stored, values, large)
+            self._write_shares(f"{folder}/table={table}", [derive(rows) for rows in [*alone, *others]])
             for value in self.fs.children(folder):
                 if value.startswith(f"{self.column}="):
                     self.fs.mkdirs(f"{folder}/table={table}/{value}")

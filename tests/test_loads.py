@@ -1,6 +1,7 @@
 """Append-only load tables: newest load per value wins, resets hide older loads."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from basketlens.sources.loads import LoadLog, MergedMeanwhileError
@@ -134,3 +135,33 @@ def test_large_values_are_written_where_they_are_read(spark, scratch):
     assert log.read().count() == 400
     files = [f.split("batch_name=")[1].split("/")[0] for f in log.read().inputFiles()]
     assert (files.count("a"), files.count("b")) == (4, 1)
+
+
+def test_large_values_are_written_without_a_sort(spark, scratch, monkeypatch):
+    written, partition_by = [], DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy",
+                        lambda writer, *columns: written.append(writer._df) or partition_by(writer, *columns))
+    table = spark.range(40).selectExpr("id AS x", "IF(id < 30, 'a', 'b') AS batch_name")
+    sums = {"sums": lambda df: df.groupBy("batch_name").agg({"x": "sum"}).toDF("batch_name", "x").select("x", "batch_name")}
+    log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
+    log.append(table, ["a", "b"], large=["a", "b"], derived=sums)
+    assert rows(log.read()) == rows(table)
+    assert rows(log.read("sums", SCHEMA)) == [(345, "b"), (435, "a")]
+    spark.sql("CREATE TABLE partitioned (x BIGINT, batch_name STRING) USING parquet PARTITIONED BY (batch_name) "
+              f"LOCATION '{scratch}/partitioned'")
+    try:
+        plans = [spark.sql("EXPLAIN INSERT INTO partitioned SELECT * FROM {df}", df=df).first()[0] for df in written]
+    finally:
+        spark.sql("DROP TABLE partitioned")
+    assert plans and not any("Sort " in plan for plan in plans)
+
+
+def test_large_values_leave_nulls_and_empty_names_as_they_are(spark, scratch):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (2, ""), (3, None), (None, "b c=1/%"), (4, "b")], SCHEMA)
+    double = {"double": lambda df: df.selectExpr("x * 2 AS x", "batch_name")}
+    found = []
+    for name, large in (("some", ["a", "", "b c=1/%", "a"]), ("none", None)):
+        log = LoadLog(spark, f"{scratch}/{name}", "batch_name", SCHEMA)
+        log.append(table, derived=double, large=large)
+        found.append([sorted(map(str, df.collect())) for df in (log.read(), log.read("double", SCHEMA))])
+    assert found[0] == found[1] and len(found[0][0]) == 6
