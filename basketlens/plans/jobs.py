@@ -31,11 +31,10 @@ from basketlens.plans.features import rfm_table
 from basketlens.plans.modeling import load_model, save_model, score_customers
 from basketlens.session import fresh_dir, materialize
 from basketlens.sources.files import read_invoice_lines, read_table
+from basketlens.sources.loads import large_values
 from basketlens.sources.warehouse import Warehouse
 
 HISTORY_BATCH = "past"
-#: A batch with more than this share of all lines fills files in every task that reads it.
-LARGE_SHARE = 0.1
 
 SNAPSHOT = T.StructType([T.StructField("run_date", T.DateType()), *schemas.CUSTOMER_INSIGHTS.fields])
 
@@ -183,9 +182,8 @@ def ingest_clean_table(spark: SparkSession, folder: str, batches: list[str] | No
     warehouse = Warehouse(spark, fresh_dir(spark, "ingest"))
     lines = read_invoice_lines(spark, folder)
     sizes = dict(select_batches(lines, batches or None).groupBy("batch_name").count().collect())
-    large = [name for name, size in sizes.items() if name is not None and size > LARGE_SHARE * sum(sizes.values())]
     batches = batches or list(sizes)
-    warehouse.load_batches(clean_lines(select_batches(lines, batches)), batches, large=large)
+    warehouse.load_batches(clean_lines(select_batches(lines, batches)), batches, large=large_values(sizes))
     return warehouse.transactions()
 
 

stream_ingest_rfm: write large batches without a shuffle or a sort

Symptom: A micro-batch that holds the history sends all its lines through a shuffle and then sorts them in memory, which spills once a task's share outgrows it.
Evidence: Over 8 million lines, 354 of 383 MB of shuffle came from storing the lines, and the tasks that wrote them held up to 302 MB each to sort by batch_name.
Fix: The stream counts the lines of each batch in the pass that already listed the batch names, and batches with more than a tenth of them are written by the tasks that read them, as batch loads do.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 985 -> 875 s, shuffle 3.74 -> 0.47 GB, spill 1.91 -> 0.00 GB, read 3.03 -> 3.58 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 1309 -> 268 MB; at 6 GB of input CPU 4241 -> 3842 s, shuffle 25.39 -> 2.98 GB, spill 17.23 -> 0.00 GB, read 18.29 -> 21.64 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 948 -> 884 s, shuffle 3.60 -> 0.46 GB, spill 1.82 -> 0.00 GB, read 3.01 -> 3.56 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 1275 -> 268 MB.

@@ -34,6 +34,8 @@ RESET = "_RESET"
 PART = "_PART-"
 VOLUME = "volume="
 MERGE_AFTER = 64
+#: A value with more than this share of all rows fills files in every task that reads it.
+LARGE_SHARE = 0.1
 #: What a new volume takes over: the folder of a value, or with ``step`` the last merged part of a writer.
 CARRIED = "value string, part string, path string, step bigint"
 
@@ -79,6 +81,11 @@ class MergedMeanwhileError(RuntimeError):
     """The table went on in a new volume while a load was written; the load has to be written again."""
 
 
+def large_values(sizes: dict[str | None, int]) -> list[str]:
+    """The values to write as ``large`` in a load of so many rows each."""
+    return [value for value, size in sizes.items() if value is not None and size > LARGE_SHARE * sum(sizes.values())]
+
+
 def _writer_and_step(part: str) -> tuple[str, int]:
     """A part named 'x-7' is step 7 of writer 'x'."""
     writer, step = re.fullmatch(r"(.*?)(?:-(\d+))?", part).groups()

@@ -155,15 +155,17 @@ class Warehouse:
     def invoice_totals(self) -> DataFrame:
         return self.lines.read("invoice_totals", INVOICE_TOTALS)
 
-    def add_part(self, clean: DataFrame, batches: list[str], part: str) -> DataFrame:
+    def add_part(self, clean: DataFrame, batches: list[str], part: str, large: list[str] | None = None) -> DataFrame:
         """Store a part of some batches and return the totals of every customer.
 
+        Lines of the ``large`` batches are not shuffled.
+
         Totals are kept per customer, and only those in the new lines are worked out anew. They
         note the load they stand at; after any other load, all customers are worked out again.
         """
         before = self.lines.position()
         touched = materialize(clean.select("customerid").distinct())
-        self.load_batches(clean, batches, part=part)
+        self.load_batches(clean, batches, part=part, large=large)
         totals, known = self.invoice_totals(), self.latest_version("customer_totals")
         if known is not None and self.exists(f"{known}/{NOTE}{before}"):
             same = F.col("customerid").eqNullSafe(F.col("touched"))

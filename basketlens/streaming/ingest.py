@@ -17,6 +17,7 @@ from basketlens import schemas
 from basketlens.operators import rfm
 from basketlens.operators.cleaning import clean_lines
 from basketlens.sources.files import CSV_OPTIONS, EMPTY_TEXT, restore_text
+from basketlens.sources.loads import large_values
 from basketlens.sources.warehouse import Warehouse
 from basketlens.streaming.identity import stream_id
 
@@ -34,10 +35,10 @@ def invoice_stream(spark: SparkSession, landing: str, file_format: str = "parque
 
 def _ingest(warehouse: Warehouse, stream: str):
     def each_batch(batch: DataFrame, epoch_id: int) -> None:
-        names = [r[0] for r in batch.select("batch_name").distinct().collect()]
-        if not names:
+        sizes = dict(batch.groupBy("batch_name").count().collect())
+        if not sizes:
             return
-        totals = warehouse.add_part(clean_lines(batch), names, f"{stream}-{epoch_id}")
+        totals = warehouse.add_part(clean_lines(batch), list(sizes), f"{stream}-{epoch_id}", large=large_values(sizes))
         warehouse.publish("rfm_data", rfm.rfm_from_totals(totals))
     return each_batch
 

@@ -106,3 +106,16 @@ def test_ingest_notices_loads_of_other_jobs(spark, scratch):
         final = run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint")
     expected = rfm.customer_rfm(clean_lines(history.unionByName(lines.where("batch_name <> 'past'"))))
     assert sorted(tuple(r) for r in final.collect()) == sorted(tuple(r) for r in expected.collect())
+
+
+def test_ingest_writes_a_large_batch_where_it_is_read(spark, scratch):
+    lines = made_up_lines(spark)
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    lines.where(F.col("batch_name") == "past").repartition(3).write.parquet(f"{scratch}/landing/past")
+    land(lines.where(F.col("batch_name") != "past"), f"{scratch}/landing/days")
+    final = run_ingest(spark, f"{scratch}/landing/*", warehouse, f"{scratch}/checkpoint")
+    stored = warehouse.transactions()
+    files = [f.split("batch_name=")[1].split("/")[0] for f in stored.inputFiles()]
+    assert (files.count("past"), files.count("2022-02-03"), files.count("2022-02-04")) == (3, 1, 1)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, clean_lines(lines).select(*stored.columns).collect()))
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, rfm.customer_rfm(clean_lines(lines)).collect()))
