@@ -12,6 +12,8 @@ from basketlens.plans import jobs
 from basketlens.plans.features import rfm_table
 from basketlens.sources.warehouse import Warehouse
 
+from tests.writes import record_partitioned_writes, write_plan
+
 
 def made_up_lines(spark):
     # Made-up lines: 30 customers in the history, two daily batches, one late row.
@@ -166,3 +168,11 @@ def test_history_is_written_by_the_tasks_that_read_it(spark, scratch):
     stored = warehouse.transactions()
     assert len(stored.inputFiles()) == 3
     assert rows(stored.drop("batch_name")) == rows(clean_lines(lines).select(*stored.columns).drop("batch_name"))
+
+
+def test_bootstrap_stores_the_history_without_a_sort(spark, scratch, monkeypatch):
+    written = record_partitioned_writes(monkeypatch)
+    jobs.bootstrap(Warehouse(spark, f"{scratch}/warehouse"), made_up_lines(spark), dt.date(2022, 1, 31))
+    lines = [df for df in written if "stockcode" in df.columns]
+    plans = [write_plan(spark, df, "batch_name", f"{scratch}/partitioned") for df in lines]
+    assert plans and not any("Sort " in plan for plan in plans)

@@ -1,11 +1,12 @@
 """Append-only load tables: newest load per value wins, resets hide older loads."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import types as T
 
 from basketlens.sources.loads import LoadLog, MergedMeanwhileError
 
+from tests.writes import record_partitioned_writes, write_plan
+
 SCHEMA = T.StructType([T.StructField("x", T.LongType()), T.StructField("batch_name", T.StringType())])
 
 
@@ -138,21 +139,14 @@ def test_large_values_are_written_where_they_are_read(spark, scratch):
 
 
 def test_large_values_are_written_without_a_sort(spark, scratch, monkeypatch):
-    written, partition_by = [], DataFrameWriter.partitionBy
-    monkeypatch.setattr(DataFrameWriter, "partitionBy",
-                        lambda writer, *columns: written.append(writer._df) or partition_by(writer, *columns))
+    written = record_partitioned_writes(monkeypatch)
     table = spark.range(40).selectExpr("id AS x", "IF(id < 30, 'a', 'b') AS batch_name")
     sums = {"sums": lambda df: df.groupBy("batch_name").agg({"x": "sum"}).toDF("batch_name", "x").select("x", "batch_name")}
     log = LoadLog(spark, f"{scratch}/t", "batch_name", SCHEMA)
     log.append(table, ["a", "b"], large=["a", "b"], derived=sums)
     assert rows(log.read()) == rows(table)
     assert rows(log.read("sums", SCHEMA)) == [(345, "b"), (435, "a")]
-    spark.sql("CREATE TABLE partitioned (x BIGINT, batch_name STRING) USING parquet PARTITIONED BY (batch_name) "
-              f"LOCATION '{scratch}/partitioned'")
-    try:
-        plans = [spark.sql("EXPLAIN INSERT INTO partitioned SELECT * FROM {df}", df=df).first()[0] for df in written]
-    finally:
-        spark.sql("DROP TABLE partitioned")
+    plans = [write_plan(spark, df, "batch_name", f"{scratch}/partitioned") for df in written]
     assert plans and not any("Sort " in plan for plan in plans)
 
 
